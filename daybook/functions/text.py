@@ -21,7 +21,7 @@ CASH_OFF = "减"       # "... off"
 
 def _money_text(value: Column) -> Column:
     """A decimal printed with exactly two places, e.g. 100.00 and 8.50."""
-    return F.format_string("%.2f", value.cast("decimal(38,2)"))
+    return value.cast("decimal(38,2)").cast("string")
 
 
 def _tenths_text(discount: Column) -> Column:

@@ -10,7 +10,8 @@ from daybook import config as C
 from daybook.functions.text import activity_offer_text, coupon_offer_text, mask
 from daybook.functions.time import parse_business_time
 from daybook.operators.lookups import decode
-from daybook.sources.feed import latest_change_order
+from daybook.reference_sql import chain, cte, query
+from daybook.sources.feed import latest_change_order, latest_per_key_sql, typed_changes_sql
 
 
 def sku_dimension(
@@ -193,3 +194,94 @@ def user_versions_as_of(history: DataFrame, day: str) -> DataFrame:
     """Each user's version valid on ``day`` (``start_date <= day <= end_date``)."""
     d = F.lit(day).cast("date")
     return history.where((F.col("start_date") <= d) & (F.col("end_date") >= d))
+
+
+# ---- reference SQL (DuckDB) ----------------------------------------------------------------
+
+def _parse_sql(col: str) -> str:
+    return f"try_strptime({col}, '%Y-%m-%d %H:%M:%S')"
+
+
+def _money_sql(col: str) -> str:
+    return f"printf('%.2f', CAST({col} AS DECIMAL(18,2)))"
+
+
+def _tenths_sql(col: str) -> str:
+    return _money_sql(f"10 * (1 - CAST({col} AS DECIMAL(16,2)))")
+
+
+SKU_DIMENSION_FRAGMENTS = chain(cte("dim_sku", f"""
+SELECT s.id, CAST(s.price AS DECIMAL(16,2)) AS price, s.sku_name, s.sku_desc,
+  CAST(s.weight AS DECIMAL(16,2)) AS weight,
+  CASE s.is_sale WHEN '1' THEN true WHEN '0' THEN false END AS is_sale, s.spu_id, p.spu_name,
+  s.category3_id, c3.name AS category3_name, c3.parent_id AS category2_id, c2.name AS category2_name,
+  c2.parent_id AS category1_id, c1.name AS category1_name, s.tm_id, t.tm_name, a.attrs,
+  {_parse_sql('s.create_time')} AS create_time
+FROM sku_info s
+LEFT JOIN spu_info p ON p.id = s.spu_id
+LEFT JOIN base_category c3 ON c3.id = s.category3_id
+LEFT JOIN base_category c2 ON c2.id = c3.parent_id
+LEFT JOIN base_category c1 ON c1.id = c2.parent_id
+LEFT JOIN base_trademark t ON t.id = s.tm_id
+LEFT JOIN (
+  SELECT sku_id, list_sort(list(DISTINCT {{'attr_id': attr_id, 'value_id': value_id, 'attr_name': attr_name,
+    'value_name': value_name}})) AS attrs
+  FROM sku_attr_value GROUP BY sku_id
+) a ON a.sku_id = s.id
+"""))
+SKU_DIMENSION_SQL = query(SKU_DIMENSION_FRAGMENTS, select="SELECT * FROM dim_sku")
+
+COUPON_DIMENSION_FRAGMENTS = chain(cte("dim_coupon", f"""
+SELECT c.id, c.coupon_name, c.coupon_type AS coupon_type_code, t.dic_name AS coupon_type_name,
+  CAST(c.condition_amount AS DECIMAL(16,2)) AS condition_amount, TRY_CAST(c.condition_num AS BIGINT) AS condition_num,
+  TRY_CAST(c.activity_id AS BIGINT) AS activity_id, CAST(c.benefit_amount AS DECIMAL(16,2)) AS benefit_amount,
+  CAST(c.benefit_discount AS DECIMAL(16,2)) AS benefit_discount,
+  CASE c.coupon_type
+    WHEN '{C.COUPON_SPEND_SAVE}' THEN '满' || {_money_sql('c.condition_amount')} || '元减' || {_money_sql('c.benefit_amount')} || '元'
+    WHEN '{C.COUPON_MULTI_BUY}' THEN '满' || CAST(TRY_CAST(c.condition_num AS BIGINT) AS VARCHAR) || '件打' || {_tenths_sql('c.benefit_discount')} || '折'
+    WHEN '{C.COUPON_CASH_OFF}' THEN '减' || {_money_sql('c.benefit_amount')} || '元'
+  END AS benefit_rule,
+  {_parse_sql('c.create_time')} AS create_time, c.range_type AS range_type_code, r.dic_name AS range_type_name,
+  TRY_CAST(c.limit_num AS BIGINT) AS limit_num, TRY_CAST(c.taken_count AS BIGINT) AS taken_count,
+  {_parse_sql('c.start_time')} AS start_time, {_parse_sql('c.end_time')} AS end_time,
+  {_parse_sql('c.operate_time')} AS operate_time, {_parse_sql('c.expire_time')} AS expire_time
+FROM coupon_info c
+LEFT JOIN base_dic t ON t.dic_code = c.coupon_type AND t.parent_code = '{C.DIC_COUPON_TYPE}'
+LEFT JOIN base_dic r ON r.dic_code = c.range_type AND r.parent_code = '{C.DIC_COUPON_SCOPE}'
+"""))
+COUPON_DIMENSION_SQL = query(COUPON_DIMENSION_FRAGMENTS, select="SELECT * FROM dim_coupon")
+
+ACTIVITY_DIMENSION_FRAGMENTS = chain(cte("dim_activity", f"""
+SELECT r.id AS activity_rule_id, r.activity_id, a.activity_name, r.activity_type AS activity_type_code,
+  d.dic_name AS activity_type_name, a.activity_desc, {_parse_sql('a.start_time')} AS start_time,
+  {_parse_sql('a.end_time')} AS end_time, {_parse_sql('a.create_time')} AS create_time,
+  CAST(r.condition_amount AS DECIMAL(16,2)) AS condition_amount, TRY_CAST(r.condition_num AS BIGINT) AS condition_num,
+  CAST(r.benefit_amount AS DECIMAL(16,2)) AS benefit_amount, CAST(r.benefit_discount AS DECIMAL(16,2)) AS benefit_discount,
+  CASE r.activity_type
+    WHEN '{C.ACTIVITY_SPEND_SAVE}' THEN '满' || {_money_sql('r.condition_amount')} || '元减' || {_money_sql('r.benefit_amount')} || '元'
+    WHEN '{C.ACTIVITY_MULTI_BUY}' THEN '满' || CAST(TRY_CAST(r.condition_num AS BIGINT) AS VARCHAR) || '件打' || {_tenths_sql('r.benefit_discount')} || '折'
+    WHEN '{C.ACTIVITY_FLAT_DISCOUNT}' THEN '打' || {_tenths_sql('r.benefit_discount')} || '折'
+  END AS benefit_rule,
+  CAST(r.benefit_level AS VARCHAR) AS benefit_level
+FROM activity_rule r
+LEFT JOIN activity_info a ON a.id = r.activity_id
+LEFT JOIN base_dic d ON d.dic_code = r.activity_type AND d.parent_code = '{C.DIC_ACTIVITY_TYPE}'
+"""))
+ACTIVITY_DIMENSION_SQL = query(ACTIVITY_DIMENSION_FRAGMENTS, select="SELECT * FROM dim_activity")
+
+PROVINCE_DIMENSION_FRAGMENTS = chain(cte("dim_province", """
+SELECT id, name AS province_name, area_code, iso_code, iso_3166_2, region_id FROM base_province
+"""))
+PROVINCE_DIMENSION_SQL = query(PROVINCE_DIMENSION_FRAGMENTS, select="SELECT * FROM dim_province")
+
+USER_HISTORY_FRAGMENTS = chain(
+    typed_changes_sql("user_info"),
+    latest_per_key_sql("uh_daily", "t_user_info", "id, dt"),
+    cte("dim_user_history", f"""
+SELECT id, login_name, nick_name, md5(name) AS name, md5(phone_num) AS phone_num, md5(email) AS email, user_level,
+  birthday, gender, create_time, operate_time, dt AS start_date,
+  coalesce(CAST(lead(dt) OVER (PARTITION BY id ORDER BY dt) - INTERVAL 1 DAY AS DATE), DATE '{C.OPEN_END_DATE}') AS end_date
+FROM uh_daily
+"""),
+)
+USER_HISTORY_SQL = query(USER_HISTORY_FRAGMENTS, select="SELECT * FROM dim_user_history")

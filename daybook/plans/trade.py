@@ -22,6 +22,8 @@ from daybook.operators.cdc import (
     reached,
 )
 from daybook.operators.lookups import decode
+from daybook.reference_sql import chain, cte, query
+from daybook.sources.feed import latest_per_key_sql, typed_changes_sql
 
 AMOUNTS = ["split_original_amount", "split_activity_amount", "split_coupon_amount", "split_total_amount"]
 
@@ -263,3 +265,182 @@ def open_cart_fact(cart_state: DataFrame) -> DataFrame:
         r["sku_id"].try_cast("bigint").alias("sku_id"), r["sku_name"].alias("sku_name"),
         r["sku_num"].try_cast("bigint").alias("sku_num"),
     )
+
+
+# ---- reference SQL (DuckDB) ----------------------------------------------------------------
+
+
+_INSERTS = "type IN ('bootstrap-insert', 'insert')"
+_MATCH = "CASE WHEN type = 'bootstrap-insert' THEN NULL ELSE dt END"
+
+
+def _dic_sql(family: str, name: str) -> str:
+    return cte(name, f"SELECT dic_code, dic_name FROM base_dic WHERE parent_code = '{family}'")
+
+
+ORDER_LINES_SQL = chain(
+    typed_changes_sql("order_detail"), typed_changes_sql("order_info"),
+    typed_changes_sql("order_detail_activity"), typed_changes_sql("order_detail_coupon"),
+    latest_per_key_sql("ol_lines", "t_order_detail", "id", _INSERTS),
+    _dic_sql(C.DIC_SOURCE_TYPE, "dic_source"),
+    _dic_sql(C.DIC_PAYMENT_TYPE, "dic_payment"),
+)
+
+ORDER_LINE_FACT_FRAGMENTS = chain(
+    ORDER_LINES_SQL,
+    latest_per_key_sql("ol_head", "t_order_info", f"id, type, {_MATCH}", _INSERTS),
+    latest_per_key_sql("ol_act", "t_order_detail_activity", f"order_detail_id, type, {_MATCH}", _INSERTS),
+    latest_per_key_sql("ol_cou", "t_order_detail_coupon", f"order_detail_id, type, {_MATCH}", _INSERTS),
+    cte("fact_order_line", """
+SELECT l.id, l.order_id, h.user_id, l.sku_id, h.province_id, a.activity_id, a.activity_rule_id, c.coupon_id,
+  CAST(l.create_time AS DATE) AS date_id, l.create_time, l.source_id, l.source_type AS source_type_code,
+  d.dic_name AS source_type_name, l.sku_num, CAST(l.sku_num * l.order_price AS DECIMAL(16,2)) AS split_original_amount,
+  l.split_activity_amount, l.split_coupon_amount, l.split_total_amount,
+  CASE WHEN l.type = 'bootstrap-insert' THEN CAST(l.create_time AS DATE) ELSE l.dt END AS dt
+FROM ol_lines l
+LEFT JOIN ol_head h ON h.id = l.order_id AND h.type = l.type AND (l.type = 'bootstrap-insert' OR h.dt = l.dt)
+LEFT JOIN ol_act a ON a.order_detail_id = l.id AND a.type = l.type AND (l.type = 'bootstrap-insert' OR a.dt = l.dt)
+LEFT JOIN ol_cou c ON c.order_detail_id = l.id AND c.type = l.type AND (l.type = 'bootstrap-insert' OR c.dt = l.dt)
+LEFT JOIN dic_source d ON d.dic_code = l.source_type
+"""),
+)
+ORDER_LINE_FACT_SQL = query(ORDER_LINE_FACT_FRAGMENTS, select="SELECT * FROM fact_order_line")
+
+
+def _in_window(row: str, event: str, lookback: int = C.LINE_LOOKBACK_DAYS) -> str:
+    """Reference SQL: ``row`` is a bootstrap row for a bootstrap event, or an insert
+    delivered within the event's lookback window."""
+    return (f"(({event}.type = 'bootstrap-insert' AND {row}.type = 'bootstrap-insert') OR "
+            f"({event}.type = 'update' AND {row}.type = 'insert' AND "
+            f"{row}.dt BETWEEN {event}.dt - INTERVAL {lookback} DAY AND {event}.dt))")
+
+
+def _event_lines_sql(events: str, out: str, with_header: bool) -> str:
+    """Reference SQL: an event's order lines, with links (and header) in its window; latest delivery wins."""
+    header = (f"LEFT JOIN t_order_info h ON h.id = e.order_id AND {_in_window('h', 'e')}" if with_header else "")
+    header_rank = ", h.dt DESC NULLS LAST, h.ts DESC NULLS LAST" if with_header else ""
+    header_col = ", h.province_id AS h_province_id" if with_header else ""
+    return cte(out, f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT e.*, l.id AS line_id, l.sku_id, l.sku_num, l.source_id, l.source_type AS source_type_code,
+    CAST(l.sku_num * l.order_price AS DECIMAL(16,2)) AS split_original_amount, l.split_activity_amount,
+    l.split_coupon_amount, l.split_total_amount, a.activity_id, a.activity_rule_id, c.coupon_id {header_col},
+    row_number() OVER (PARTITION BY e.order_id, e.type, e.dt, l.id
+      ORDER BY a.dt DESC NULLS LAST, a.ts DESC NULLS LAST, c.dt DESC NULLS LAST, c.ts DESC NULLS LAST {header_rank}) AS rn
+  FROM {events} e
+  JOIN ol_lines l ON l.order_id = e.order_id AND {_in_window('l', 'e')}
+  LEFT JOIN t_order_detail_activity a ON a.order_detail_id = l.id AND {_in_window('a', 'e')}
+  LEFT JOIN t_order_detail_coupon c ON c.order_detail_id = l.id AND {_in_window('c', 'e')}
+  {header}
+) WHERE rn = 1
+""")
+
+
+CANCEL_FACT_FRAGMENTS = chain(
+    ORDER_LINES_SQL,
+    latest_per_key_sql("cancel_events_all", "t_order_info", f"id, {_MATCH}",
+                       "order_status = '1003' AND (type = 'bootstrap-insert' OR "
+                       "(type = 'update' AND map_contains(old, 'order_status')))"),
+    cte("cancel_events", "SELECT id AS order_id, type, dt, user_id, province_id, operate_time FROM cancel_events_all"),
+    _event_lines_sql("cancel_events", "cancel_lines", False),
+    cte("fact_order_cancel", """
+SELECT line_id AS id, order_id, user_id, sku_id, province_id, activity_id, activity_rule_id, coupon_id,
+  CAST(operate_time AS DATE) AS date_id, operate_time AS cancel_time, source_id, source_type_code,
+  d.dic_name AS source_type_name, sku_num, split_original_amount, split_activity_amount, split_coupon_amount,
+  split_total_amount, CASE WHEN type = 'bootstrap-insert' THEN CAST(operate_time AS DATE) ELSE dt END AS dt
+FROM cancel_lines LEFT JOIN dic_source d ON d.dic_code = source_type_code
+"""),
+)
+CANCEL_FACT_SQL = query(CANCEL_FACT_FRAGMENTS, select="SELECT * FROM fact_order_cancel")
+
+PAYMENT_FACT_FRAGMENTS = chain(
+    ORDER_LINES_SQL, typed_changes_sql("payment_info"),
+    latest_per_key_sql("pay_events_all", "t_payment_info", f"order_id, {_MATCH}",
+                       "payment_status = '1602' AND (type = 'bootstrap-insert' OR "
+                       "(type = 'update' AND map_contains(old, 'payment_status')))"),
+    cte("pay_events", "SELECT order_id, type, dt, user_id, payment_type, callback_time FROM pay_events_all"),
+    _event_lines_sql("pay_events", "pay_lines", True),
+    cte("fact_payment_line", """
+SELECT line_id AS id, order_id, user_id, sku_id, h_province_id AS province_id, activity_id, activity_rule_id,
+  coupon_id, payment_type AS payment_type_code, p.dic_name AS payment_type_name,
+  CAST(callback_time AS DATE) AS date_id, callback_time, source_id, source_type_code,
+  d.dic_name AS source_type_name, sku_num, split_original_amount, split_activity_amount, split_coupon_amount,
+  split_total_amount AS split_payment_amount,
+  CASE WHEN type = 'bootstrap-insert' THEN CAST(callback_time AS DATE) ELSE dt END AS dt
+FROM pay_lines LEFT JOIN dic_source d ON d.dic_code = source_type_code
+LEFT JOIN dic_payment p ON p.dic_code = payment_type
+"""),
+)
+PAYMENT_FACT_SQL = query(PAYMENT_FACT_FRAGMENTS, select="SELECT * FROM fact_payment_line")
+
+REFUND_REQUEST_FACT_FRAGMENTS = chain(
+    typed_changes_sql("order_refund_info"), typed_changes_sql("order_info"),
+    latest_per_key_sql("rr_req", "t_order_refund_info", "id", _INSERTS),
+    latest_per_key_sql("rr_prov", "t_order_info", f"id, {_MATCH}",
+                       "type = 'bootstrap-insert' OR (type = 'update' AND map_contains(old, 'order_status') "
+                       "AND order_status = '1005')"),
+    _dic_sql(C.DIC_REFUND_TYPE, "dic_refund_type"), _dic_sql(C.DIC_REFUND_REASON, "dic_refund_reason"),
+    cte("fact_refund_request", """
+SELECT r.id, r.user_id, r.order_id, r.sku_id, p.province_id, CAST(r.create_time AS DATE) AS date_id, r.create_time,
+  r.refund_type AS refund_type_code, t.dic_name AS refund_type_name,
+  r.refund_reason_type AS refund_reason_type_code, rs.dic_name AS refund_reason_type_name, r.refund_reason_txt,
+  r.refund_num, r.refund_amount,
+  CASE WHEN r.type = 'bootstrap-insert' THEN CAST(r.create_time AS DATE) ELSE r.dt END AS dt
+FROM rr_req r
+LEFT JOIN rr_prov p ON p.id = r.order_id AND ((r.type = 'bootstrap-insert' AND p.type = 'bootstrap-insert')
+  OR (r.type = 'insert' AND p.type = 'update' AND p.dt = r.dt))
+LEFT JOIN dic_refund_type t ON t.dic_code = r.refund_type
+LEFT JOIN dic_refund_reason rs ON rs.dic_code = r.refund_reason_type
+"""),
+)
+REFUND_REQUEST_FACT_SQL = query(REFUND_REQUEST_FACT_FRAGMENTS, select="SELECT * FROM fact_refund_request")
+
+REFUND_PAYMENT_FACT_FRAGMENTS = chain(
+    typed_changes_sql("refund_payment"), typed_changes_sql("order_info"), typed_changes_sql("order_refund_info"),
+    latest_per_key_sql("rp_pay", "t_refund_payment", "id",
+                       "refund_status = '1602' AND (type = 'bootstrap-insert' OR "
+                       "(type = 'update' AND map_contains(old, 'refund_status')))"),
+    latest_per_key_sql("rp_order", "t_order_info", f"id, {_MATCH}",
+                       "type = 'bootstrap-insert' OR (type = 'update' AND map_contains(old, 'order_status') "
+                       "AND order_status = '1006')"),
+    latest_per_key_sql("rp_req", "t_order_refund_info", f"order_id, sku_id, {_MATCH}",
+                       "type = 'bootstrap-insert' OR (type = 'update' AND map_contains(old, 'refund_status') "
+                       "AND refund_status = '0705')"),
+    _dic_sql(C.DIC_PAYMENT_TYPE, "dic_payment"),
+    cte("fact_refund_payment", """
+SELECT p.id, o.user_id, p.order_id, p.sku_id, o.province_id, p.payment_type AS payment_type_code,
+  d.dic_name AS payment_type_name, CAST(p.callback_time AS DATE) AS date_id, p.callback_time, r.refund_num,
+  p.total_amount AS refund_amount,
+  CASE WHEN p.type = 'bootstrap-insert' THEN CAST(p.callback_time AS DATE) ELSE p.dt END AS dt
+FROM rp_pay p
+LEFT JOIN rp_order o ON o.id = p.order_id AND ((p.type = 'bootstrap-insert' AND o.type = 'bootstrap-insert')
+  OR (p.type = 'update' AND o.type = 'update' AND o.dt = p.dt))
+LEFT JOIN rp_req r ON r.order_id = p.order_id AND r.sku_id = p.sku_id
+  AND ((p.type = 'bootstrap-insert' AND r.type = 'bootstrap-insert') OR (p.type = 'update' AND r.type = 'update' AND r.dt = p.dt))
+LEFT JOIN dic_payment d ON d.dic_code = p.payment_type
+"""),
+)
+REFUND_PAYMENT_FACT_SQL = query(REFUND_PAYMENT_FACT_FRAGMENTS, select="SELECT * FROM fact_refund_payment")
+
+CART_ADD_FACT_FRAGMENTS = chain(
+    typed_changes_sql("cart_info"), _dic_sql(C.DIC_SOURCE_TYPE, "dic_source"),
+    cte("cart_events", """
+SELECT id, user_id, sku_id, source_type, source_id, type, dt,
+  CASE WHEN type = 'bootstrap-insert' THEN sku_num
+       WHEN type = 'insert' THEN sku_num
+       WHEN type = 'update' AND map_contains(old, 'sku_num') AND TRY_CAST(old['sku_num'] AS BIGINT) IS NOT NULL
+            AND sku_num > TRY_CAST(old['sku_num'] AS BIGINT) THEN sku_num - TRY_CAST(old['sku_num'] AS BIGINT)
+  END AS units,
+  CASE WHEN type = 'bootstrap-insert' THEN create_time
+       ELSE TIMESTAMP '1970-01-01 08:00:00' + to_seconds(ts) END AS added
+FROM t_cart_info WHERE type IN ('bootstrap-insert', 'insert', 'update')
+"""),
+    cte("fact_cart_add", """
+SELECT id, user_id, sku_id, CAST(added AS DATE) AS date_id, added AS cart_add_time, source_type AS source_type_code,
+  d.dic_name AS source_type_name, source_id, units AS sku_num,
+  CASE WHEN type = 'bootstrap-insert' THEN CAST(added AS DATE) ELSE dt END AS dt
+FROM cart_events LEFT JOIN dic_source d ON d.dic_code = source_type
+WHERE units IS NOT NULL
+"""),
+)
+CART_ADD_FACT_SQL = query(CART_ADD_FACT_FRAGMENTS, select="SELECT * FROM fact_cart_add")

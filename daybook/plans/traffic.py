@@ -15,6 +15,8 @@ from daybook.functions.time import business_time
 from daybook.operators.cdc import filing_day, of_type, one_per_key
 from daybook.operators.lookups import province_by_area
 from daybook.operators.sessions import session_ids
+from daybook.reference_sql import chain, cte, query
+from daybook.sources.feed import latest_per_key_sql, typed_changes_sql
 
 DEVICE = ["province_id", "brand", "channel", "is_new", "model", "mid_id", "operate_system", "user_id",
           "version_code"]
@@ -165,3 +167,103 @@ def registration_fact(users: DataFrame, records: DataFrame, province: DataFrame)
     return out.select(
         "user_id", "date_id", "create_time", *[F.col(f"f.{c}").alias(c) for c in LOGIN_DEVICE], "dt",
     )
+
+
+# ---- reference SQL (DuckDB) ----------------------------------------------------------------
+
+_WALL = "epoch_ms(ts) + INTERVAL 8 HOUR"
+_DEVICE_SQL = ("p.province_id, common.ba AS brand, common.ch AS channel, common.is_new AS is_new, "
+               "common.md AS model, common.mid AS mid_id, common.os AS operate_system, common.uid AS user_id, "
+               "common.vc AS version_code")
+_PAGE_SQL = ("page.during_time AS during_time, page.item AS page_item, page.item_type AS page_item_type, "
+             "page.last_page_id AS last_page_id, page.page_id AS page_id, page.source_type AS source_type")
+
+LOG_RECORDS_SQL = chain(
+    cte("log_records", "SELECT DISTINCT * FROM app_log"),
+    cte("area_province", "SELECT area_code, min(id) AS province_id FROM base_province "
+                         "WHERE area_code IS NOT NULL GROUP BY area_code"),
+    cte("log_placed", "SELECT r.*, p.province_id AS province_id FROM log_records r "
+                      "LEFT JOIN area_province p ON p.area_code = r.common.ar"),
+)
+
+PAGE_VIEW_FACT_FRAGMENTS = chain(LOG_RECORDS_SQL, cte("pv_rows", f"""
+SELECT {_DEVICE_SQL.replace('p.province_id', 'province_id')}, {_PAGE_SQL}, ts, CAST(dt AS DATE) AS dt,
+  {_WALL} AS view_time,
+  common.mid || '-' || CAST(max(CASE WHEN page.last_page_id IS NULL THEN ts END) OVER (
+    PARTITION BY common.mid, dt ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS VARCHAR) AS session_id
+FROM log_placed WHERE page IS NOT NULL
+"""), cte("fact_page_view", """
+SELECT province_id, brand, channel, is_new, model, mid_id, operate_system, user_id, version_code, page_item,
+  page_item_type, last_page_id, page_id, source_type, CAST(view_time AS DATE) AS date_id, view_time, session_id,
+  during_time, dt
+FROM pv_rows
+"""))
+PAGE_VIEW_FACT_SQL = query(PAGE_VIEW_FACT_FRAGMENTS, select="SELECT * FROM fact_page_view")
+
+START_FACT_SQL = query(LOG_RECORDS_SQL, select=f"""
+SELECT {_DEVICE_SQL.replace('p.province_id', 'province_id')}, start.entry AS entry, start.open_ad_id AS open_ad_id,
+  CAST({_WALL} AS DATE) AS date_id, {_WALL} AS start_time, start.loading_time AS loading_time_ms,
+  start.open_ad_ms AS open_ad_ms, start.open_ad_skip_ms AS open_ad_skip_ms, CAST(dt AS DATE) AS dt
+FROM log_placed WHERE start IS NOT NULL
+""")
+
+ACTION_FACT_SQL = query(LOG_RECORDS_SQL, cte("act_rows", "SELECT *, unnest(actions) AS a FROM log_placed "
+                                                         "WHERE page IS NOT NULL"), select=f"""
+SELECT {_DEVICE_SQL.replace('p.province_id', 'province_id')}, {_PAGE_SQL}, a.action_id AS action_id,
+  a.item AS action_item, a.item_type AS action_item_type,
+  CAST(epoch_ms(a.ts) + INTERVAL 8 HOUR AS DATE) AS date_id, epoch_ms(a.ts) + INTERVAL 8 HOUR AS action_time,
+  CAST(dt AS DATE) AS dt
+FROM act_rows
+""")
+
+DISPLAY_FACT_SQL = query(LOG_RECORDS_SQL, cte("disp_rows", "SELECT *, unnest(displays) AS d FROM log_placed "
+                                                           "WHERE page IS NOT NULL"), select=f"""
+SELECT {_DEVICE_SQL.replace('p.province_id', 'province_id')}, {_PAGE_SQL}, CAST({_WALL} AS DATE) AS date_id,
+  {_WALL} AS display_time, d.display_type AS display_type, d.item AS display_item,
+  d.item_type AS display_item_type,
+  CASE WHEN regexp_full_match(d."order", '[+-]?[0-9]+') THEN TRY_CAST(d."order" AS BIGINT) END AS display_order,
+  CASE WHEN regexp_full_match(d.pos_id, '[+-]?[0-9]+') THEN TRY_CAST(d.pos_id AS BIGINT) END AS display_pos_id,
+  CAST(dt AS DATE) AS dt
+FROM disp_rows
+""")
+
+ERROR_FACT_SQL = query(LOG_RECORDS_SQL, select=f"""
+SELECT {_DEVICE_SQL.replace('p.province_id', 'province_id')}, page.item AS page_item, page.item_type AS page_item_type,
+  page.last_page_id AS last_page_id, page.page_id AS page_id, page.source_type AS source_type,
+  start.entry AS entry, start.loading_time AS loading_time, start.open_ad_id AS open_ad_id,
+  start.open_ad_ms AS open_ad_ms, start.open_ad_skip_ms AS open_ad_skip_ms, actions, displays,
+  CAST({_WALL} AS DATE) AS date_id, {_WALL} AS error_time, err.error_code AS error_code, err.msg AS error_msg,
+  CAST(dt AS DATE) AS dt
+FROM log_placed WHERE err IS NOT NULL
+""")
+
+LOGIN_FACT_FRAGMENTS = chain(PAGE_VIEW_FACT_FRAGMENTS, cte("login_ranked", """
+SELECT *, row_number() OVER (PARTITION BY dt, mid_id, session_id ORDER BY view_time, user_id, page_id) AS rn
+FROM fact_page_view WHERE user_id IS NOT NULL
+"""), cte("fact_login", """
+SELECT user_id, CAST(view_time AS DATE) AS date_id, view_time AS login_time, channel, province_id, version_code,
+  mid_id, brand, model, operate_system, dt
+FROM login_ranked WHERE rn = 1
+"""))
+LOGIN_FACT_SQL = query(LOGIN_FACT_FRAGMENTS, select="SELECT * FROM fact_login")
+
+REGISTRATION_FACT_FRAGMENTS = chain(
+    LOG_RECORDS_SQL, typed_changes_sql("user_info"),
+    latest_per_key_sql("reg_users", "t_user_info", "id", "type IN ('bootstrap-insert', 'insert')"),
+    cte("reg_views", f"""
+SELECT * FROM (
+  SELECT CAST(dt AS DATE) AS vdt, common.uid AS uid, {_DEVICE_SQL.replace('p.province_id', 'province_id')},
+    row_number() OVER (PARTITION BY dt, common.uid ORDER BY ts, common.mid) AS rn
+  FROM log_placed WHERE page.page_id = 'register' AND common.uid IS NOT NULL
+) WHERE rn = 1
+"""),
+    cte("fact_registration", """
+SELECT u.id AS user_id, CAST(u.create_time AS DATE) AS date_id, u.create_time, v.channel, v.province_id,
+  v.version_code, v.mid_id, v.brand, v.model, v.operate_system,
+  CASE WHEN u.type = 'bootstrap-insert' THEN CAST(u.create_time AS DATE) ELSE u.dt END AS dt
+FROM reg_users u LEFT JOIN reg_views v
+  ON v.vdt = (CASE WHEN u.type = 'bootstrap-insert' THEN CAST(u.create_time AS DATE) ELSE u.dt END)
+  AND v.uid = CAST(u.id AS VARCHAR)
+"""),
+)
+REGISTRATION_FACT_SQL = query(REGISTRATION_FACT_FRAGMENTS, select="SELECT * FROM fact_registration")

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook import config as C
+from daybook.reference_sql import chain, cte, query
 from daybook.functions.text import key_value_text
 from daybook.functions.time import is_business_time_text, parse_business_time
 
@@ -241,3 +242,83 @@ def current_state(changes: DataFrame, day: str | None = None) -> DataFrame:
     return winners.where(F.col("w.type") != C.DELETE).select(
         "source", "id", F.col("w.type").alias("last_type"), F.col("w.ts").alias("ts"), F.col("w.data").alias("row")
     )
+
+
+# ---- reference SQL (DuckDB) --------------------------------------------------------------
+
+# Distinct valid feed rows: the definition every fact builds on.
+VALID_CHANGES_SQL = chain(
+    cte("feed_loaded", """
+SELECT source, type, ts, data, old, dt FROM db_feed
+WHERE type IN ('bootstrap-insert', 'insert', 'update', 'delete') AND data['id'] IS NOT NULL
+"""),
+    cte("feed_distinct", """
+SELECT source, type, ts, data, old, dt, count(*) AS copies,
+  len(list_filter(map_entries(data), lambda e: e.value IS NOT NULL AND (
+    ((suffix(e.key, '_amount') OR suffix(e.key, '_price') OR e.key IN ('freight_fee', 'freight_fee_reduce'))
+      AND NOT regexp_full_match(e.value, '[+-]?[0-9]+([.][0-9]+)?'))
+    OR (e.key IN ('sku_num', 'refund_num') AND NOT regexp_full_match(e.value, '[+-]?[0-9]+'))
+    OR (suffix(e.key, '_time') AND e.key <> 'refundable_time'
+      AND NOT coalesce(regexp_full_match(e.value, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+               AND try_strptime(e.value, '%Y-%m-%d %H:%M:%S') IS NOT NULL, false))
+  ))) AS bad
+FROM feed_loaded GROUP BY ALL
+"""),
+    cte("feed_valid", "SELECT source, type, ts, data, old, dt FROM feed_distinct WHERE bad = 0"),
+)
+
+LOAD_SUMMARY_SQL = query(VALID_CHANGES_SQL, select="""
+SELECT source, dt, type, count(*) FILTER (WHERE bad = 0) AS rows,
+  count(*) FILTER (WHERE bad > 0) AS quarantined, sum(copies - 1)::BIGINT AS repeats
+FROM feed_distinct GROUP BY source, dt, type
+""")
+
+# Winning change per source and id: greatest ts, then operate_time (NULL lowest), then content.
+CURRENT_STATE_FRAGMENTS = chain(VALID_CHANGES_SQL, cte("feed_ranked", """
+SELECT *, row_number() OVER (PARTITION BY source, data['id'] ORDER BY ts DESC,
+  data['operate_time'] DESC NULLS LAST,
+  array_to_string(list_transform(list_sort(map_entries(data)), lambda e: e.key || '=' || coalesce(e.value, '')), ';') DESC,
+  type DESC) AS rn
+FROM feed_valid
+"""), cte("current_state", """
+SELECT source, data['id'] AS id, type AS last_type, ts, data AS row FROM feed_ranked
+WHERE rn = 1 AND type <> 'delete'
+"""))
+
+CURRENT_STATE_SQL = query(CURRENT_STATE_FRAGMENTS, select="SELECT * FROM current_state")
+
+_SQL_CONTENT = (
+    "array_to_string(list_transform(list_sort(map_entries(data)), "
+    "lambda e: e.key || '=' || coalesce(e.value, '')), ';')"
+)
+# Latest-change ordering of two changes of one key, for window ORDER BY clauses.
+LATEST_ORDER_SQL = f"ts DESC, data['operate_time'] DESC NULLS LAST, {_SQL_CONTENT} DESC, type DESC"
+
+
+def typed_changes_sql(source: str, name: str | None = None) -> str:
+    """Fragment: the valid changes of one source with typed columns (reference SQL)."""
+    cols = []
+    for field, kind in SOURCE_FIELDS[source]:
+        raw = f"data['{field}']"
+        if kind == "timestamp_ntz":
+            expr = f"try_strptime({raw}, '%Y-%m-%d %H:%M:%S')"
+        elif kind == "string":
+            expr = raw
+        elif kind == "bigint":
+            expr = f"TRY_CAST({raw} AS BIGINT)"
+        else:
+            expr = f"TRY_CAST({raw} AS DECIMAL(16,2))"
+        cols.append(f"{expr} AS {field}")
+    body = (f"SELECT type, ts, CAST(dt AS DATE) AS dt, data, old, {', '.join(cols)} "
+            f"FROM feed_valid WHERE source = '{source}'")
+    return chain(VALID_CHANGES_SQL, cte(name or f"t_{source}", body))
+
+
+def latest_per_key_sql(name: str, source: str, partition: str, where: str = "true") -> str:
+    """Fragment: one row per ``partition`` of ``source`` — its latest change (reference SQL)."""
+    return cte(name, f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY {partition} ORDER BY {LATEST_ORDER_SQL}) AS rn
+  FROM {source} WHERE {where}
+) WHERE rn = 1
+""")
