@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 from daybook import config as C
 from daybook.functions.numbers import ratio_half_up
 from daybook.operators.horizons import by_horizon, day_range, unpivot_horizons
+from daybook.plans import summaries as sums
+from daybook.plans.dimensions import SKU_DIMENSION_FRAGMENTS
+from daybook.plans.traffic import PAGE_VIEW_FACT_FRAGMENTS, REGISTRATION_FACT_FRAGMENTS
+from daybook.reference_sql import cte, query
+from daybook.sources.feed import CURRENT_STATE_FRAGMENTS
 
 SKU_PATH = ["category1_id", "category2_id", "category3_id"]
 SKU_PATH_NAMES = ["category1_name", "category2_name", "category3_name"]
@@ -312,3 +317,205 @@ def activity_stats(activity_30d: DataFrame, day: str) -> DataFrame:
         "dt", "activity_id", "activity_name", "start_date",
         ratio_half_up(F.col("activity_reduce_amount_30d"), F.col("original_amount_30d")).alias("reduce_rate"),
     )
+
+
+# ---- reference SQL (DuckDB) ----------------------------------------------------------------
+
+_D = "(SELECT d FROM params)"
+_HZ = "(VALUES (1), (7), (30)) AS hz(recent_days)"
+
+
+def _stack_sql(name: str, one_day: str, trailing: str, keep: list[str], measures: list[str]) -> str:
+    """Fragment: n = 1 rows from the one-day table at D, n = 7 and 30 from the trailing table."""
+    k = ", ".join(keep)
+    parts = [f"SELECT {k}, 1 AS recent_days, {', '.join(f'{m}_1d AS {m}' for m in measures)} "
+             f"FROM {one_day} WHERE dt = {_D}"]
+    for n in (7, 30):
+        parts.append(f"SELECT {k}, {n} AS recent_days, {', '.join(f'{m}_{n}d AS {m}' for m in measures)} "
+                     f"FROM {trailing} WHERE dt = {_D}")
+    return cte(name, "\nUNION ALL\n".join(parts))
+
+
+def _rate_sql(num: str, den: str, scale: int = 1) -> str:
+    """Half-up rate to two decimals in exact integer arithmetic on hundredths."""
+    q = (f"(200 * {scale} * CAST({num} * 100 AS HUGEINT) + CAST({den} * 100 AS HUGEINT)) "
+         f"// (2 * CAST({den} * 100 AS HUGEINT))")
+    return (f"CASE WHEN {den} IS NULL OR {num} IS NULL OR {den} = 0 THEN NULL "
+            f"ELSE CAST(CAST({q} AS DOUBLE) / 100 AS DECIMAL(16,2)) END")
+
+
+def _in_horizon(col: str) -> str:
+    return f"{col} BETWEEN {_D} - (hz.recent_days - 1) * INTERVAL 1 DAY AND {_D}"
+
+
+TRAFFIC_BY_CHANNEL_SQL = query(sums.PARAMS_SQL, sums.SUM_SESSION_1D_FRAGMENTS, select=f"""
+SELECT {_D} AS dt, hz.recent_days, s.channel, count(DISTINCT s.mid_id) AS uv_count,
+  CAST(sum(s.during_time_1d) // (count(*) * 1000) AS BIGINT) AS avg_duration_sec,
+  CAST(sum(s.page_count_1d) // count(*) AS BIGINT) AS avg_page_count, count(*) AS sv_count,
+  {_rate_sql('count(*) FILTER (WHERE s.page_count_1d = 1)', 'count(*)')} AS bounce_rate
+FROM sum_session_1d s JOIN {_HZ} ON {_in_horizon('s.dt')}
+GROUP BY hz.recent_days, s.channel
+""")
+
+PAGE_PATH_SQL = query(sums.PARAMS_SQL, PAGE_VIEW_FACT_FRAGMENTS, cte("pp_steps", """
+SELECT dt, page_id, row_number() OVER w AS k, lead(page_id) OVER w AS next_page,
+  lead(1) OVER w AS has_next
+FROM fact_page_view WINDOW w AS (PARTITION BY dt, mid_id, session_id ORDER BY view_time, page_id)
+"""), select=f"""
+SELECT {_D} AS dt, hz.recent_days, 'step-' || k || ':' || page_id AS source,
+  CASE WHEN has_next IS NULL THEN 'null' ELSE 'step-' || (k + 1) || ':' || next_page END AS target,
+  count(*) AS path_count
+FROM pp_steps p JOIN {_HZ} ON {_in_horizon('p.dt')}
+GROUP BY ALL
+""")
+
+USER_CHANGE_SQL = query(
+    sums.SUM_USER_LOGIN_TD_FRAGMENTS, sums.login_state_sql("login_prev", f"{_D} - INTERVAL 1 DAY"),
+    select=f"""
+SELECT {_D} AS dt,
+  (SELECT count(*) FROM sum_user_login_td WHERE login_date_last = {_D} - INTERVAL 7 DAY) AS user_churn_count,
+  (SELECT count(*) FROM sum_user_login_td t JOIN login_prev p ON p.user_id = t.user_id
+   WHERE t.login_date_last = {_D} AND p.login_date_last <= {_D} - INTERVAL 8 DAY) AS user_back_count
+""")
+
+USER_RETENTION_SQL = query(sums.SUM_USER_LOGIN_TD_FRAGMENTS, REGISTRATION_FACT_FRAGMENTS, select=f"""
+SELECT {_D} AS dt, r.date_id AS create_date, CAST(datediff('day', r.date_id, {_D}) AS INTEGER) AS retention_day,
+  count(*) FILTER (WHERE t.login_date_last = {_D}) AS retention_count, count(*) AS new_user_count,
+  {_rate_sql("count(*) FILTER (WHERE t.login_date_last = " + _D + ")", "count(*)", 100)} AS retention_rate
+FROM fact_registration r JOIN sum_user_login_td t ON t.user_id = r.user_id
+WHERE r.dt BETWEEN {_D} - INTERVAL 7 DAY AND {_D} - INTERVAL 1 DAY
+GROUP BY r.date_id
+""")
+
+USER_STATS_SQL = query(sums.SUM_USER_LOGIN_TD_FRAGMENTS, REGISTRATION_FACT_FRAGMENTS, select=f"""
+SELECT {_D} AS dt, hz.recent_days,
+  (SELECT count(*) FROM fact_registration r WHERE {_in_horizon('r.dt')}) AS new_user_count,
+  (SELECT count(*) FROM sum_user_login_td t WHERE {_in_horizon('t.login_date_last')}) AS active_user_count
+FROM {_HZ}
+""")
+
+USER_FUNNEL_SQL = query(
+    sums.SUM_DEVICE_PAGE_ND_FRAGMENTS, sums.SUM_USER_CART_ADD_ND_FRAGMENTS, sums.SUM_USER_ORDER_ND_FRAGMENTS,
+    sums.SUM_USER_PAYMENT_ND_FRAGMENTS,
+    _stack_sql("uf_pages", "sum_device_page_1d", "sum_device_page_nd", ["page_id"], ["view_count"]),
+    _stack_sql("uf_cart", "sum_user_cart_add_1d", "sum_user_cart_add_nd", ["user_id"], ["cart_add_count"]),
+    _stack_sql("uf_order", "sum_user_order_1d", "sum_user_order_nd", ["user_id"], ["order_count"]),
+    _stack_sql("uf_pay", "sum_user_payment_1d", "sum_user_payment_nd", ["user_id"], ["payment_count"]),
+    select=f"""
+SELECT {_D} AS dt, hz.recent_days,
+  (SELECT count(*) FROM uf_pages p WHERE p.recent_days = hz.recent_days AND p.view_count > 0 AND p.page_id = 'home') AS home_count,
+  (SELECT count(*) FROM uf_pages p WHERE p.recent_days = hz.recent_days AND p.view_count > 0 AND p.page_id = 'good_detail') AS good_detail_count,
+  (SELECT count(DISTINCT user_id) FROM uf_cart c WHERE c.recent_days = hz.recent_days AND c.cart_add_count > 0) AS cart_count,
+  (SELECT count(DISTINCT user_id) FROM uf_order o WHERE o.recent_days = hz.recent_days AND o.order_count > 0) AS order_count,
+  (SELECT count(DISTINCT user_id) FROM uf_pay y WHERE y.recent_days = hz.recent_days AND y.payment_count > 0) AS payment_count
+FROM {_HZ}
+""")
+
+NEW_BUYERS_SQL = query(sums.SUM_USER_ORDER_TD_FRAGMENTS, sums.SUM_USER_PAYMENT_TD_FRAGMENTS, select=f"""
+SELECT {_D} AS dt, hz.recent_days,
+  (SELECT count(*) FROM sum_user_order_td o WHERE o.user_id IS NOT NULL AND {_in_horizon('o.order_date_first')}) AS new_order_user_count,
+  (SELECT count(*) FROM sum_user_payment_td p WHERE p.user_id IS NOT NULL AND {_in_horizon('p.payment_date_first')}) AS new_payment_user_count
+FROM {_HZ}
+""")
+
+REPEAT_PURCHASE_BY_BRAND_SQL = query(sums.SUM_USER_SKU_ORDER_ND_FRAGMENTS, cte("rp_users", f"""
+SELECT 7 AS recent_days, user_id, tm_id, max(tm_name) AS tm_name, sum(order_count_7d) AS c
+FROM sum_user_sku_order_nd WHERE dt = {_D} GROUP BY user_id, tm_id
+UNION ALL
+SELECT 30, user_id, tm_id, max(tm_name), sum(order_count_30d)
+FROM sum_user_sku_order_nd WHERE dt = {_D} GROUP BY user_id, tm_id
+"""), select=f"""
+SELECT {_D} AS dt, recent_days, tm_id, max(tm_name) AS tm_name,
+  {_rate_sql('count(*) FILTER (WHERE c >= 2)', 'count(*) FILTER (WHERE c >= 1)')} AS order_repeat_rate
+FROM rp_users GROUP BY recent_days, tm_id
+""")
+
+
+def _trade_by_sql(keys: list[str], names: list[str], labels: list[str]) -> str:
+    k = ", ".join(keys)
+    keep = ["user_id", *keys, *names]
+    join_on = " AND ".join(f"o.{c} IS NOT DISTINCT FROM r.{c}" for c in ["recent_days", *keys])
+    return query(
+        sums.SUM_USER_SKU_ORDER_ND_FRAGMENTS, sums.SUM_USER_SKU_REFUND_ND_FRAGMENTS,
+        _stack_sql("tb_orders", "sum_user_sku_order_1d", "sum_user_sku_order_nd", keep, ["order_count"]),
+        _stack_sql("tb_refunds", "sum_user_sku_refund_1d", "sum_user_sku_refund_nd", keep, ["order_refund_count"]),
+        cte("tb_o", f"""
+SELECT recent_days, {k}, {', '.join(f'max({n}) AS {n}' for n in names)}, sum(order_count) AS order_count,
+  count(DISTINCT user_id) FILTER (WHERE order_count > 0) AS order_user_count
+FROM tb_orders GROUP BY recent_days, {k}
+"""), cte("tb_r", f"""
+SELECT recent_days, {k}, {', '.join(f'max({n}) AS {n}' for n in names)}, sum(order_refund_count) AS order_refund_count,
+  count(DISTINCT user_id) FILTER (WHERE order_refund_count > 0) AS order_refund_user_count
+FROM tb_refunds GROUP BY recent_days, {k}
+"""),
+        select=f"""
+SELECT {_D} AS dt, coalesce(o.recent_days, r.recent_days) AS recent_days,
+  {', '.join(f'coalesce(o.{c}, r.{c}) AS {c}' for c in labels)},
+  CAST(coalesce(o.order_count, 0) AS BIGINT) AS order_count, CAST(coalesce(o.order_user_count, 0) AS BIGINT) AS order_user_count,
+  CAST(coalesce(r.order_refund_count, 0) AS BIGINT) AS order_refund_count,
+  CAST(coalesce(r.order_refund_user_count, 0) AS BIGINT) AS order_refund_user_count
+FROM tb_o o FULL JOIN tb_r r ON {join_on}
+""")
+
+
+TRADE_BY_BRAND_SQL = _trade_by_sql(["tm_id"], ["tm_name"], ["tm_id", "tm_name"])
+TRADE_BY_CATEGORY_SQL = _trade_by_sql(
+    SKU_PATH, SKU_PATH_NAMES,
+    ["category1_id", "category1_name", "category2_id", "category2_name", "category3_id", "category3_name"],
+)
+
+CART_TOP3_BY_CATEGORY_SQL = query(
+    sums.PARAMS_SQL, SKU_DIMENSION_FRAGMENTS, CURRENT_STATE_FRAGMENTS, cte("open_cart", """
+SELECT TRY_CAST(row['sku_id'] AS BIGINT) AS sku_id, TRY_CAST(row['sku_num'] AS BIGINT) AS sku_num
+FROM current_state WHERE source = 'cart_info' AND row['is_ordered'] = '0'
+"""), cte("ct_units", """
+SELECT c.sku_id, CAST(sum(c.sku_num) AS BIGINT) AS cart_num, s.sku_name, s.category1_id, s.category1_name,
+  s.category2_id, s.category2_name, s.category3_id, s.category3_name
+FROM open_cart c LEFT JOIN dim_sku s ON s.id = c.sku_id
+GROUP BY ALL
+"""), cte("ct_ranked", """
+SELECT *, CAST(rank() OVER (PARTITION BY category1_id, category2_id, category3_id ORDER BY cart_num DESC) AS BIGINT) AS rk
+FROM ct_units
+"""), select=f"""
+SELECT {_D} AS dt, category1_id, category1_name, category2_id, category2_name, category3_id, category3_name,
+  sku_id, sku_name, cart_num, rk
+FROM ct_ranked WHERE rk <= 3
+""")
+
+TRADE_STATS_SQL = query(
+    sums.SUM_USER_ORDER_ND_FRAGMENTS, sums.SUM_USER_REFUND_ND_FRAGMENTS,
+    _stack_sql("ts_orders", "sum_user_order_1d", "sum_user_order_nd", ["user_id"],
+               ["order_total_amount", "order_count"]),
+    _stack_sql("ts_refunds", "sum_user_refund_1d", "sum_user_refund_nd", ["user_id"], ["order_refund_count"]),
+    select=f"""
+SELECT {_D} AS dt, hz.recent_days,
+  CAST(coalesce((SELECT sum(order_total_amount) FROM ts_orders o WHERE o.recent_days = hz.recent_days), 0) AS DECIMAL(16,2)) AS order_total_amount,
+  CAST(coalesce((SELECT sum(order_count) FROM ts_orders o WHERE o.recent_days = hz.recent_days), 0) AS BIGINT) AS order_count,
+  (SELECT count(DISTINCT user_id) FROM ts_orders o WHERE o.recent_days = hz.recent_days AND o.order_count > 0) AS order_user_count,
+  CAST(coalesce((SELECT sum(order_refund_count) FROM ts_refunds r WHERE r.recent_days = hz.recent_days), 0) AS BIGINT) AS order_refund_count,
+  (SELECT count(DISTINCT user_id) FROM ts_refunds r WHERE r.recent_days = hz.recent_days AND r.order_refund_count > 0) AS order_refund_user_count
+FROM {_HZ}
+""")
+
+ORDER_BY_PROVINCE_SQL = query(
+    sums.SUM_PROVINCE_ORDER_ND_FRAGMENTS,
+    _stack_sql("op_rows", "sum_province_order_1d", "sum_province_order_nd",
+               ["province_id", "province_name", "area_code", "iso_code", "iso_3166_2"],
+               ["order_count", "order_total_amount"]),
+    select=f"""
+SELECT {_D} AS dt, recent_days, province_id, province_name, area_code, iso_code, iso_3166_2 AS iso_code_3166_2,
+  order_count, order_total_amount
+FROM op_rows
+""")
+
+COUPON_STATS_SQL = query(sums.SUM_COUPON_ORDER_30D_FRAGMENTS, select=f"""
+SELECT dt, coupon_id, coupon_name, start_date, coupon_rule AS rule_name,
+  {_rate_sql('coupon_reduce_amount_30d', 'original_amount_30d')} AS reduce_rate
+FROM sum_coupon_order_30d
+""")
+
+ACTIVITY_STATS_SQL = query(sums.SUM_ACTIVITY_ORDER_30D_FRAGMENTS, select=f"""
+SELECT dt, activity_id, activity_name, start_date,
+  {_rate_sql('activity_reduce_amount_30d', 'original_amount_30d')} AS reduce_rate
+FROM sum_activity_order_30d
+""")

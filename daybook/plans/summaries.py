@@ -11,6 +11,21 @@ from pyspark.sql import functions as F
 
 from daybook import config as C
 from daybook.operators.horizons import trailing_sums
+from daybook.plans.dimensions import (
+    ACTIVITY_DIMENSION_FRAGMENTS,
+    COUPON_DIMENSION_FRAGMENTS,
+    PROVINCE_DIMENSION_FRAGMENTS,
+    SKU_DIMENSION_FRAGMENTS,
+    USER_HISTORY_FRAGMENTS,
+)
+from daybook.plans.trade import (
+    CART_ADD_FACT_FRAGMENTS,
+    ORDER_LINE_FACT_FRAGMENTS,
+    PAYMENT_FACT_FRAGMENTS,
+    REFUND_REQUEST_FACT_FRAGMENTS,
+)
+from daybook.plans.traffic import LOGIN_FACT_FRAGMENTS, PAGE_VIEW_FACT_FRAGMENTS
+from daybook.reference_sql import chain, cte, query
 
 SKU_LABELS = ["sku_name", "category1_id", "category1_name", "category2_id", "category2_name", "category3_id",
               "category3_name", "tm_id", "tm_name"]
@@ -287,3 +302,218 @@ def user_login_td(page_logins: DataFrame, history: DataFrame, first_day: str, da
     return out.where(F.col("_seeded") | ((F.col("_later") > 0) & F.col("_canonical"))).select(
         F.lit(day).cast("date").alias("dt"), "user_id", "login_date_last", "login_count_td"
     )
+
+
+# ---- reference SQL (DuckDB) ----------------------------------------------------------------
+
+# The business day D is the latest delivery day; the first load is the earliest.
+PARAMS_SQL = cte("params", "SELECT CAST(max(dt) AS DATE) AS d, CAST(min(dt) AS DATE) AS d0 FROM db_feed")
+_D = "(SELECT d FROM params)"
+_D0 = "(SELECT d0 FROM params)"
+_M = "DECIMAL(16,2)"
+
+
+def _msum(col: str) -> str:
+    return f"CAST(coalesce(sum(coalesce({col}, 0)), 0) AS {_M})"
+
+
+def _csum(col: str) -> str:
+    return f"CAST(coalesce(sum({col}), 0) AS BIGINT)"
+
+
+_AMOUNTS_1D = ", ".join(f"{_msum(src)} AS {name}_1d" for name, src in ORDER_AMOUNTS)
+_SKU_LABELS_SQL = ", ".join(f"s.{c}" for c in SKU_LABELS)
+
+SUM_USER_SKU_ORDER_1D_FRAGMENTS = chain(ORDER_LINE_FACT_FRAGMENTS, SKU_DIMENSION_FRAGMENTS, cte("sum_user_sku_order_1d", f"""
+SELECT a.dt, a.user_id, a.sku_id, {_SKU_LABELS_SQL}, a.order_count_1d, a.order_num_1d,
+  {", ".join(f"a.{n}_1d" for n, _ in ORDER_AMOUNTS)}
+FROM (SELECT dt, user_id, sku_id, count(*) AS order_count_1d, {_csum('sku_num')} AS order_num_1d, {_AMOUNTS_1D}
+      FROM fact_order_line GROUP BY dt, user_id, sku_id) a
+LEFT JOIN dim_sku s ON s.id = a.sku_id
+"""))
+
+SUM_USER_SKU_REFUND_1D_FRAGMENTS = chain(REFUND_REQUEST_FACT_FRAGMENTS, SKU_DIMENSION_FRAGMENTS, cte("sum_user_sku_refund_1d", f"""
+SELECT a.dt, a.user_id, a.sku_id, {_SKU_LABELS_SQL}, a.order_refund_count_1d, a.order_refund_num_1d,
+  a.order_refund_amount_1d
+FROM (SELECT dt, user_id, sku_id, count(*) AS order_refund_count_1d, {_csum('refund_num')} AS order_refund_num_1d,
+        {_msum('refund_amount')} AS order_refund_amount_1d
+      FROM fact_refund_request GROUP BY dt, user_id, sku_id) a
+LEFT JOIN dim_sku s ON s.id = a.sku_id
+"""))
+
+SUM_USER_ORDER_1D_FRAGMENTS = chain(ORDER_LINE_FACT_FRAGMENTS, cte("sum_user_order_1d", f"""
+SELECT dt, user_id, count(DISTINCT order_id) AS order_count_1d, {_csum('sku_num')} AS order_num_1d, {_AMOUNTS_1D}
+FROM fact_order_line GROUP BY dt, user_id
+"""))
+
+SUM_USER_CART_ADD_1D_FRAGMENTS = chain(CART_ADD_FACT_FRAGMENTS, cte("sum_user_cart_add_1d", f"""
+SELECT dt, user_id, count(*) AS cart_add_count_1d, {_csum('sku_num')} AS cart_add_num_1d
+FROM fact_cart_add GROUP BY dt, user_id
+"""))
+
+SUM_USER_PAYMENT_1D_FRAGMENTS = chain(PAYMENT_FACT_FRAGMENTS, cte("sum_user_payment_1d", f"""
+SELECT dt, user_id, count(DISTINCT order_id) AS payment_count_1d, {_csum('sku_num')} AS payment_num_1d,
+  {_msum('split_payment_amount')} AS payment_amount_1d
+FROM fact_payment_line GROUP BY dt, user_id
+"""))
+
+SUM_PROVINCE_ORDER_1D_FRAGMENTS = chain(ORDER_LINE_FACT_FRAGMENTS, PROVINCE_DIMENSION_FRAGMENTS, cte("sum_province_order_1d", f"""
+SELECT a.dt, a.province_id, p.province_name, p.area_code, p.iso_code, p.iso_3166_2, a.order_count_1d,
+  {", ".join(f"a.{n}_1d" for n, _ in ORDER_AMOUNTS)}
+FROM (SELECT dt, province_id, count(DISTINCT order_id) AS order_count_1d, {_AMOUNTS_1D}
+      FROM fact_order_line GROUP BY dt, province_id) a
+LEFT JOIN dim_province p ON p.id = a.province_id
+"""))
+
+SUM_USER_REFUND_1D_FRAGMENTS = chain(REFUND_REQUEST_FACT_FRAGMENTS, cte("sum_user_refund_1d", f"""
+SELECT dt, user_id, count(*) AS order_refund_count_1d, {_csum('refund_num')} AS order_refund_num_1d,
+  {_msum('refund_amount')} AS order_refund_amount_1d
+FROM fact_refund_request GROUP BY dt, user_id
+"""))
+
+SUM_SESSION_1D_FRAGMENTS = chain(PAGE_VIEW_FACT_FRAGMENTS, cte("sum_session_1d", f"""
+SELECT dt, session_id, mid_id, brand, model, operate_system, version_code, channel,
+  {_csum('during_time')} AS during_time_1d, count(*) AS page_count_1d
+FROM fact_page_view GROUP BY dt, session_id, mid_id, brand, model, operate_system, version_code, channel
+"""))
+
+SUM_DEVICE_PAGE_1D_FRAGMENTS = chain(PAGE_VIEW_FACT_FRAGMENTS, cte("sum_device_page_1d", f"""
+SELECT dt, mid_id, brand, model, operate_system, page_id, {_csum('during_time')} AS during_time_1d,
+  count(*) AS view_count_1d
+FROM fact_page_view GROUP BY dt, mid_id, brand, model, operate_system, page_id
+"""))
+
+
+def _trailing_sql(name: str, source: str, keys: list[str], measures: list[tuple[str, str]],
+                  labels: list[str] | None = None) -> str:
+    """Fragment: 7- and 30-day sums of a one-day summary as of D (reference SQL)."""
+    sums_sql = []
+    for n in (7, 30):
+        for m, kind in measures:
+            cond = f"CASE WHEN dt >= {_D} - INTERVAL {n - 1} DAY THEN {m}_1d END"
+            sums_sql.append(f"CAST(coalesce(sum({cond}), 0) AS {kind}) AS {m}_{n}d")
+    label_pack = ""
+    label_cols = ""
+    if labels:
+        label_pack = ", arg_max({" + ", ".join(f"'{c}': {c}" for c in labels) + "}, dt) AS lab"
+        label_cols = ", " + ", ".join(f"lab.{c} AS {c}" for c in labels)
+    keys_sql = ", ".join(keys)
+    order = [f"{m}_{n}d" for n in (7, 30) for m, _ in measures]
+    return cte(name, f"""
+SELECT {_D} AS dt, {keys_sql}{label_cols}, {", ".join(order)} FROM (
+  SELECT {keys_sql}{label_pack}, {", ".join(sums_sql)}
+  FROM {source} WHERE dt BETWEEN {_D} - INTERVAL 29 DAY AND {_D} GROUP BY {keys_sql}
+)
+""")
+
+
+_ORDER_MEASURES = [("order_count", "BIGINT"), ("order_num", "BIGINT")] + [(n, _M) for n, _ in ORDER_AMOUNTS]
+_REFUND_MEASURES = [("order_refund_count", "BIGINT"), ("order_refund_num", "BIGINT"), ("order_refund_amount", _M)]
+
+SUM_USER_SKU_ORDER_ND_FRAGMENTS = chain(PARAMS_SQL, SUM_USER_SKU_ORDER_1D_FRAGMENTS, _trailing_sql(
+    "sum_user_sku_order_nd", "sum_user_sku_order_1d", ["user_id", "sku_id"], _ORDER_MEASURES, SKU_LABELS))
+SUM_USER_SKU_REFUND_ND_FRAGMENTS = chain(PARAMS_SQL, SUM_USER_SKU_REFUND_1D_FRAGMENTS, _trailing_sql(
+    "sum_user_sku_refund_nd", "sum_user_sku_refund_1d", ["user_id", "sku_id"], _REFUND_MEASURES, SKU_LABELS))
+SUM_USER_ORDER_ND_FRAGMENTS = chain(PARAMS_SQL, SUM_USER_ORDER_1D_FRAGMENTS, _trailing_sql(
+    "sum_user_order_nd", "sum_user_order_1d", ["user_id"], _ORDER_MEASURES))
+SUM_USER_CART_ADD_ND_FRAGMENTS = chain(PARAMS_SQL, SUM_USER_CART_ADD_1D_FRAGMENTS, _trailing_sql(
+    "sum_user_cart_add_nd", "sum_user_cart_add_1d", ["user_id"], [("cart_add_count", "BIGINT"), ("cart_add_num", "BIGINT")]))
+SUM_USER_PAYMENT_ND_FRAGMENTS = chain(PARAMS_SQL, SUM_USER_PAYMENT_1D_FRAGMENTS, _trailing_sql(
+    "sum_user_payment_nd", "sum_user_payment_1d", ["user_id"],
+    [("payment_count", "BIGINT"), ("payment_num", "BIGINT"), ("payment_amount", _M)]))
+SUM_PROVINCE_ORDER_ND_FRAGMENTS = chain(PARAMS_SQL, SUM_PROVINCE_ORDER_1D_FRAGMENTS, _trailing_sql(
+    "sum_province_order_nd", "sum_province_order_1d", ["province_id"],
+    [("order_count", "BIGINT")] + [(n, _M) for n, _ in ORDER_AMOUNTS], PROVINCE_LABELS))
+SUM_USER_REFUND_ND_FRAGMENTS = chain(PARAMS_SQL, SUM_USER_REFUND_1D_FRAGMENTS, _trailing_sql(
+    "sum_user_refund_nd", "sum_user_refund_1d", ["user_id"], _REFUND_MEASURES))
+SUM_DEVICE_PAGE_ND_FRAGMENTS = chain(PARAMS_SQL, SUM_DEVICE_PAGE_1D_FRAGMENTS, _trailing_sql(
+    "sum_device_page_nd", "sum_device_page_1d", ["mid_id", "brand", "model", "operate_system", "page_id"],
+    [("during_time", "BIGINT"), ("view_count", "BIGINT")]))
+
+SUM_COUPON_ORDER_30D_FRAGMENTS = chain(PARAMS_SQL, ORDER_LINE_FACT_FRAGMENTS, COUPON_DIMENSION_FRAGMENTS, cte("sum_coupon_order_30d", f"""
+SELECT {_D} AS dt, c.id AS coupon_id, c.coupon_name, c.coupon_type_code, c.coupon_type_name,
+  c.benefit_rule AS coupon_rule, CAST(c.start_time AS DATE) AS start_date, s.original_amount_30d,
+  s.coupon_reduce_amount_30d
+FROM dim_coupon c LEFT JOIN (
+  SELECT coupon_id, {_msum('split_original_amount')} AS original_amount_30d,
+    {_msum('split_coupon_amount')} AS coupon_reduce_amount_30d
+  FROM fact_order_line WHERE dt BETWEEN {_D} - INTERVAL 29 DAY AND {_D} AND coupon_id IS NOT NULL GROUP BY coupon_id
+) s ON s.coupon_id = c.id
+WHERE CAST(c.start_time AS DATE) >= {_D} - INTERVAL 29 DAY
+"""))
+
+SUM_ACTIVITY_ORDER_30D_FRAGMENTS = chain(PARAMS_SQL, ORDER_LINE_FACT_FRAGMENTS, ACTIVITY_DIMENSION_FRAGMENTS, cte("sum_activity_order_30d", f"""
+SELECT {_D} AS dt, a.activity_id, a.activity_name, a.activity_type_code, a.activity_type_name,
+  CAST(a.start_time AS DATE) AS start_date, s.original_amount_30d, s.activity_reduce_amount_30d
+FROM (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY activity_id ORDER BY activity_rule_id) AS rn
+                 FROM dim_activity) WHERE rn = 1
+) a LEFT JOIN (
+  SELECT activity_id, {_msum('split_original_amount')} AS original_amount_30d,
+    {_msum('split_activity_amount')} AS activity_reduce_amount_30d
+  FROM fact_order_line WHERE dt BETWEEN {_D} - INTERVAL 29 DAY AND {_D} AND activity_id IS NOT NULL
+  GROUP BY activity_id
+) s ON s.activity_id = a.activity_id
+WHERE CAST(a.start_time AS DATE) >= {_D} - INTERVAL 29 DAY
+"""))
+
+SUM_USER_ORDER_TD_FRAGMENTS = chain(PARAMS_SQL, SUM_USER_ORDER_1D_FRAGMENTS, cte("sum_user_order_td", f"""
+SELECT {_D} AS dt, user_id, min(dt) AS order_date_first, max(dt) AS order_date_last,
+  {_csum('order_count_1d')} AS order_count_td, {_csum('order_num_1d')} AS order_num_td,
+  {_msum('order_original_amount_1d')} AS original_amount_td, {_msum('activity_reduce_amount_1d')} AS activity_reduce_amount_td,
+  {_msum('coupon_reduce_amount_1d')} AS coupon_reduce_amount_td, {_msum('order_total_amount_1d')} AS total_amount_td
+FROM sum_user_order_1d WHERE dt <= {_D} GROUP BY user_id
+"""))
+
+SUM_USER_PAYMENT_TD_FRAGMENTS = chain(PARAMS_SQL, SUM_USER_PAYMENT_1D_FRAGMENTS, cte("sum_user_payment_td", f"""
+SELECT {_D} AS dt, user_id, min(dt) AS payment_date_first, max(dt) AS payment_date_last,
+  {_csum('payment_count_1d')} AS payment_count_td, {_csum('payment_num_1d')} AS payment_num_td,
+  {_msum('payment_amount_1d')} AS payment_amount_td
+FROM sum_user_payment_1d WHERE dt <= {_D} GROUP BY user_id
+"""))
+
+
+def login_state_sql(name: str, day_sql: str) -> str:
+    """Fragments: lifetime login state as of ``day_sql`` (reference SQL)."""
+    return chain(PARAMS_SQL, LOGIN_FACT_FRAGMENTS, USER_HISTORY_FRAGMENTS, cte(f"{name}_seed", f"""
+SELECT s.id AS user_id, coalesce(max(l.dt), CAST(s.create_time AS DATE)) AS last0,
+  CASE WHEN count(l.dt) > 0 THEN count(l.dt) ELSE 1 END AS cnt0
+FROM dim_user_history s
+LEFT JOIN fact_login l ON l.user_id = CAST(s.id AS VARCHAR) AND l.dt <= {_D0}
+WHERE s.start_date <= {_D0} AND s.end_date >= {_D0}
+GROUP BY s.id, s.create_time
+"""), cte(f"{name}_later", f"""
+SELECT user_id AS uid, max(dt) AS last1, count(*) AS cnt1 FROM fact_login
+WHERE dt > {_D0} AND dt <= {day_sql} GROUP BY user_id
+"""), cte(name, f"""
+SELECT {day_sql} AS dt, coalesce(s.user_id, TRY_CAST(l.uid AS BIGINT)) AS user_id,
+  coalesce(l.last1, s.last0) AS login_date_last, CAST(coalesce(s.cnt0, 0) + coalesce(l.cnt1, 0) AS BIGINT) AS login_count_td
+FROM {name}_seed s FULL JOIN {name}_later l ON l.uid = CAST(s.user_id AS VARCHAR)
+WHERE s.user_id IS NOT NULL OR CAST(TRY_CAST(l.uid AS BIGINT) AS VARCHAR) = l.uid
+"""))
+
+
+SUM_USER_LOGIN_TD_FRAGMENTS = login_state_sql("sum_user_login_td", _D)
+
+SUM_USER_SKU_ORDER_1D_SQL = query(SUM_USER_SKU_ORDER_1D_FRAGMENTS, select="SELECT * FROM sum_user_sku_order_1d")
+SUM_USER_SKU_REFUND_1D_SQL = query(SUM_USER_SKU_REFUND_1D_FRAGMENTS, select="SELECT * FROM sum_user_sku_refund_1d")
+SUM_USER_ORDER_1D_SQL = query(SUM_USER_ORDER_1D_FRAGMENTS, select="SELECT * FROM sum_user_order_1d")
+SUM_USER_CART_ADD_1D_SQL = query(SUM_USER_CART_ADD_1D_FRAGMENTS, select="SELECT * FROM sum_user_cart_add_1d")
+SUM_USER_PAYMENT_1D_SQL = query(SUM_USER_PAYMENT_1D_FRAGMENTS, select="SELECT * FROM sum_user_payment_1d")
+SUM_PROVINCE_ORDER_1D_SQL = query(SUM_PROVINCE_ORDER_1D_FRAGMENTS, select="SELECT * FROM sum_province_order_1d")
+SUM_USER_REFUND_1D_SQL = query(SUM_USER_REFUND_1D_FRAGMENTS, select="SELECT * FROM sum_user_refund_1d")
+SUM_SESSION_1D_SQL = query(SUM_SESSION_1D_FRAGMENTS, select="SELECT * FROM sum_session_1d")
+SUM_DEVICE_PAGE_1D_SQL = query(SUM_DEVICE_PAGE_1D_FRAGMENTS, select="SELECT * FROM sum_device_page_1d")
+SUM_USER_SKU_ORDER_ND_SQL = query(SUM_USER_SKU_ORDER_ND_FRAGMENTS, select="SELECT * FROM sum_user_sku_order_nd")
+SUM_USER_SKU_REFUND_ND_SQL = query(SUM_USER_SKU_REFUND_ND_FRAGMENTS, select="SELECT * FROM sum_user_sku_refund_nd")
+SUM_USER_ORDER_ND_SQL = query(SUM_USER_ORDER_ND_FRAGMENTS, select="SELECT * FROM sum_user_order_nd")
+SUM_USER_CART_ADD_ND_SQL = query(SUM_USER_CART_ADD_ND_FRAGMENTS, select="SELECT * FROM sum_user_cart_add_nd")
+SUM_USER_PAYMENT_ND_SQL = query(SUM_USER_PAYMENT_ND_FRAGMENTS, select="SELECT * FROM sum_user_payment_nd")
+SUM_PROVINCE_ORDER_ND_SQL = query(SUM_PROVINCE_ORDER_ND_FRAGMENTS, select="SELECT * FROM sum_province_order_nd")
+SUM_USER_REFUND_ND_SQL = query(SUM_USER_REFUND_ND_FRAGMENTS, select="SELECT * FROM sum_user_refund_nd")
+SUM_DEVICE_PAGE_ND_SQL = query(SUM_DEVICE_PAGE_ND_FRAGMENTS, select="SELECT * FROM sum_device_page_nd")
+SUM_COUPON_ORDER_30D_SQL = query(SUM_COUPON_ORDER_30D_FRAGMENTS, select="SELECT * FROM sum_coupon_order_30d")
+SUM_ACTIVITY_ORDER_30D_SQL = query(SUM_ACTIVITY_ORDER_30D_FRAGMENTS, select="SELECT * FROM sum_activity_order_30d")
+SUM_USER_ORDER_TD_SQL = query(SUM_USER_ORDER_TD_FRAGMENTS, select="SELECT * FROM sum_user_order_td")
+SUM_USER_PAYMENT_TD_SQL = query(SUM_USER_PAYMENT_TD_FRAGMENTS, select="SELECT * FROM sum_user_payment_td")
+SUM_USER_LOGIN_TD_SQL = query(SUM_USER_LOGIN_TD_FRAGMENTS, select="SELECT * FROM sum_user_login_td")
