@@ -90,7 +90,7 @@ def key_value_text(m: Column | str) -> Column:
     Used as the last, content-based tie-break between changes of one key.
     """
     col = F.col(m) if isinstance(m, str) else m
-    entries = F.array_sort(F.map_entries(col))
+    entries = F.sort_array(F.map_entries(col))
     return F.array_join(
         F.transform(entries, lambda e: F.concat(e["key"], F.lit("="), F.coalesce(e["value"], F.lit("")))),
         ";",

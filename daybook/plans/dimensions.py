@@ -24,7 +24,7 @@ def sku_dimension(
     Attributes are aggregated before the join (one row per SKU).
     """
     attrs = attr_value.groupBy("sku_id").agg(
-        F.array_sort(F.collect_set(F.struct("attr_id", "value_id", "attr_name", "value_name"))).alias("attrs")
+        F.sort_array(F.collect_set(F.struct("attr_id", "value_id", "attr_name", "value_name"))).alias("attrs")
     )
     c3 = category.select(F.col("id").alias("_c3"), F.col("name").alias("category3_name"),
                          F.col("parent_id").alias("category2_id"))

@@ -108,19 +108,25 @@ def _is_time_field(k: Column) -> Column:
     return k.endswith("_time") & ~k.isin(*UNCHECKED_TIME_FIELDS)
 
 
+def _entry_is_bad(k: Column, v: Column) -> Column:
+    """The validity rule for one ``data`` entry, decided by the field's name."""
+    return v.isNotNull() & (
+        (_is_money_field(k) & ~v.rlike(DECIMAL_TEXT))
+        | (k.isin(*COUNT_FIELDS) & ~v.rlike(INTEGER_TEXT))
+        | (_is_time_field(k) & ~is_business_time_text(v))
+    )
+
+
 def failing_fields(data: Column | str = "data") -> Column:
-    """Sorted names of the ``data`` fields whose non-NULL value does not parse."""
+    """Sorted names of the ``data`` fields whose non-NULL value does not parse.
+
+    The rule depends only on a field's name: money fields (``*_amount``,
+    ``*_price``, freight) must be decimal numbers, counts whole numbers, and
+    ``*_time`` fields (except ``refundable_time``) real ``yyyy-MM-dd HH:mm:ss``
+    times.
+    """
     d = F.col(data) if isinstance(data, str) else data
-    bad = F.map_filter(
-        d,
-        lambda k, v: v.isNotNull()
-        & (
-            (_is_money_field(k) & ~v.rlike(DECIMAL_TEXT))
-            | (k.isin(*COUNT_FIELDS) & ~v.rlike(INTEGER_TEXT))
-            | (_is_time_field(k) & ~is_business_time_text(v))
-        ),
-    )
-    return F.array_sort(F.map_keys(bad))
+    return F.sort_array(F.map_keys(F.map_filter(d, _entry_is_bad)))
 
 
 def loaded_rows(feed: DataFrame) -> DataFrame:
@@ -134,8 +140,8 @@ def with_row_identity(feed: DataFrame) -> DataFrame:
     Maps cannot be grouped or compared in Spark; their sorted entry arrays can,
     and two rows are equal exactly when all six columns agree.
     """
-    return feed.withColumn("_data_entries", F.array_sort(F.map_entries("data"))).withColumn(
-        "_old_entries", F.array_sort(F.map_entries("old"))
+    return feed.withColumn("_data_entries", F.sort_array(F.map_entries("data"))).withColumn(
+        "_old_entries", F.sort_array(F.map_entries("old"))
     )
 
 
@@ -145,9 +151,13 @@ ROW_IDENTITY = ["source", "type", "ts", "dt", "_data_entries", "_old_entries"]
 def distinct_loaded(feed: DataFrame) -> DataFrame:
     """Distinct loaded rows with ``copies`` (deliveries of the row) and ``bad_fields``."""
     keyed = with_row_identity(loaded_rows(feed))
+    # The grouping key holds the whole row, so the maps are rebuilt from it and
+    # the aggregate keeps only a count (a hash aggregate, no map in its buffer).
     return (
         keyed.groupBy(*ROW_IDENTITY)
-        .agg(F.count(F.lit(1)).alias("copies"), F.first("data").alias("data"), F.first("old").alias("old"))
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .withColumn("data", F.map_from_entries("_data_entries"))
+        .withColumn("old", F.map_from_entries("_old_entries"))
         .withColumn("bad_fields", failing_fields("data"))
         .drop("_data_entries", "_old_entries")
     )
