@@ -26,11 +26,16 @@ from daybook.sources import raw
 class Warehouse:
     """Every layer of the warehouse as of business day ``day`` (default: the latest delivery)."""
 
-    def __init__(self, spark: SparkSession, root: str, day: str | None = None, first_day: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, day: str | None = None, first_day: str | None = None,
+                 changes: DataFrame | None = None, records: DataFrame | None = None):
+        """``changes`` (distinct valid feed rows) and ``records`` (distinct log records) may be
+        given directly, e.g. from landed tables; by default they are derived from ``root``."""
         self.spark = spark
         self.root = root
         self.day = day or raw.latest_delivery_day(spark, root)
         self._first_day = first_day
+        self._changes = changes
+        self._records = records
 
     # ---- raw inputs ---------------------------------------------------------------------
 
@@ -48,6 +53,8 @@ class Warehouse:
     @cached_property
     def changes(self) -> DataFrame:
         """Distinct valid feed rows delivered up to ``day``."""
+        if self._changes is not None:
+            return self._changes
         return feedlib.valid_changes(self.feed.where(F.col("dt") <= F.lit(self.day)))
 
     def typed(self, source: str) -> DataFrame:
@@ -60,6 +67,8 @@ class Warehouse:
     @cached_property
     def records(self) -> DataFrame:
         """Distinct app log records delivered up to ``day``."""
+        if self._records is not None:
+            return self._records
         return traffic.distinct_records(self.raw(raw.APP_LOG).where(F.col("dt") <= F.lit(self.day)))
 
     @cached_property
