@@ -360,3 +360,55 @@ def report_user_funnel(spark: SparkSession, root: str, day: str | None = None) -
 def report_new_buyers(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
     """First-time buyers and payers per horizon."""
     return Warehouse(spark, root, day).report_new_buyers
+
+
+# ---- the stored, day-by-day warehouse ------------------------------------------------------
+
+def _load(spark: SparkSession, root: str, warehouse: str | None):
+    from daybook.plans.pipeline import DailyLoad
+    from daybook.session import scratch_folder
+
+    return DailyLoad(spark, root, warehouse or scratch_folder(spark, "warehouse"))
+
+
+def bootstrap_load(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """First load into a stored warehouse; returns rows per stored table and day."""
+    from daybook.plans.pipeline import load_summary
+
+    load = _load(spark, root, warehouse)
+    load.bootstrap(raw.first_delivery_day(spark, root))
+    return load_summary(load)
+
+
+def daily_load(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """First load, then the next business day as a daily load; returns rows per table and day."""
+    from daybook.config import shift
+    from daybook.plans.pipeline import load_summary
+
+    load = _load(spark, root, warehouse)
+    last = load.bootstrap(raw.first_delivery_day(spark, root))
+    load.run_day(shift(last, 1))
+    return load_summary(load)
+
+
+def rerun_day(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """First load, one daily load, then a rerun of that day; tables end as if it ran once."""
+    from daybook.config import shift
+    from daybook.plans.pipeline import load_summary
+
+    load = _load(spark, root, warehouse)
+    last = load.bootstrap(raw.first_delivery_day(spark, root))
+    load.run_day(shift(last, 1))
+    load.rerun_day(shift(last, 1))
+    return load_summary(load)
+
+
+def backfill_days(spark: SparkSession, root: str, warehouse: str | None = None, days: int = 2) -> DataFrame:
+    """First load, then ``days`` business days in order; returns rows per table and day."""
+    from daybook.config import shift
+    from daybook.plans.pipeline import load_summary
+
+    load = _load(spark, root, warehouse)
+    last = load.bootstrap(raw.first_delivery_day(spark, root))
+    load.backfill(shift(last, 1), shift(last, days))
+    return load_summary(load)

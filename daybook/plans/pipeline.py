@@ -19,6 +19,8 @@ lifetime totals) is staged first and published afterwards.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,7 +65,8 @@ class DailyLoad:
     """Loads raw tables from ``raw_root`` into the warehouse folder, one business day at a time."""
 
     def __init__(self, spark: SparkSession, raw_root: str, warehouse: str,
-                 lookback: int = C.LINE_LOOKBACK_DAYS):
+                 lookback: int = C.LINE_LOOKBACK_DAYS, concurrency: int = 8):
+        self.concurrency = concurrency
         self.spark = spark
         self.raw_root = raw_root
         self.warehouse = warehouse.rstrip("/")
@@ -106,6 +109,16 @@ class DailyLoad:
             empty = df.where(F.lit(False)).drop(column)
             empty.write.mode("overwrite").parquet(f"{self.path(name)}/{column}={empty_day}")
 
+    def write_all(self, writes: list[tuple]) -> None:
+        """Run independent writes concurrently; Spark schedules their jobs side by side.
+
+        Each item is ``(method, *args)``; the first error is raised after all finish.
+        """
+        with ThreadPoolExecutor(max_workers=self.concurrency) as pool:
+            futures = [pool.submit(fn, *args) for fn, *args in writes]
+        for f in futures:
+            f.result()
+
     def loaded_days(self) -> list[str]:
         if not self.exists("_loaded_days"):
             return []
@@ -131,8 +144,8 @@ class DailyLoad:
             distinct.unpersist()
         log = raw.read_table(self.spark, self.raw_root, raw.APP_LOG).where(F.col("dt") == F.lit(day))
         self.write_day(traffic.distinct_records(log), "ods/app_log", day)
-        for name in raw.SNAPSHOTS:
-            self.write_day(raw.read_table(self.spark, self.raw_root, name), f"ods/{name}", day)
+        self.write_all([(self.write_day, raw.read_table(self.spark, self.raw_root, name), f"ods/{name}", day)
+                        for name in raw.SNAPSHOTS])
 
     def _changes(self, first: str, last: str) -> DataFrame:
         df = self.read_days("ods/changes", first, last)
@@ -159,8 +172,7 @@ class DailyLoad:
                               records=self._records(first_day, day), first_day=first_day)
         self._dimensions(wh, day)
         self.write_days(wh.dim_user_history, "dim/dim_user_history", "end_date", empty_day=C.OPEN_END_DATE)
-        for name in FACTS:
-            self.write_days(getattr(wh, name), f"dwd/{name}", empty_day=day)
+        self.write_all([(self.write_days, getattr(wh, name), f"dwd/{name}", "dt", day) for name in FACTS])
         self._fold_current_state(None, day, first_day)
         self._one_day_from_facts(None, day)
         self._trailing(day)
@@ -190,8 +202,8 @@ class DailyLoad:
         wh = self._view(C.shift(day, -self.lookback), day, day)
         self._dimensions(wh, day)
         self._advance_history(wh, day)
-        for name in FACTS:
-            self.write_day(getattr(wh, name).where(F.col("dt") == F.lit(day).cast("date")), f"dwd/{name}", day)
+        self.write_all([(self.write_day, getattr(wh, name).where(F.col("dt") == F.lit(day).cast("date")),
+                         f"dwd/{name}", day) for name in FACTS])
         self._fold_current_state(C.shift(day, -1), day)
         self._one_day_from_facts(day, day)
         self._trailing(day)
@@ -288,15 +300,14 @@ class DailyLoad:
             "sum_session_1d": sums.session_1d(facts("fact_page_view")),
             "sum_device_page_1d": sums.device_page_1d(facts("fact_page_view")),
         }
-        for name, df in built.items():
-            if day is None:
-                self.write_days(df, f"dws/{name}", empty_day=label_day)
-            else:
-                self.write_day(df, f"dws/{name}", day)
+        if day is None:
+            self.write_all([(self.write_days, df, f"dws/{name}", "dt", label_day) for name, df in built.items()])
+        else:
+            self.write_all([(self.write_day, df, f"dws/{name}", day) for name, df in built.items()])
 
     def _trailing(self, day: str) -> None:
-        for name, (fn, src) in TRAILING.items():
-            self.write_day(fn(self.read_days(f"dws/{src}", C.horizon_start(day, 30), day), day), f"dws/{name}", day)
+        self.write_all([(self.write_day, fn(self.read_days(f"dws/{src}", C.horizon_start(day, 30), day), day),
+                         f"dws/{name}", day) for name, (fn, src) in TRAILING.items()])
         coupons = self.read_days("dim/dim_coupon", day, day)
         rules = self.read_days("dim/dim_activity", day, day)
         lines = self.read_days("dwd/fact_order_line", C.horizon_start(day, 30), day)
@@ -365,8 +376,7 @@ class DailyLoad:
             "report_cart_top3_by_category": reports.cart_top3_by_category(
                 at("dwd/fact_open_cart"), at("dim/dim_sku"), d),
         }
-        for name, df in built.items():
-            self.write_day(df, f"ads/{name}", d)
+        self.write_all([(self.write_day, df, f"ads/{name}", d) for name, df in built.items()])
 
 
 def trade_open_carts(current: DataFrame) -> DataFrame:
