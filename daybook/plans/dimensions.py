@@ -21,7 +21,8 @@ def sku_dimension(
 
     Category and brand come from the SKU itself, not its product.  Every
     lookup is a left join on a unique key, so no SKU is lost or repeated.
-    Attributes are aggregated before the join (one row per SKU).
+    Attributes are aggregated before the join (one row per SKU) and sorted
+    by attribute id, value id and names, NULL first.
     """
     attrs = attr_value.groupBy("sku_id").agg(
         F.sort_array(F.collect_set(F.struct("attr_id", "value_id", "attr_name", "value_name"))).alias("attrs")
@@ -224,9 +225,9 @@ LEFT JOIN base_category c2 ON c2.id = c3.parent_id
 LEFT JOIN base_category c1 ON c1.id = c2.parent_id
 LEFT JOIN base_trademark t ON t.id = s.tm_id
 LEFT JOIN (
-  SELECT sku_id, list_sort(list(DISTINCT {{'attr_id': attr_id, 'value_id': value_id, 'attr_name': attr_name,
-    'value_name': value_name}})) AS attrs
-  FROM sku_attr_value GROUP BY sku_id
+  SELECT sku_id, list({{'attr_id': attr_id, 'value_id': value_id, 'attr_name': attr_name, 'value_name': value_name}}
+    ORDER BY attr_id NULLS FIRST, value_id NULLS FIRST, attr_name NULLS FIRST, value_name NULLS FIRST) AS attrs
+  FROM (SELECT DISTINCT sku_id, attr_id, value_id, attr_name, value_name FROM sku_attr_value) GROUP BY sku_id
 ) a ON a.sku_id = s.id
 """))
 SKU_DIMENSION_SQL = query(SKU_DIMENSION_FRAGMENTS, select="SELECT * FROM dim_sku")

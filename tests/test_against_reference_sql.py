@@ -62,3 +62,30 @@ def test_job_matches_reference_sql(spark, small_tables, con, name):
     got = rows_of(df)
     assert sum(expected.values()) > 0 or name.startswith("report_"), "reference returned no rows"
     assert got == expected
+
+
+# Jobs whose rules meet the unusual rows (NULLs, repeated rows and keys, rows filed under the wrong
+# source, unparseable values) of the "odd" sample tables.
+ODD_CASES = ["load_change_feed", "cdc_current_state", "dim_sku", "dim_user_history", "fact_order_line",
+             "fact_payment_line", "fact_cart_add", "fact_page_view", "fact_login", "fact_registration",
+             "sum_user_login_td", "report_trade_by_category"]
+
+
+@pytest.fixture(scope="module")
+def odd_tables(data_root):
+    import os
+
+    return os.path.join(data_root, "odd")
+
+
+@pytest.fixture(scope="module")
+def odd_con(odd_tables):
+    return duckdb_over(odd_tables)
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_tables, odd_con, name):
+    df = getattr(jobs, name)(spark, odd_tables)
+    cols, expected = sql_rows(odd_con, CASES[name])
+    assert df.columns == cols
+    assert rows_of(df) == expected
