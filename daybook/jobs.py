@@ -412,3 +412,10 @@ def backfill_days(spark: SparkSession, root: str, warehouse: str | None = None,
     last = load.bootstrap(raw.first_delivery_day(spark, root))
     load.backfill(shift(last, 1), shift(last, days))
     return load_summary(load)
+
+
+def dim_date(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar of every business day the change feed covers."""
+    from daybook.plans.dimensions import date_dimension
+
+    return date_dimension(raw.read_table(spark, root, raw.FEED).select("dt"))
