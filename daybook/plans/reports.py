@@ -81,6 +81,45 @@ def traffic_by_channel(sessions_1d: DataFrame, day: str) -> DataFrame:
     )
 
 
+def session_steps(views: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
+    """Number each view within its session (by ``view_time``, then ``page_id``) and find the next page.
+
+    Numbering is done in two levels so that a very long session (or a device
+    that never marks a new one) is not one task: row numbers and next pages
+    within each session-hour, then each hour is offset by the views of the
+    session's earlier hours, and an hour's last view points to the first view
+    of the next hour.
+    """
+    session = ["dt", "mid_id", "session_id"]
+    ms = F.unix_millis(F.col("view_time").cast("timestamp"))
+    keyed = views.select(*session, "view_time", "page_id", F.floor(ms / F.lit(bucket_ms)).alias("_b"))
+    within = Window.partitionBy(*session, "_b").orderBy("view_time", "page_id")
+    keyed = keyed.select(
+        "*", F.row_number().over(within).alias("_k"), F.lead("page_id").over(within).alias("_next"),
+        F.lead(F.lit(1)).over(within).alias("_has_next"),
+    )
+    per_hour = views.select(*session, "view_time", "page_id", F.floor(ms / F.lit(bucket_ms)).alias("_b")).groupBy(
+        *session, "_b").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min(F.struct("view_time", "page_id")).alias("_first"),
+    )
+    hours = Window.partitionBy(*session).orderBy("_b")
+    per_hour = per_hour.select(
+        *[F.col(c).alias(f"_h_{c}") for c in session], F.col("_b").alias("_h_b"),
+        F.coalesce(F.sum("_n").over(hours.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.lead(F.col("_first.page_id")).over(hours).alias("_next_hour_page"),
+        F.lead(F.lit(1)).over(hours).alias("_has_next_hour"),
+    )
+    cond = [keyed[c].eqNullSafe(per_hour[f"_h_{c}"]) for c in session] + [keyed["_b"] == per_hour["_h_b"]]
+    joined = keyed.join(per_hour, cond)
+    last_in_hour = F.col("_has_next").isNull()
+    return joined.select(
+        *session, "page_id", (F.col("_offset") + F.col("_k")).alias("k"),
+        F.when(last_in_hour, F.col("_next_hour_page")).otherwise(F.col("_next")).alias("next_page"),
+        (~last_in_hour | F.col("_has_next_hour").isNotNull()).alias("has_next"),
+    )
+
+
 def page_path(page_views: DataFrame, day: str) -> DataFrame:
     """Sessions going from the page at step k to the page at step k+1, per horizon.
 
@@ -89,15 +128,11 @@ def page_path(page_views: DataFrame, day: str) -> DataFrame:
     into horizons.
     """
     views = day_range(page_views, C.horizon_start(day, max(C.HORIZONS)), day)
-    session = Window.partitionBy("dt", "mid_id", "session_id").orderBy("view_time", "page_id")
-    steps = views.select(
-        "dt", F.row_number().over(session).alias("k"), "page_id",
-        F.lead("page_id").over(session).alias("next_page"), F.lead(F.lit(1)).over(session).alias("_has_next"),
-    )
+    steps = session_steps(views)
     edges = steps.select(
         "dt",
         F.concat(F.lit("step-"), F.col("k").cast("string"), F.lit(":"), F.col("page_id")).alias("source"),
-        F.when(F.col("_has_next").isNull(), F.lit("null")).otherwise(
+        F.when(~F.col("has_next"), F.lit("null")).otherwise(
             F.concat(F.lit("step-"), (F.col("k") + 1).cast("string"), F.lit(":"), F.col("next_page"))
         ).alias("target"),
     )

@@ -228,3 +228,15 @@ def test_user_change_counts_churn_and_return(spark):
                                         (4, C.shift(D, -7)), (5, C.shift(D, -8))])
     row = reports.user_change(today, yesterday, D).first()
     assert (row.user_churn_count, row.user_back_count) == (1, 1)
+
+
+def test_steps_continue_across_hours(spark):
+    views = spark.createDataFrame(
+        [(1, "a"), (2, "b"), (5, "c"), (5, "d"), (9, "e")], "ms bigint, page_id string"
+    ).select(F.to_date(F.lit(D)).alias("dt"), F.lit("m").alias("mid_id"), F.lit("m-1").alias("session_id"),
+             business_time(F.col("ms")).alias("view_time"), "page_id")
+    for bucket in (1, 3, 3_600_000):
+        rows = reports.session_steps(views, bucket_ms=bucket).orderBy("k").collect()
+        assert [(r.k, r.page_id, r.next_page, r.has_next) for r in rows] == [
+            (1, "a", "b", True), (2, "b", "c", True), (3, "c", "d", True), (4, "d", "e", True), (5, "e", None, False)
+        ], bucket
