@@ -104,7 +104,10 @@ class Warehouse:
 
     @cached_property
     def current_state(self) -> DataFrame:
-        return feedlib.current_state(self.changes)
+        if self._changes is not None:
+            return feedlib.current_state(self._changes)
+        # Repeats do not change a key's winner: skip the full-row distinct.
+        return feedlib.current_state(feedlib.valid_rows(self.feed.where(F.col("dt") <= F.lit(self.day))))
 
     # ---- facts ------------------------------------------------------------------------------
 

@@ -172,6 +172,20 @@ def valid_changes(feed: DataFrame) -> DataFrame:
     )
 
 
+def valid_rows(feed: DataFrame) -> DataFrame:
+    """Valid loaded feed rows with repeated deliveries kept: ``source, type, ts, data, old, dt``.
+
+    Validity depends only on a row's content, so repeated copies are all valid
+    or all not.  Where repeats cannot change the result (the winning change
+    per key), this avoids the full-row distinct and its shuffle of the feed.
+    """
+    return (
+        loaded_rows(feed)
+        .where(F.size(failing_fields("data")) == 0)
+        .select("source", "type", "ts", "data", "old", "dt")
+    )
+
+
 def quarantined_changes(feed: DataFrame) -> DataFrame:
     """Distinct loaded rows that do not parse, with the first failing field."""
     return (
@@ -243,7 +257,9 @@ def current_state(changes: DataFrame, day: str | None = None) -> DataFrame:
 
     The winner is the greatest :func:`latest_change_order`, whatever its
     delivery day; deleted rows are gone.  ``max_by`` is an aggregate, so a key
-    with very many changes is combined map-side before the shuffle.
+    with very many changes is combined map-side before the shuffle.  Repeated
+    copies of a change give the same winner, so ``changes`` may be either
+    :func:`valid_changes` or :func:`valid_rows`.
     """
     rows = changes if day is None else changes.where(F.col("dt") <= F.lit(day))
     winners = rows.groupBy("source", F.col("data")["id"].alias("id")).agg(
