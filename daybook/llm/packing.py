@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daybook.llm.text import filled
+from daybook.llm.words import Words, slices
 
 #: Distinct words whose ids a worker remembers; when full, it forgets them all and starts anew.
 REMEMBERED_WORDS = 600_000
-#: Distinct new words of about this many bytes of text are tokenised in one call.
-SLICE_BYTES = 4 << 20
+#: Bytes of text whose words are looked up together.
+SLICE_BYTES = 2 << 20
+#: New words that are tokenised as one text.
+JOINED_WORDS = 64
 
 
 @cache
@@ -37,21 +40,49 @@ def _known_words(path: str) -> dict[bytes, bytes]:
     return {}
 
 
-def token_ids(texts: list[bytes], path: str) -> list[np.ndarray]:
-    """Ids of whole UTF-8 texts under a tokenizer that drops white space.
+def _pre_tokens(word: str) -> int:
+    """1 for letters alone, 2 for letters and a final stop or comma, 0 for words of other kinds."""
+    return 1 if word.isalpha() else 2 * (word[-1:] in (".", ",") and word[:-1].isalpha())
 
-    The tokenizer sees each distinct word once: for such a vocabulary the ids of a text are
-    those of its words in a row.
+
+def _encoded(words: list[str], path: str) -> Iterator[tuple[str, bytes]]:
+    """Each word and its ids.  Words that fall into known pre-tokens are joined, which takes half the time."""
+    tokenizer, parts = _tokenizer(path), [(w, _pre_tokens(w)) for w in words]
+    alone, simple = [w for w, n in parts if not n], [x for x in parts if x[1]]
+    groups = [simple[i : i + JOINED_WORDS] for i in range(0, len(simple), JOINED_WORDS)]
+    encodings = tokenizer.encode_batch([" ".join(w for w, _ in g) for g in groups], add_special_tokens=False)
+    for group, encoding in zip(groups, encodings, strict=True):
+        last = np.flatnonzero(np.diff(encoding.word_ids, append=-1)) + 1  # tokens up to the end of each pre-token
+        upto = np.cumsum([n for _, n in group])
+        if len(last) != upto[-1]:  # a letter that the tokenizer takes for a sign
+            alone += [w for w, _ in group]
+            continue
+        ids, ends = np.array(encoding.ids, "<u4").tobytes(), (4 * last[upto - 1]).tolist()
+        yield from ((w, ids[a:b]) for (w, _), a, b in zip(group, [0, *ends], ends, strict=False))
+    for word, encoding in zip(alone, tokenizer.encode_batch_fast(alone, add_special_tokens=False), strict=True):
+        yield word, np.array(encoding.ids, "<u4").tobytes()
+
+
+def token_ids(words: Words, path: str) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts in a row, and where each text's ids begin and end.
+
+    The tokenizer must drop white space: then the ids of a text are those of its words in a
+    row, and each distinct word needs to be tokenised only once.
     """
     known = _known_words(path)
-    words = [text.split() for text in texts]
-    new = list(set().union(*words) - known.keys())
-    if len(known) + len(new) > REMEMBERED_WORDS:
+    _, first, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
+    data = words.data.tobytes()
+    distinct = [data[a:b] for a, b in zip(words.start[first].tolist(), words.end[first].tolist(), strict=True)]
+    if len(known) > REMEMBERED_WORDS:
         known.clear()
-        new = list(set().union(*words))
-    encoded = _tokenizer(path).encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-    known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded, strict=True))
-    return [np.frombuffer(b"".join(map(known.__getitem__, own)), "<u4") for own in words]
+    new = {w.decode("utf-8", "replace"): w for w in distinct if w not in known}
+    known.update((new[w], ids) for w, ids in _encoded(list(new), path))
+    ids = [known[w] for w in distinct]
+    size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+    begin, ids = np.cumsum(size) - size, np.frombuffer(b"".join(ids), "<u4")
+    size, begin = size[which], begin[which]
+    cuts = np.concatenate([[0], np.cumsum(size)])
+    return ids[np.repeat(begin - cuts[:-1], size) + np.arange(cuts[-1])], cuts[words.first]
 
 
 def piece_lengths(tokens: int, longest: int) -> list[int]:
@@ -60,15 +91,6 @@ def piece_lengths(tokens: int, longest: int) -> list[int]:
     return [longest] * (tokens // longest) + [1 << b for b in range(longest.bit_length() - 2, -1, -1) if rest >> b & 1]
 
 
-def _slices(texts: list[bytes]) -> Iterator[slice]:
-    start = size = 0
-    for i, text in enumerate(texts):
-        size += len(text)
-        if size >= SLICE_BYTES or i == len(texts) - 1:
-            yield slice(start, i + 1)
-            start, size = i + 1, 0
-
-
 def pack(docs: DataFrame, tokenizer: str, end_id: int = 2, longest: int = 4096, id_column: str = "doc_id",
          text_column: str = "text") -> DataFrame:
     """One row per sequence: id, start, length, ids, doc_tokens, sequence_id, offset and bucket.
@@ -80,20 +102,21 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 2, longest: int = 4096,
     """
     if longest & (longest - 1):
         raise ValueError("longest must be a power of two")
+    end_mark = end_id.to_bytes(4, "little")
     rows = docs.select(docs[id_column].alias("id"), filled(docs[text_column]).cast("binary").alias("text"))
     schema = T.StructType([rows.schema["id"], T.StructField("start", T.LongType()), T.StructField("length", T.LongType()),
                            T.StructField("ids", T.BinaryType()), T.StructField("doc_tokens", T.LongType())])
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch["text"].to_pylist()
-            for part in _slices(texts):
+            for low, _, words in slices(batch["text"], SLICE_BYTES):
+                all_ids, cuts = token_ids(words, tokenizer)
                 row, start, length, ids, total = [], [], [], [], []
-                for i, tokens in enumerate(token_ids(texts[part], tokenizer), part.start):
-                    tokens, at = np.append(tokens, np.uint32(end_id)).astype("<u4"), 0
-                    for n in piece_lengths(len(tokens), longest):
-                        row.append(i), start.append(at), length.append(n), total.append(len(tokens))
-                        ids.append(tokens[at : at + n].tobytes())
+                for i, (begin, end) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True), low):
+                    tokens, at = all_ids[begin:end].tobytes() + end_mark, 0
+                    for n in piece_lengths(len(tokens) // 4, longest):
+                        row.append(i), start.append(at), length.append(n), total.append(len(tokens) // 4)
+                        ids.append(tokens[4 * at : 4 * (at + n)])
                         at += n
                 yield pa.RecordBatch.from_arrays(
                     [batch["id"].take(pa.array(row, pa.int64())), pa.array(start, pa.int64()), pa.array(length, pa.int64()),

@@ -125,12 +125,12 @@ def bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def slices(column: pa.Array) -> Iterator[tuple[int, int, Words]]:
-    """(first row, row after the last, words) over a column, about SLICE_BYTES at a time."""
+def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, Words]]:
+    """(first row, row after the last, words) over a column, about ``size`` bytes at a time."""
     data, offsets = bytes_of(column)
     row = 0
     while row < len(column):
-        stop = int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1
+        stop = int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1
         stop = min(max(stop, row + 1), len(column))
         yield row, stop, words_of(data[offsets[row] : offsets[stop]], offsets[row : stop + 1] - offsets[row])
         row = stop
