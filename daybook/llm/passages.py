@@ -56,21 +56,23 @@ def _index(docs: DataFrame, window: int) -> DataFrame:
     return docs.mapInArrow(indexed, schema)
 
 
-def _windows(candidates: DataFrame, window: int) -> DataFrame:
-    """id, text_hash, at, hash, hash_too of each window whose seed is among its document's ``seeds``."""
+def _windows(candidates: DataFrame, window: int, wanted: str) -> DataFrame:
+    """id, text_hash, at, hash, hash_too of each window whose seed is in its document's array ``wanted``."""
     schema = T.StructType([candidates.schema["id"], candidates.schema["text_hash"]]).add("at", "integer").add(
         "hash", "long").add("hash_too", "long")
 
     def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high, words in slices(batch["text"]):
+                shared = batch[wanted][low:high]
+                if not any(shared[i].is_valid and len(shared[i]) for i in range(high - low)):
+                    continue
                 hashes = words.hashes()
                 starts, seeds = _seeds(words, hashes, window)
-                shared = batch["seeds"][low:high]
                 doc = np.searchsorted(words.first, starts, "right") - 1
                 hit = np.zeros(len(starts), bool)
                 cuts = np.searchsorted(starts, words.first)
-                for i in range(high - low):
+                for i in (i for i in range(high - low) if shared[i].is_valid):
                     hit[cuts[i] : cuts[i + 1]] = np.isin(seeds[cuts[i] : cuts[i + 1]], shared[i].values.to_numpy().view(np.uint64))
                 row = pa.array(doc[hit] + low)
                 yield pa.RecordBatch.from_arrays(
@@ -114,12 +116,15 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_column: str = "doc_id",
 
     seeds = ranked.filter(~F.col("copy")).select(*KEY, F.explode("seeds").alias("seed"))
     shared = seeds.groupBy("seed").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter(F.col("low") < F.col("high"))
-    wanted = seeds.join(shared.select("seed"), "seed", "left_semi").groupBy(*KEY).agg(F.collect_set("seed").alias("seeds"))
-    windows = _windows(rows.join(wanted, KEY), window)
+    # A document can repeat a window only if another with a smaller id has its seed.
+    later = F.when(F.col("id") > F.col("low"), F.col("seed"))
+    wanted = seeds.join(shared.select("seed", "low"), "seed").groupBy(*KEY).agg(
+        F.collect_set("seed").alias("seeds"), F.collect_set(later).alias("later"))
+    candidates = rows.join(wanted, KEY, "left")  # an outer join as below, so that texts are shuffled once
 
     hashes = ["hash", "hash_too"]
-    sources = windows.groupBy(*hashes).agg(F.min("id").alias("source"), F.max("id").alias("last")).filter(F.col("source") < F.col("last"))
-    known = windows.join(sources.drop("last"), hashes).filter(F.col("source") < F.col("id")).groupBy(*KEY).agg(
+    sources = _windows(candidates, window, "seeds").groupBy(*hashes).agg(F.min("id").alias("source"), F.max("id").alias("last")).filter(F.col("source") < F.col("last"))
+    known = _windows(candidates, window, "later").join(sources.drop("last"), hashes).filter(F.col("source") < F.col("id")).groupBy(*KEY).agg(
         F.array_sort(F.collect_set(F.struct("at", "source"))).alias("known"), F.lit(False).alias("copy"))
 
     parsed = rows.join(known.union(copies).dropDuplicates(KEY), KEY, "left").drop("text_hash")
