@@ -39,10 +39,9 @@ def cdc_current_state(spark: SparkSession, root: str, day: str | None = None) ->
     return Warehouse(spark, root, day).current_state
 
 
-def user_version_as_of(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
-    """Each user's attributes as they stood on ``as_of`` (default: the latest delivery day)."""
-    wh = Warehouse(spark, root)
-    return user_versions_as_of(wh.dim_user_history, as_of or wh.day)
+def user_version_as_of(spark: SparkSession, root: str, as_of: str = "2026-12-25") -> DataFrame:
+    """Each user's attributes as they stood on the business day ``as_of``."""
+    return user_versions_as_of(Warehouse(spark, root).dim_user_history, as_of)
 
 
 def approx_channel_uv(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
@@ -403,14 +402,16 @@ def rerun_day(spark: SparkSession, root: str, warehouse: str | None = None) -> D
     return load_summary(load)
 
 
-def backfill_days(spark: SparkSession, root: str, warehouse: str | None = None, days: int = 2) -> DataFrame:
-    """First load, then ``days`` business days in order; returns rows per table and day."""
-    from daybook.config import shift
+def backfill_days(spark: SparkSession, root: str, warehouse: str | None = None, last: str | None = None) -> DataFrame:
+    """Every delivered day up to ``last`` (default: the latest), built in one pass as if loaded in order.
+
+    Returns rows per stored table and day.
+    """
+    from daybook.config import days_between
     from daybook.plans.pipeline import load_summary
 
-    load = _load(spark, root, warehouse)
-    last = load.bootstrap(raw.first_delivery_day(spark, root))
-    load.backfill(shift(last, 1), shift(last, days))
+    load, first = _load(spark, root, warehouse), raw.first_delivery_day(spark, root)
+    load.bootstrap(first, settle_days=len(days_between(first, last or Warehouse(spark, root).day)) - 1)
     return load_summary(load)
 
 

@@ -8,13 +8,14 @@ table per name, partitioned by ``dt`` (user history by ``end_date``).
   by event day, summaries over all history, reports.
 * :meth:`DailyLoad.run_day` — a later day D: land D, then every layer for D
   in dependency order, reading only the partitions each step needs.
-* :meth:`DailyLoad.rerun_day` — rerun the latest day so that every table ends
-  as if it ran once (user history is rewound first).
+* :meth:`DailyLoad.rerun_day` — rerun the latest day, or one that stopped half
+  way, so that every table ends as if it ran once.
 * :meth:`DailyLoad.backfill` — several days in order.
 
 Every write replaces exactly the partitions of the day it computes, so a
 rerun never appends; state that is read and rewritten (user history,
-lifetime totals) is staged first and published afterwards.
+lifetime totals) is staged first and published afterwards.  A day is folded into
+the user history from its state on the day before, however often it runs.
 """
 
 from __future__ import annotations
@@ -28,7 +29,6 @@ from daybook import config as C
 from daybook.plans import dimensions as dims
 from daybook.plans import reports, summaries as sums
 from daybook.plans.warehouse import Warehouse
-from daybook.session import scratch_folder
 from daybook.sources import feed as feedlib
 from daybook.sources import raw
 from daybook.plans import traffic
@@ -51,6 +51,7 @@ TRAILING = {
     "sum_user_refund_nd": (sums.user_refund_nd, "sum_user_refund_1d"),
     "sum_device_page_nd": (sums.device_page_nd, "sum_device_page_1d"),
 }
+HISTORY_STAGE = "_staged/dim_user_history"
 REPORTS = ["report_traffic_by_channel", "report_page_path", "report_user_change", "report_user_retention",
            "report_user_stats", "report_user_funnel", "report_new_buyers", "report_repeat_purchase_by_brand",
            "report_trade_by_brand", "report_trade_by_category", "report_trade_stats", "report_order_by_province",
@@ -98,12 +99,12 @@ class DailyLoad:
         out.write.mode("overwrite").parquet(f"{self.path(name)}/dt={day}")
 
     def write_days(self, df: DataFrame, name: str, column: str = "dt", empty_day: str | None = None) -> None:
-        """Replace only the partitions present in ``df``, routed by ``column``.
+        """Replace only the partitions present in ``df``, routed by ``column``; large ones are split over tasks.
 
         Partition ``empty_day``, when given and absent, is written empty, so
         that a table with no rows yet still exists with its schema.
         """
-        (df.repartition(column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (df.hint("rebalance", F.col(column)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(column).parquet(self.path(name)))
         if empty_day is not None and not self.exists(f"{name}/{column}={empty_day}"):
             empty = df.where(F.lit(False)).drop(column)
@@ -124,14 +125,18 @@ class DailyLoad:
             return []
         return sorted(r.dt for r in self.read("_loaded_days").select(F.col("dt").cast("string")).distinct().collect())
 
-    def _mark_loaded(self, day: str) -> None:
-        self.spark.createDataFrame([(day,)], "dt string").write.mode("overwrite").parquet(
+    def _mark_loaded(self, day: str, first_load: bool = False) -> None:
+        self.spark.createDataFrame([(first_load,)], "first_load boolean").write.mode("overwrite").parquet(
             f"{self.path('_loaded_days')}/dt={day}")
 
+    def _first_load_days(self) -> int:
+        """How many days the first load built in one pass."""
+        return self.read("_loaded_days").where("first_load").count()
+
     # ---- landing -------------------------------------------------------------------------
 
-    def land(self, day: str) -> None:
-        """Land delivery day ``day``: typed-free valid changes, quarantine, log records, snapshots."""
+    def land(self, day: str, snapshots: bool = True) -> None:
+        """Land delivery day ``day``: valid changes, quarantine, log records and, unless told otherwise, snapshots."""
         feed = raw.read_table(self.spark, self.raw_root, raw.FEED).where(F.col("dt") == F.lit(day))
         distinct = feedlib.distinct_loaded(feed).cache()
         try:
@@ -144,8 +149,9 @@ class DailyLoad:
             distinct.unpersist()
         log = raw.read_table(self.spark, self.raw_root, raw.APP_LOG).where(F.col("dt") == F.lit(day))
         self.write_day(traffic.distinct_records(log), "ods/app_log", day)
-        self.write_all([(self.write_day, raw.read_table(self.spark, self.raw_root, name), f"ods/{name}", day)
-                        for name in raw.SNAPSHOTS])
+        if snapshots:
+            self.write_all([(self.write_day, raw.read_table(self.spark, self.raw_root, name), f"ods/{name}", day)
+                            for name in raw.SNAPSHOTS])
 
     def _changes(self, first: str, last: str) -> DataFrame:
         df = self.read_days("ods/changes", first, last)
@@ -165,9 +171,8 @@ class DailyLoad:
         Facts from the copy are filed by event day.  Returns the day loaded.
         """
         days = C.days_between(first_day, C.shift(first_day, settle_days))
-        for d in days:
-            self.land(d)
         day = days[-1]
+        self.write_all([(self.land, d, d == day) for d in days])
         wh = _LandedSnapshots(self, day, changes=self._changes(first_day, day),
                               records=self._records(first_day, day), first_day=first_day)
         self._dimensions(wh, day)
@@ -179,11 +184,10 @@ class DailyLoad:
         for name, (src, first, last, measures) in TO_DATE.items():
             self.write_day(sums._to_date_totals(self.read(f"dws/{src}"), day, first, last, measures),
                            f"dws/{name}", day)
-        for d in days:
-            self.write_day(wh.login_state(d), "dws/sum_user_login_td", d)
+        self.write_all([(self.write_day, wh.login_state(d), "dws/sum_user_login_td", d) for d in days])
         self._reports(day)
         for d in days:
-            self._mark_loaded(d)
+            self._mark_loaded(d, first_load=True)
         return day
 
     def run_day(self, day: str) -> None:
@@ -213,15 +217,14 @@ class DailyLoad:
         self._mark_loaded(day)
 
     def rerun_day(self, day: str) -> None:
-        """Rerun the latest loaded day (after a stop or to pick up corrected input)."""
+        """Rerun the latest loaded day, say for corrected input, or the day after it if that one stopped."""
         loaded = self.loaded_days()
-        if not loaded or day != loaded[-1]:
-            raise ValueError("only the latest loaded day can be rerun")
-        if len(loaded) <= 3 and self.loaded_days()[0] == C.shift(day, -(len(loaded) - 1)):
+        if not loaded or day not in (loaded[-1], C.shift(loaded[-1], 1)):
+            raise ValueError("only the latest loaded day or the one after it can be rerun")
+        if day == loaded[-1] and len(loaded) == self._first_load_days():
             self.bootstrap(loaded[0], settle_days=len(loaded) - 1)
-            return
-        self._rewind_history(day)
-        self._load_day(day)
+        else:
+            self._load_day(day)
 
     def backfill(self, first: str, last: str) -> None:
         """Load ``first .. last`` in order (user history and lifetime totals need every day)."""
@@ -240,26 +243,26 @@ class DailyLoad:
         wh.dim_province.write.mode("overwrite").parquet(self.path("dim/dim_province"))
 
     def _advance_history(self, wh: Warehouse, day: str) -> None:
-        """Fold the day's user changes into the history: staged, then published."""
-        current = self.read("dim/dim_user_history").where(F.col("end_date") == F.lit(C.OPEN_END_DATE).cast("date"))
+        """Fold the day's user changes into the history as it stood the day before.
+
+        The two partitions that a day touches are staged whole, then published one by one.
+        A run that stopped while publishing is finished from its stage first.
+        """
+        eve, open_end = C.shift(day, -1), F.lit(C.OPEN_END_DATE).cast("date")
+        if self.exists(f"{HISTORY_STAGE}/_SUCCESS") and self.read(HISTORY_STAGE).where(F.col("loaded") == day).head(1):
+            self._publish_history(eve)
+        history = self.read("dim/dim_user_history").where(F.col("end_date").isin(open_end, F.lit(eve).cast("date")))
+        before = history.where(F.col("start_date") < F.lit(day).cast("date")).withColumn("end_date", open_end)
         todays = wh.typed("user_info").where(F.col("dt") == F.lit(day).cast("date"))
-        advanced = dims.fold_user_history(current, todays, day)
-        stage = scratch_folder(self.spark, "user-history-stage")
-        advanced.write.mode("overwrite").parquet(stage)
-        self.write_days(self.spark.read.parquet(stage), "dim/dim_user_history", "end_date")
-
-    def _rewind_history(self, day: str) -> None:
-        """Undo ``day`` in the user history: drop versions it opened, reopen those it closed."""
-        hist = self.read("dim/dim_user_history")
-        open_end = F.lit(C.OPEN_END_DATE).cast("date")
-        touched = hist.where((F.col("end_date") == open_end) | (F.col("end_date") == F.lit(C.shift(day, -1)).cast("date")))
-        rewound = touched.where(F.col("start_date") < F.lit(day).cast("date")).withColumn("end_date", open_end)
-        stage = scratch_folder(self.spark, "user-history-rewind")
-        rewound.write.mode("overwrite").parquet(stage)
-        staged = self.spark.read.parquet(stage)
-        self.spark.createDataFrame([], hist.schema).write.mode("overwrite").parquet(
-            f"{self.path('dim/dim_user_history')}/end_date={C.shift(day, -1)}")
-        self.write_days(staged, "dim/dim_user_history", "end_date")
+        advanced = dims.fold_user_history(before, todays, day).withColumn("loaded", F.lit(day))
+        advanced.write.mode("overwrite").parquet(self.path(HISTORY_STAGE))
+        self._publish_history(eve)
+
+    def _publish_history(self, eve: str) -> None:
+        staged = self.read(HISTORY_STAGE).drop("loaded")
+        for end in (eve, C.OPEN_END_DATE):
+            part = staged.where(F.col("end_date") == F.lit(end).cast("date")).drop("end_date")
+            part.write.mode("overwrite").parquet(f"{self.path('dim/dim_user_history')}/end_date={end}")
 
     def _fold_current_state(self, previous_day: str | None, day: str, first_day: str | None = None) -> None:
         """Merge the day's changes into yesterday's current state by source and id.

@@ -235,7 +235,7 @@ def refund_payment_fact(refund_payment: DataFrame, header: DataFrame, refund: Da
 
 
 def cart_add_fact(cart: DataFrame, dic: DataFrame) -> DataFrame:
-    """Add-to-cart events: new cart rows and quantity increases, with the source named.
+    """Add-to-cart events: every new cart row and each quantity increase, with the source named.
 
     A bootstrap row gives its whole quantity at its creation time; an insert
     its quantity and an update its increase, both at the commit time.
@@ -245,7 +245,7 @@ def cart_add_fact(cart: DataFrame, dic: DataFrame) -> DataFrame:
     events = cart.where(F.col("type").isin(C.BOOTSTRAP_INSERT, C.INSERT, C.UPDATE)).select(
         "id", "user_id", "sku_id", "source_type", "source_id", "type", "dt",
         units.alias("sku_num"), when_added.alias("cart_add_time"),
-    ).where(F.col("sku_num").isNotNull())
+    ).where((F.col("type") != C.UPDATE) | F.col("sku_num").isNotNull())
     named = decode(events, "source_type", dic, C.DIC_SOURCE_TYPE, "source_type_name")
     return named.select(
         "id", "user_id", "sku_id", F.to_date("cart_add_time").alias("date_id"), "cart_add_time",
@@ -440,7 +440,7 @@ SELECT id, user_id, sku_id, CAST(added AS DATE) AS date_id, added AS cart_add_ti
   d.dic_name AS source_type_name, source_id, units AS sku_num,
   CASE WHEN type = 'bootstrap-insert' THEN CAST(added AS DATE) ELSE dt END AS dt
 FROM cart_events LEFT JOIN dic_source d ON d.dic_code = source_type
-WHERE units IS NOT NULL
+WHERE units IS NOT NULL OR type <> 'update'
 """),
 )
 CART_ADD_FACT_SQL = query(CART_ADD_FACT_FRAGMENTS, select="SELECT * FROM fact_cart_add")

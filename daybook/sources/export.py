@@ -31,8 +31,8 @@ REPORT_KEYS = {
 
 
 def merge_statement(table: str, staging: str, columns: list[str], keys: list[str]) -> str:
-    """A standard SQL MERGE replacing rows by key from the staging table."""
-    on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
+    """A standard SQL MERGE replacing rows by key from the staging table; NULL keys match each other."""
+    on = " AND ".join(f"t.{k} IS NOT DISTINCT FROM s.{k}" for k in keys)
     updates = ", ".join(f"{c} = s.{c}" for c in columns if c not in keys)
     cols = ", ".join(columns)
     vals = ", ".join(f"s.{c}" for c in columns)
@@ -49,7 +49,7 @@ def export_report(df: DataFrame, url: str, table: str, keys: list[str], properti
     """
     spark = df.sparkSession
     staging = f"{table}_staging"
-    (df.coalesce(partitions).write.mode("overwrite").option("truncate", "true")
+    (df.repartition(partitions).write.mode("overwrite").option("truncate", "true")
      .jdbc(url, staging, properties=properties))
     jvm = spark.sparkContext._jvm
     props = jvm.java.util.Properties()

@@ -42,9 +42,10 @@ def test_cart_adds_count_inserts_and_increases_only(spark):
         ("cart_info", "update", 1798700200, cart(1, 4), {"sku_num": "5"}, D),
         ("cart_info", "update", 1798700300, cart(1, 4, is_checked="1"), {"is_checked": "0"}, D),
         ("cart_info", "update", 1798700400, cart(1, 9), {"sku_num": None}, D),
+        ("cart_info", "insert", 1798700500, {k: v for k, v in cart(2, 0).items() if k != "sku_num"}, None, D),
     ]
     out = trade.cart_add_fact(typed(spark, "cart_info", rows), dic(spark))
-    assert sorted(r.sku_num for r in out.collect()) == [2, 3]
+    assert sorted(r.sku_num or 0 for r in out.collect()) == [0, 2, 3]
     assert {r.source_type_name for r in out.collect()} == {"search"}
 
 
