@@ -63,10 +63,16 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
                           failed.alias("base_failed"), (~failed & quality.verdict(rules)).alias("kept"))
 
 
-def toxicity_model(spark: SparkSession, root: str) -> toxicity.ToxicityModel:
-    """Learned from the labelled documents outside the held-out fold."""
+def toxicity_model(spark: SparkSession, root: str, rows: int = 20_000) -> toxicity.ToxicityModel:
+    """Learned from about ``rows`` labelled documents outside the held-out fold, chosen by the hash of their ids.
+
+    So few labels are sent to the texts, which are not shuffled.
+    """
     docs, labels = table(spark, root, "documents"), table(spark, root, "labels")
-    return toxicity.fit(docs.select("doc_id", "text").join(labels.filter(fold(F.col("doc_id"), 5) != 0).select("doc_id", "toxic"), "doc_id"))
+    labels = labels.filter(fold(F.col("doc_id"), 5) != 0).select("doc_id", "toxic")
+    share = int(min(1, rows / max(1, labels.count())) * (1 << 30))
+    chosen = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share)
+    return toxicity.fit(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), rows)
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
