@@ -125,7 +125,7 @@ def score(docs: DataFrame, model: ToxicityModel, text_column: str = "text", keep
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [model.score(text) for text in batch["text"].to_pylist()]
+            found = [model.score(text.as_py()) for text in batch["text"]]  # one text at a time, to hold few
             yield pa.RecordBatch.from_arrays(
                 [batch["kept"], pa.array([p for p, _ in found], pa.float64()), pa.array([s for _, s in found], pa.string())], schema.names)
 
