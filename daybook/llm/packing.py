@@ -63,7 +63,7 @@ def _encoded(words: list[str], path: str) -> Iterator[tuple[str, bytes]]:
         yield word, np.array(encoding.ids, "<u4").tobytes()
 
 
-def token_ids(words: Words, path: str) -> tuple[np.ndarray, np.ndarray]:
+def token_ids(words: Words, path: str, remembered: int = REMEMBERED_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in a row, and where each text's ids begin and end.
 
     The tokenizer must drop white space: then the ids of a text are those of its words in a
@@ -73,7 +73,7 @@ def token_ids(words: Words, path: str) -> tuple[np.ndarray, np.ndarray]:
     _, first, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
     data = words.data.tobytes()
     distinct = [data[a:b] for a, b in zip(words.start[first].tolist(), words.end[first].tolist(), strict=True)]
-    if len(known) > REMEMBERED_WORDS:
+    if len(known) > remembered:
         known.clear()
     new = {w.decode("utf-8", "replace"): w for w in distinct if w not in known}
     known.update((new[w], ids) for w, ids in _encoded(list(new), path))
@@ -92,12 +92,13 @@ def piece_lengths(tokens: int, longest: int) -> list[int]:
 
 
 def pack(docs: DataFrame, tokenizer: str, end_id: int = 2, longest: int = 4096, id_column: str = "doc_id",
-         text_column: str = "text") -> DataFrame:
+         text_column: str = "text", remembered: int = REMEMBERED_WORDS) -> DataFrame:
     """One row per sequence: id, start, length, ids, doc_tokens, sequence_id, offset and bucket.
 
     ``ids`` holds the piece's token ids as little-endian unsigned 32-bit numbers, ``end_id``
     closing each document; ``longest`` is a power of two.  ``tokenizer`` is the path of a
-    tokenizers file that drops white space.  A null or empty text is the end id alone;
+    tokenizers file that drops white space; a worker keeps the ids of ``remembered`` words, about
+    200 bytes each, and gives the same result with fewer.  A null or empty text is the end id alone;
     repeated rows and null ids give sequences of their own.
     """
     if longest & (longest - 1):
@@ -110,7 +111,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 2, longest: int = 4096,
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, _, words in slices(batch["text"], SLICE_BYTES):
-                all_ids, cuts = token_ids(words, tokenizer)
+                all_ids, cuts = token_ids(words, tokenizer, remembered)
                 row, start, length, ids, total = [], [], [], [], []
                 for i, (begin, end) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True), low):
                     tokens, at = all_ids[begin:end].tobytes() + end_mark, 0
