@@ -47,13 +47,13 @@ def user_version_as_of(spark: SparkSession, root: str, as_of: str = "2026-12-25"
 def approx_channel_uv(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
     """Estimated distinct visitors per channel over 1, 7 and 30 days (HyperLogLog sketches)."""
     wh = Warehouse(spark, root, day)
-    return approx.channel_uv_estimate(wh.sum_session_1d, wh.day)
+    return approx.channel_uv_estimate(wh.recent_session_1d, wh.day)
 
 
 def approx_session_duration_quantiles(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
     """Approximate p50, p90 and p99 session length per channel over the last 30 days."""
     wh = Warehouse(spark, root, day)
-    return approx.session_duration_quantiles(wh.sum_session_1d, wh.day)
+    return approx.session_duration_quantiles(wh.recent_session_1d, wh.day)
 
 
 def dim_sku(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
@@ -420,3 +420,23 @@ def dim_date(spark: SparkSession, root: str) -> DataFrame:
     from daybook.plans.dimensions import date_dimension
 
     return date_dimension(raw.read_table(spark, root, raw.FEED).select("dt"))
+
+
+def fact_order_lifecycle(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+    """When each order was placed, paid, cancelled, finished, sent for refund and refunded."""
+    return Warehouse(spark, root, day).fact_order_lifecycle
+
+
+def report_product_conversion(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+    """How often each SKU was shown, viewed, put in a cart, ordered and paid for in the last 30 days."""
+    return Warehouse(spark, root, day).report_product_conversion
+
+
+def products_bought_together(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+    """SKUs ordered together, how often, and how much more often than by chance."""
+    return Warehouse(spark, root, day).products_bought_together
+
+
+def attribute_orders_to_channel(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+    """The channel and device of each buyer's last page view before the order."""
+    return Warehouse(spark, root, day).orders_by_last_touch

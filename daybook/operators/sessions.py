@@ -27,11 +27,14 @@ def latest_opener(
     opens: Column,
     out: str = "session_start",
     bucket_ms: int = DEFAULT_BUCKET_MS,
+    value: Column | None = None,
 ) -> DataFrame:
     """Add ``out``: the greatest ``ts`` of an opening record in the same ``group``
-    with a time at or before this record's (equal times are peers), else NULL."""
+    with a time at or before this record's (equal times are peers), else NULL.
+
+    ``value`` is carried instead of ``ts`` if given, e.g. a struct that starts with it."""
     bucket = F.floor(F.col(ts) / F.lit(bucket_ms)).cast("bigint")
-    keyed = df.withColumn("_bucket", bucket).withColumn("_open_ts", F.when(opens, F.col(ts)))
+    keyed = df.withColumn("_bucket", bucket).withColumn("_open_ts", F.when(opens, F.col(ts) if value is None else value))
     within = (
         Window.partitionBy(*group, "_bucket")
         .orderBy(F.col(ts))

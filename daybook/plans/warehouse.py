@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from daybook import config as C
 from daybook.plans import dimensions as dims
-from daybook.plans import engagement, reports, summaries as sums, trade, traffic
+from daybook.plans import engagement, reports, selling, summaries as sums, trade, traffic
 from daybook.sources import feed as feedlib
 from daybook.sources import raw
 
@@ -71,6 +71,12 @@ class Warehouse:
             return self._records
         return traffic.distinct_records(self.raw(raw.APP_LOG).where(F.col("dt") <= F.lit(self.day)))
 
+    @cached_property
+    def recent_records(self) -> DataFrame:
+        """Log records of the last 30 days.  The bound reaches the scan; sessions never cross a day."""
+        first = C.shift(self.day, 1 - max(C.HORIZONS))
+        return self.records.where(F.col("dt") >= F.lit(first))
+
     @cached_property
     def dic(self) -> DataFrame:
         return self.raw("base_dic")
@@ -170,6 +176,18 @@ class Warehouse:
     def fact_page_view(self) -> DataFrame:
         return traffic.page_view_fact(self.records, self.province)
 
+    @cached_property
+    def recent_page_view(self) -> DataFrame:
+        return traffic.page_view_fact(self.recent_records, self.province)
+
+    @cached_property
+    def fact_order_lifecycle(self) -> DataFrame:
+        return selling.order_lifecycle(self.current_orders, self.typed("order_status_log"))
+
+    @cached_property
+    def current_orders(self) -> DataFrame:
+        return selling.current_orders(self.current_state)
+
     @cached_property
     def fact_app_start(self) -> DataFrame:
         return traffic.start_fact(self.records, self.province)
@@ -232,6 +250,14 @@ class Warehouse:
     def sum_device_page_1d(self) -> DataFrame:
         return sums.device_page_1d(self.fact_page_view)
 
+    @cached_property
+    def recent_session_1d(self) -> DataFrame:
+        return sums.session_1d(self.recent_page_view)
+
+    @cached_property
+    def recent_device_page_1d(self) -> DataFrame:
+        return sums.device_page_1d(self.recent_page_view)
+
     # ---- trailing and lifetime summaries --------------------------------------------------------
 
     @cached_property
@@ -272,7 +298,7 @@ class Warehouse:
 
     @cached_property
     def sum_device_page_nd(self) -> DataFrame:
-        return sums.device_page_nd(self.sum_device_page_1d, self.day)
+        return sums.device_page_nd(self.recent_device_page_1d, self.day)
 
     @cached_property
     def sum_user_order_td(self) -> DataFrame:
@@ -294,11 +320,11 @@ class Warehouse:
 
     @cached_property
     def report_traffic_by_channel(self) -> DataFrame:
-        return reports.traffic_by_channel(self.sum_session_1d, self.day)
+        return reports.traffic_by_channel(self.recent_session_1d, self.day)
 
     @cached_property
     def report_page_path(self) -> DataFrame:
-        return reports.page_path(self.fact_page_view, self.day)
+        return reports.page_path(self.recent_page_view, self.day)
 
     @cached_property
     def report_user_change(self) -> DataFrame:
@@ -315,7 +341,7 @@ class Warehouse:
     @cached_property
     def report_user_funnel(self) -> DataFrame:
         return reports.user_funnel(
-            self.spark, self.sum_device_page_1d, self.sum_device_page_nd, self.sum_user_cart_add_1d,
+            self.spark, self.recent_device_page_1d, self.sum_device_page_nd, self.sum_user_cart_add_1d,
             self.sum_user_cart_add_nd, self.sum_user_order_1d, self.sum_user_order_nd, self.sum_user_payment_1d,
             self.sum_user_payment_nd, self.day,
         )
@@ -358,3 +384,17 @@ class Warehouse:
     @cached_property
     def report_activity_stats(self) -> DataFrame:
         return reports.activity_stats(self.sum_activity_order_30d, self.day)
+
+    @cached_property
+    def report_product_conversion(self) -> DataFrame:
+        return selling.product_conversion(
+            self.raw("sku_info"), self.recent_records, traffic.display_fact(self.recent_records, self.province),
+            self.fact_cart_add, self.fact_order_line, self.fact_payment_line, self.day)
+
+    @cached_property
+    def products_bought_together(self) -> DataFrame:
+        return selling.bought_together(self.fact_order_line)
+
+    @cached_property
+    def orders_by_last_touch(self) -> DataFrame:
+        return selling.last_touch(self.current_orders, self.records)
