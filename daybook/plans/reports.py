@@ -33,7 +33,7 @@ def _on_day(df: DataFrame, day: str) -> DataFrame:
 
 
 def _horizons(spark: SparkSession, horizons=C.HORIZONS) -> DataFrame:
-    return spark.createDataFrame([(n,) for n in horizons], "recent_days int")
+    return spark.range(1).select(F.explode(F.array(*map(F.lit, horizons))).alias("recent_days"))
 
 
 def _stack_horizons(daily: DataFrame, trailing: DataFrame, keep: list[str], measures: list[str],

@@ -41,6 +41,17 @@ def merge_statement(table: str, staging: str, columns: list[str], keys: list[str
             f"WHEN NOT MATCHED THEN INSERT ({cols}) VALUES ({vals})")
 
 
+def upsert_statements(url: str, table: str, staging: str, columns: list[str], keys: list[str]) -> list[str]:
+    """Statements that replace rows by key from the staging table, to run in one transaction.
+
+    MySQL and MariaDB have no MERGE: there the rows with the new keys go first, then all new rows come in.
+    """
+    if not url.startswith(("jdbc:mysql:", "jdbc:mariadb:")):
+        return [merge_statement(table, staging, columns, keys)]
+    on, cols = " AND ".join(f"t.{k} <=> s.{k}" for k in keys), ", ".join(columns)
+    return [f"DELETE t FROM {table} t JOIN {staging} s ON {on}", f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging}"]
+
+
 def export_report(df: DataFrame, url: str, table: str, keys: list[str], properties: dict[str, str],
                   partitions: int = 3) -> None:
     """Upsert ``df`` into ``table`` at JDBC ``url`` by ``keys``.
@@ -59,7 +70,8 @@ def export_report(df: DataFrame, url: str, table: str, keys: list[str], properti
     try:
         conn.setAutoCommit(False)
         stmt = conn.createStatement()
-        stmt.executeUpdate(merge_statement(table, staging, df.columns, keys))
+        for statement in upsert_statements(url, table, staging, df.columns, keys):
+            stmt.executeUpdate(statement)
         conn.commit()
     except Exception:
         conn.rollback()

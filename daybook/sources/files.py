@@ -40,12 +40,8 @@ def read_report_text(spark: SparkSession, path: str, schema: StructType | str) -
 
 def register_table(spark: SparkSession, name: str, path: str, source: str = "parquet",
                    partitioned: bool = True) -> DataFrame:
-    """Expose a stored table to SQL under ``name`` and pick up its day partitions."""
+    """Expose a stored table to SQL under ``name`` and pick up its day partitions, if it is ``partitioned``."""
     spark.catalog.createTable(name, path=path, source=source)
     if partitioned:
-        try:
-            spark.catalog.recoverPartitions(name)
-        except Exception:
-            # Tables without partition columns have nothing to recover.
-            pass
+        spark.catalog.recoverPartitions(name)
     return spark.table(name)

@@ -34,3 +34,16 @@ def test_calendar_covers_the_days_with_weekdays(spark):
     rows = date_dimension(days).orderBy("date_id").collect()
     assert [r.date_id for r in rows] == [dt.date(2026, 12, 26), dt.date(2026, 12, 27), dt.date(2026, 12, 28)]
     assert [(r.week_day, r.is_workday) for r in rows] == [(6, False), (7, False), (1, True)]
+
+
+def test_registered_tables_show_their_day_partitions(spark, tmp_path):
+    by_day, whole = str(tmp_path / "by_day"), str(tmp_path / "whole")
+    rows = spark.createDataFrame([(1, "2026-12-30"), (2, "2026-12-31")], "id int, dt string")
+    rows.write.partitionBy("dt").parquet(by_day)
+    rows.write.parquet(whole)
+    try:
+        assert files.register_table(spark, "rows_by_day", by_day).where("dt = '2026-12-31'").count() == 1
+        assert files.register_table(spark, "rows_whole", whole, partitioned=False).count() == 2
+    finally:
+        spark.sql("DROP TABLE IF EXISTS rows_by_day")
+        spark.sql("DROP TABLE IF EXISTS rows_whole")
