@@ -9,18 +9,21 @@ running it.  They are thin: the work is in ``daybook.plans`` and
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.plans import approx
-from daybook.plans.dimensions import user_versions_as_of
+from daybook.plans.dimensions import date_dimension, user_versions_as_of
 from daybook.plans.warehouse import Warehouse
-from daybook.sources import app_log, feed, raw, snapshots
+from daybook.session import scratch_folder
+from daybook.sources import app_log, export, landing, raw, snapshots
 
 
-def load_change_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Per source, delivery day and type: valid rows, quarantined rows and repeated deliveries."""
-    return feed.load_summary(raw.read_table(spark, root, raw.FEED))
+def load_change_feed(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    """Land the change feed as typed tables under ``tables``; counts valid, quarantined and repeated rows."""
+    return landing.land_changes(raw.read_table(spark, root, raw.FEED), tables or scratch_folder(spark, "changes"))
 
 
 def load_app_log(spark: SparkSession, root: str) -> DataFrame:
@@ -34,9 +37,9 @@ def load_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.snapshot_summary(spark, root)
 
 
-def cdc_current_state(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
-    """Current state of every source table: the winning change per source and id, deletes removed."""
-    return Warehouse(spark, root, day).current_state
+def cdc_current_state(spark: SparkSession, root: str, day: str | None = None, tables: str | None = None) -> DataFrame:
+    """Store each source table's current rows under ``tables``: the winning change per id, deletes removed."""
+    return landing.store_current_state(Warehouse(spark, root, day).current_state, tables or scratch_folder(spark, "current"))
 
 
 def user_version_as_of(spark: SparkSession, root: str, as_of: str = "2026-12-25") -> DataFrame:
@@ -365,7 +368,6 @@ def report_new_buyers(spark: SparkSession, root: str, day: str | None = None) ->
 
 def _load(spark: SparkSession, root: str, warehouse: str | None):
     from daybook.plans.pipeline import DailyLoad
-    from daybook.session import scratch_folder
 
     return DailyLoad(spark, root, warehouse or scratch_folder(spark, "warehouse"))
 
@@ -416,10 +418,8 @@ def backfill_days(spark: SparkSession, root: str, warehouse: str | None = None,
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
-    """Calendar of every business day the change feed covers."""
-    from daybook.plans.dimensions import date_dimension
-
-    return date_dimension(raw.read_table(spark, root, raw.FEED).select("dt"))
+    """Calendar of every business day the change feed covers, with its holidays and worked weekend days."""
+    return date_dimension(raw.read_table(spark, root, raw.FEED).select("dt"), raw.read_table(spark, root, "calendar"))
 
 
 def fact_order_lifecycle(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
@@ -440,3 +440,20 @@ def products_bought_together(spark: SparkSession, root: str, day: str | None = N
 def attribute_orders_to_channel(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
     """The channel and device of each buyer's last page view before the order."""
     return Warehouse(spark, root, day).orders_by_last_touch
+
+
+def export_reports(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+    """The rows of the serving database once every report of the day has replaced its rows by key.
+
+    Reports are computed side by side and stored first, so nothing is published unless all succeed.
+    """
+    wh, folder = Warehouse(spark, root, day), scratch_folder(spark, "reports")
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda name: getattr(wh, name).write.parquet(f"{folder}/{name}"), export.REPORT_KEYS))
+    reports = {name: spark.read.parquet(f"{folder}/{name}") for name in export.REPORT_KEYS}
+    return export.published(raw.read_table(spark, root, "serving_rows"), export.serving_rows(reports))
+
+
+def recommend_products(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+    """For each user, the ten SKUs they are most likely to buy next."""
+    return Warehouse(spark, root, day).recommended_products

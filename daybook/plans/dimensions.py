@@ -123,31 +123,19 @@ def activity_dimension(rule: DataFrame, activity: DataFrame, dic: DataFrame) ->
     )
 
 
-def date_dimension(days: DataFrame, holidays: DataFrame | None = None) -> DataFrame:
+def date_dimension(days: DataFrame, exceptions: DataFrame) -> DataFrame:
     """Calendar rows for every day from the first to the last in ``days`` (column ``dt``).
 
-    ``date_id, week_id, week_day, day, month, quarter, year, is_workday, holiday_id``;
-    weeks are ISO weeks, Monday is day 1 and workdays are Monday to Friday unless
-    ``holidays`` (``date_id, holiday_id``) names the day.
+    Weeks are ISO weeks and Monday is day 1.  ``exceptions`` (``date_id, is_workday '1'/'0', holiday_id``) names
+    holidays and worked weekend days; where it does not say, Monday to Friday are workdays.
     """
-    bounds = days.agg(F.min(F.to_date("dt")).alias("a"), F.max(F.to_date("dt")).alias("b"))
-    cal = bounds.select(F.explode(F.sequence("a", "b")).alias("date_id"))
-    cal = cal.select(
-        "date_id",
-        F.weekofyear("date_id").alias("week_id"),
-        ((F.dayofweek("date_id") + 5) % 7 + 1).alias("week_day"),
-        F.dayofmonth("date_id").alias("day"),
-        F.month("date_id").alias("month"),
-        F.quarter("date_id").alias("quarter"),
-        F.year("date_id").alias("year"),
-    )
-    if holidays is None:
-        holidays = days.sparkSession.createDataFrame([], "date_id date, holiday_id string")
-    h = holidays.select(F.col("date_id").alias("_h_date"), "holiday_id")
-    out = cal.join(h, cal["date_id"] == h["_h_date"], "left")
-    return out.select(
-        "date_id", "week_id", "week_day", "day", "month", "quarter", "year",
-        ((F.col("week_day") <= 5) & F.col("holiday_id").isNull()).alias("is_workday"), "holiday_id",
+    bounds = days.agg(F.min(F.to_date("dt")).alias("a"), F.max(F.to_date("dt")).alias("b")).where(F.col("a").isNotNull())
+    cal = bounds.select(F.explode(F.sequence("a", "b")).alias("date_id")).withColumn("week_day", F.weekday("date_id") + 1)
+    named = exceptions.select(F.to_date("date_id").alias("date_id"), (F.col("is_workday") == "1").alias("worked"), "holiday_id")
+    return cal.join(named, "date_id", "left").select(
+        "date_id", F.weekofyear("date_id").alias("week_id"), "week_day", F.dayofmonth("date_id").alias("day"),
+        F.month("date_id").alias("month"), F.quarter("date_id").alias("quarter"), F.year("date_id").alias("year"),
+        F.coalesce("worked", F.col("week_day") <= 5).alias("is_workday"), "holiday_id",
     )
 
 

@@ -29,6 +29,7 @@ from daybook import config as C
 from daybook.plans import dimensions as dims
 from daybook.plans import reports, summaries as sums
 from daybook.plans.warehouse import Warehouse
+from daybook.session import path_exists
 from daybook.sources import feed as feedlib
 from daybook.sources import raw
 from daybook.plans import traffic
@@ -79,10 +80,7 @@ class DailyLoad:
         return f"{self.warehouse}/{name}"
 
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hadoop_path)
+        return path_exists(self.spark, self.path(name))
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))

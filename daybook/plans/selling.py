@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from daybook.functions.time import business_time, parse_business_time
 from daybook.operators.cdc import of_type
 from daybook.operators.horizons import day_range
 from daybook.operators.sessions import latest_opener
+from daybook.session import checkpoint_root
 
 #: Order status codes and the column that tells when an order first had them.
 ORDER_STEPS = {
@@ -21,6 +23,9 @@ ORDER_STEPS = {
     "1006": "refunded_time",
 }
 
+#: How much an ordered line, a cart add, a favourite and a detail page view say about what a user wants.
+INTEREST = {"order": 8, "cart": 4, "favorite": 3, "view": 1}
+
 
 def current_orders(state: DataFrame) -> DataFrame:
     """The orders in the current state of all source tables, with typed columns."""
@@ -98,3 +103,31 @@ def last_touch(orders: DataFrame, records: DataFrame) -> DataFrame:
     found = latest_opener(views.unionByName(placed, allowMissingColumns=True), ["uid"], "ts", F.col("order").isNull(), "touch", value=touch)
     return found.where(F.col("order").isNotNull()).select(
         "order.*", F.col("touch")["ch"].alias("channel"), F.col("touch")["mid"].alias("mid_id"), business_time(F.col("touch")["ts"]).alias("touch_time"))
+
+
+def product_interest(order_lines: DataFrame, cart_adds: DataFrame, favorites: DataFrame, records: DataFrame) -> DataFrame:
+    """Per user and SKU, how much interest all orders, cart adds, favourites and detail page views show."""
+    page = F.col("page")
+    views = records.where((page["page_id"] == C.PAGE_PRODUCT) & (page["item_type"] == "sku_id")).select(
+        F.col("common.uid").try_cast("bigint").alias("user_id"), page["item"].try_cast("bigint").alias("sku_id"))
+    every = None
+    for kind, rows in {"order": order_lines, "cart": cart_adds, "favorite": favorites, "view": views}.items():
+        rows = rows.select("user_id", "sku_id", F.lit(INTEREST[kind]).alias("weight"))
+        every = rows if every is None else every.unionByName(rows)
+    return every.dropna().groupBy("user_id", "sku_id").agg(F.log1p(F.sum("weight")).alias("interest"))
+
+
+def recommendations(interest: DataFrame, skus: DataFrame, k: int = 10, rank: int = 16) -> DataFrame:
+    """Each user's ``k`` best SKUs of ``skus`` by factors learned from everybody's interest; SKUs bought before count too.
+
+    Users and SKUs are factorised in blocks by alternating least squares.  Ids must fit in 32 bits, or training fails.
+    """
+    checkpoint_root(interest.sparkSession)  # training cuts its lineage there
+    known = interest.join(skus.select(F.col("id").alias("sku_id")), "sku_id", "left_semi")
+    if known.isEmpty():
+        return known.select("user_id", F.lit(0).alias("place"), "sku_id", F.lit("").alias("sku_name"), F.lit(0.0).cast("float").alias("score"))
+    model = ALS(userCol="user_id", itemCol="sku_id", ratingCol="interest", implicitPrefs=True, alpha=10.0, rank=rank, seed=7).fit(known)
+    best = model.recommendForAllUsers(k).select("user_id", F.posexplode("recommendations").alias("place", "best"))
+    return best.select(F.col("user_id").cast("bigint"), (F.col("place") + 1).alias("place"), F.col("best.sku_id").cast("bigint").alias("sku_id"),
+                       F.col("best.rating").alias("score")).join(
+        skus.select(F.col("id").alias("sku_id"), "sku_name"), "sku_id").select("user_id", "place", "sku_id", "sku_name", "score")

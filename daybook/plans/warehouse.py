@@ -398,3 +398,8 @@ class Warehouse:
     @cached_property
     def orders_by_last_touch(self) -> DataFrame:
         return selling.last_touch(self.current_orders, self.records)
+
+    @cached_property
+    def recommended_products(self) -> DataFrame:
+        interest = selling.product_interest(self.fact_order_line, self.fact_cart_add, self.fact_favorite_add, self.records)
+        return selling.recommendations(interest, self.raw("sku_info"))

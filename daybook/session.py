@@ -18,6 +18,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         import tempfile
 
@@ -34,6 +36,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that match a path pattern, on any file system that Spark reaches."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().toString() for status in found or []]
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    return bool(matching_paths(spark, path))
+
+
 def local_path(path: str) -> str | None:
     """The local file system path behind ``path``, or None for remote stores."""
     if path.startswith("file:"):

@@ -8,7 +8,10 @@ record is tolerated: a failed write or merge raises and publishes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # Serving keys of each report (every key starts with the report day).
 REPORT_KEYS = {
@@ -78,3 +81,36 @@ def export_report(df: DataFrame, url: str, table: str, keys: list[str], properti
         raise
     finally:
         conn.close()
+
+
+def _key(name: str) -> Column:
+    return F.array(*[F.col("row")[column] for column in REPORT_KEYS[name]])
+
+
+def serving_rows(reports: dict[str, DataFrame]) -> DataFrame:
+    """Rows of named reports as ``report, row, key``, ``row`` mapping column names to values as text.
+
+    No bad record is tolerated: the job fails on a row without a day or on two rows with one key.
+    """
+    rows = reduce(DataFrame.unionByName, [
+        df.select(F.lit(name).alias("report"), F.map_from_arrays(
+            F.array(*map(F.lit, df.columns)), F.array(*[F.col(c).cast("string") for c in df.columns])).alias("row")).withColumn("key", _key(name))
+        for name, df in reports.items()])
+    one = rows.groupBy("report", "key").agg(F.collect_list("row").alias("rows"))
+    sound = (F.size("rows") == 1) & F.col("key")[0].isNotNull()
+    problem = F.concat(F.lit("bad record in "), "report", F.lit(": "), F.to_json("key"))
+    return one.select("report", F.when(sound, F.col("rows")[0]).otherwise(F.raise_error(problem)).alias("row"), "key")
+
+
+def published(served: DataFrame, fresh: DataFrame) -> DataFrame:
+    """What a serving table of all reports holds after ``fresh`` rows replaced those with their keys; NULL keys match.
+
+    ``served`` has ``report`` and ``row``.  ``change`` tells rows that were ``inserted``, ``replaced`` or ``kept``.
+    """
+    key = F.coalesce(*[F.when(F.col("report") == name, _key(name)) for name in REPORT_KEYS])
+    old = served.select("report", "row", key.alias("key"))
+    known = old.select("report", "key").distinct().withColumn("known", F.lit(True))
+    new = fresh.join(known, ["report", "key"], "left").select(
+        "report", "row", F.when(F.col("known"), "replaced").otherwise("inserted").alias("change"))
+    kept = old.join(fresh.select("report", "key"), ["report", "key"], "left_anti")
+    return new.unionByName(kept.select("report", "row", F.lit("kept").alias("change")))

@@ -198,8 +198,13 @@ def quarantined_changes(feed: DataFrame) -> DataFrame:
 
 def load_summary(feed: DataFrame) -> DataFrame:
     """Per source, delivery day and type: distinct valid rows, quarantined rows, repeats."""
+    return summary_of(distinct_loaded(feed))
+
+
+def summary_of(distinct: DataFrame) -> DataFrame:
+    """The same of rows that :func:`distinct_loaded` gave."""
     return (
-        distinct_loaded(feed)
+        distinct
         .groupBy("source", "dt", "type")
         .agg(
             F.count_if(F.size("bad_fields") == 0).alias("rows"),

@@ -21,6 +21,18 @@ def read_snapshot(spark: SparkSession, path: str, schema: StructType | str) -> D
                                          mode="PERMISSIVE")
 
 
+def read_quoted_snapshot(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Tab-separated snapshot whose values may hold tabs, quotes and line breaks: such values are quoted, quotes doubled."""
+    return spark.read.schema(schema).csv(path, sep="\t", quote='"', escape='"', nullValue="", multiLine=True, lineSep="\n",
+                                         header=False, mode="FAILFAST")
+
+
+def write_quoted_snapshot(df: DataFrame, path: str) -> None:
+    """Write a table as :func:`read_quoted_snapshot` reads it, partitioned by ``dt``; NULL and empty text are empty fields."""
+    df.write.partitionBy("dt").csv(path, sep="\t", quote='"', escape='"', nullValue="", emptyValue="", lineSep="\n", quoteAll=True,
+                                   ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+
 def read_json_lines(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """JSON lines (change feed envelopes or app log records) with a declared, possibly nested schema."""
     return spark.read.schema(schema).json(path, mode="PERMISSIVE")

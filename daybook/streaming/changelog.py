@@ -1,10 +1,14 @@
-"""Changelog sink: stateful streaming aggregates written per micro-batch, compacted on read.
+"""Changelog sink: stateful streaming aggregates written per micro-batch and folded together now and then.
 
 A streaming aggregation in update mode emits, per micro-batch, the keys whose
 aggregate changed.  Each batch is written to its own folder named by batch
 id, with overwrite, so a batch replayed after a restart replaces its own
 output instead of adding to it.  The current table is the latest row per key.
 Aggregation state and progress live in the checkpoint.
+
+Every so many batches the latest rows of all keys are written whole.  Readers
+start from the newest finished one, so what they scan does not grow with the
+number of batches; older folders are no longer read and may be deleted.
 """
 
 from __future__ import annotations
@@ -12,22 +16,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.session import matching_paths
+
 BATCH = "batch_id"
+FOLD_EVERY = 20
 
 
-def run_updates(updates: DataFrame, out_dir: str, checkpoint_dir: str, partition_by: list[str] | None = None,
-                once: bool = True):
-    """Run a streaming aggregate in update mode into a changelog folder.
+def run_updates(updates: DataFrame, out_dir: str, checkpoint_dir: str, keys: list[str], once: bool = True,
+                fold_every: int = FOLD_EVERY):
+    """Run a streaming aggregate by ``keys`` in update mode into a changelog folder.
 
     With ``once`` the query processes everything available and stops
     (``availableNow``); otherwise it is returned running.
     """
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{out_dir.rstrip('/')}/{BATCH}={batch_id}")
+        df.write.mode("overwrite").parquet(f"{out_dir}/changes/{BATCH}={batch_id}")
+        if (batch_id + 1) % fold_every == 0:
+            whole = _latest(df.sparkSession, out_dir, keys, before=batch_id)
+            whole.write.mode("overwrite").parquet(f"{out_dir}/whole/{BATCH}={batch_id}")
 
     writer = (
         updates.writeStream.outputMode("update")
@@ -43,6 +50,16 @@ def run_updates(updates: DataFrame, out_dir: str, checkpoint_dir: str, partition
 
 def current_rows(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
     """The latest version of every key in a changelog folder."""
-    log = spark.read.parquet(out_dir)
+    return _latest(spark, out_dir, keys)
+
+
+def _latest(spark: SparkSession, out_dir: str, keys: list[str], before: int | None = None) -> DataFrame:
+    """The latest row per key, from the newest whole table (older than batch ``before``) and the batches after it."""
+    finished = [int(path.split(f"{BATCH}=")[1].split("/")[0]) for path in matching_paths(spark, f"{out_dir}/whole/*/_SUCCESS")]
+    base = max((batch for batch in finished if before is None or batch < before), default=None)
+    log = spark.read.parquet(f"{out_dir}/changes")
+    if base is not None:
+        whole = spark.read.parquet(f"{out_dir}/whole/{BATCH}={base}").withColumn(BATCH, F.lit(base))
+        log = log.where(F.col(BATCH) > base).unionByName(whole)
     values = [c for c in log.columns if c not in keys and c != BATCH]
     return log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v")).select(*keys, "_v.*")

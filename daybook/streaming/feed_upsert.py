@@ -5,6 +5,8 @@ The state is one streaming aggregate per source and id: the winning change
 older change cannot displace it, so arrival order and replays do not
 matter.  Deletes stay in the state as tombstones, so a late older insert
 cannot bring a deleted row back; they are dropped on read.
+``daybook.sources.landing.store_current_state`` stores what is read as one
+table per source.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook import config as C
-from daybook.sources.feed import failing_fields, latest_change_order, loaded_rows
+from daybook.sources.feed import latest_change_order, valid_rows
 from daybook.streaming.changelog import current_rows, run_updates
 
 KEYS = ["source", "id"]
@@ -21,8 +23,7 @@ KEYS = ["source", "id"]
 
 def winning_changes(feed: DataFrame) -> DataFrame:
     """Per source and id, the winning valid change (works on a stream or a static table)."""
-    valid = loaded_rows(feed).where(F.size(failing_fields("data")) == 0)
-    agg = valid.groupBy("source", F.col("data")["id"].alias("id")).agg(
+    agg = valid_rows(feed).groupBy("source", F.col("data")["id"].alias("id")).agg(
         F.max_by(F.struct("type", "ts", "data"), latest_change_order()).alias("w")
     )
     return agg.select("source", "id", F.col("w.type").alias("last_type"), F.col("w.ts").alias("ts"),
@@ -30,8 +31,8 @@ def winning_changes(feed: DataFrame) -> DataFrame:
 
 
 def upsert_stream(feed_stream: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
-    """Run the upsert over everything available; the state tables are partitioned by source."""
-    run_updates(winning_changes(feed_stream), out_dir, checkpoint_dir, partition_by=["source"])
+    """Run the upsert over everything available."""
+    run_updates(winning_changes(feed_stream), out_dir, checkpoint_dir, KEYS)
 
 
 def current_state(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -1,9 +1,8 @@
 """Live order value per province and business day from streamed lines and headers.
 
-Lines and headers are joined through one streaming aggregate keyed by order
-id: it holds the order's lines and its header's province, so a line waits
-in the state until its header arrives, however late.  The per-day, per-
-province totals are then a small aggregate over the current order states.
+One streaming aggregate keeps the winning insert of each order line and of each
+order header, a row of fixed size per id.  Lines and headers meet when the
+totals are read, so a line waits for its header however late that is.
 """
 
 from __future__ import annotations
@@ -12,50 +11,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook import config as C
-from daybook.sources.feed import failing_fields, latest_change_order, loaded_rows
+from daybook.functions.time import parse_business_time
+from daybook.sources.feed import latest_change_order, valid_rows
 from daybook.streaming.changelog import current_rows, run_updates
 
+KEYS = ["source", "id"]
 
-def order_states(feed: DataFrame) -> DataFrame:
-    """Per order id: its inserted lines and the province of its latest inserted header."""
-    valid = loaded_rows(feed).where(F.size(failing_fields("data")) == 0).where(
-        F.col("type").isin(*C.INSERT_TYPES) & F.col("source").isin("order_detail", "order_info")
-    )
+
+def inserted_rows(feed: DataFrame) -> DataFrame:
+    """Per line id and per header id, the latest inserted row's order, day, amount and province."""
+    valid = valid_rows(feed).where(F.col("type").isin(*C.INSERT_TYPES) & F.col("source").isin("order_detail", "order_info"))
     d = F.col("data")
-    is_line = F.col("source") == "order_detail"
-    rows = valid.select(
-        F.when(is_line, d["order_id"]).otherwise(d["id"]).alias("order_id"),
-        F.when(is_line, F.struct(
-            d["id"].alias("line_id"), F.to_date(F.to_timestamp_ntz(d["create_time"], F.lit(C.TIME_FORMAT))).alias("date_id"),
-            d["split_total_amount"].try_cast(C.MONEY).alias("amount"), latest_change_order().alias("order"),
-        )).alias("line"),
-        F.when(~is_line, d["province_id"].try_cast("bigint")).alias("province_id"),
-        F.when(~is_line, latest_change_order()).alias("header_order"),
-    )
-    return rows.groupBy("order_id").agg(
-        F.collect_list("line").alias("lines"),
-        F.max_by("province_id", "header_order").alias("province_id"),
-    )
+    row = F.struct(d["order_id"].alias("order_id"), F.to_date(parse_business_time(d["create_time"])).alias("date_id"),
+                   d["split_total_amount"].try_cast(C.MONEY).alias("amount"), d["province_id"].try_cast("bigint").alias("province_id"))
+    return valid.groupBy("source", d["id"].alias("id")).agg(F.max_by(row, latest_change_order()).alias("row")).select(*KEYS, "row.*")
 
 
 def sales_stream(feed_stream: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
-    run_updates(order_states(feed_stream), out_dir, checkpoint_dir)
+    run_updates(inserted_rows(feed_stream), out_dir, checkpoint_dir, KEYS)
 
 
-def province_sales(orders: DataFrame) -> DataFrame:
-    """Lines, orders and order value per line day and province (one row per line id)."""
-    lines = orders.select("order_id", "province_id", F.explode("lines").alias("l")).select(
-        "order_id", "province_id", "l.*"
-    )
-    one_per_line = lines.groupBy("line_id").agg(
-        F.max_by(F.struct("order_id", "province_id", "date_id", "amount"), F.col("order")).alias("x")
-    ).select("x.*")
-    return one_per_line.groupBy("date_id", "province_id").agg(
+def province_sales(rows: DataFrame) -> DataFrame:
+    """Lines, orders and order value per line day and province; lines without a known header have no province."""
+    lines = rows.where(F.col("source") == "order_detail").drop("province_id")
+    headers = rows.where(F.col("source") == "order_info").select(F.col("id").alias("order_id"), "province_id")
+    ordered = lines.where(F.col("order_id").isNotNull()).join(headers, "order_id", "left")
+    placed = ordered.unionByName(lines.where(F.col("order_id").isNull()), allowMissingColumns=True)
+    return placed.groupBy("date_id", "province_id").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.count_distinct("order_id").alias("order_count"),
-        F.coalesce(F.sum(F.coalesce("amount", F.lit(0))), F.lit(0)).cast(C.MONEY).alias("order_total_amount"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast(C.MONEY).alias("order_total_amount"),
     )
 
 
 def current_sales(spark: SparkSession, out_dir: str) -> DataFrame:
-    return province_sales(current_rows(spark, out_dir, ["order_id"]))
+    return province_sales(current_rows(spark, out_dir, KEYS))

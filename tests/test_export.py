@@ -1,8 +1,10 @@
-"""The statements that replace report rows by key in a serving database."""
+"""Replacing report rows by key in a serving database, on made-up rows."""
 
 from __future__ import annotations
 
-from daybook.sources.export import upsert_statements
+import pytest
+
+from daybook.sources.export import published, serving_rows, upsert_statements
 
 COLUMNS, KEYS = ["dt", "channel", "uv_count"], ["dt", "channel"]
 
@@ -18,3 +20,27 @@ def test_other_databases_merge_and_match_null_keys():
     (merge,) = upsert_statements("jdbc:postgresql://host/db", "r", "r_staging", COLUMNS, KEYS)
     assert "t.channel IS NOT DISTINCT FROM s.channel" in merge
     assert "UPDATE SET uv_count = s.uv_count" in merge
+
+
+
+def _visits(spark, *rows):
+    return {"report_traffic_by_channel": spark.sql("select date'2026-12-31' dt, 1 recent_days, 'x' channel, 0L uv_count").limit(0).union(
+        spark.createDataFrame(list(rows), "dt string, recent_days int, channel string, uv_count bigint"))}
+
+
+def test_new_rows_replace_those_with_their_key(spark):
+    served = spark.createDataFrame([
+        ("report_traffic_by_channel", {"dt": "2026-12-31", "recent_days": "1", "channel": None, "uv_count": "5"}),
+        ("report_traffic_by_channel", {"dt": "2026-12-30", "recent_days": "1", "channel": "web", "uv_count": "6"}),
+        ("another_report", {"dt": "2026-12-31"}),
+    ], "report string, row map<string,string>")
+    fresh = serving_rows(_visits(spark, ("2026-12-31", 1, None, 7), ("2026-12-31", 1, "web", 8)))
+    got = {(r.change, r.row.get("dt"), r.row.get("channel"), r.row.get("uv_count")) for r in published(served, fresh).collect()}
+    assert got == {("replaced", "2026-12-31", None, "7"), ("inserted", "2026-12-31", "web", "8"),
+                   ("kept", "2026-12-30", "web", "6"), ("kept", "2026-12-31", None, None)}
+
+
+@pytest.mark.parametrize("rows", [[("2026-12-31", 1, "web", 7), ("2026-12-31", 1, "web", 8)], [(None, 1, "web", 7)]])
+def test_a_bad_record_fails_the_export(spark, rows):
+    with pytest.raises(Exception, match="bad record in report_traffic_by_channel"):
+        serving_rows(_visits(spark, *rows)).collect()

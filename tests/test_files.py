@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import functions as F
 
 from daybook.plans.dimensions import date_dimension
@@ -29,11 +27,12 @@ def test_report_text_round_trip_keeps_nulls(spark):
     assert got == [(1, None, "a b", "2026-12-31"), (7, "x", None, "2026-12-31")]
 
 
-def test_calendar_covers_the_days_with_weekdays(spark):
-    days = spark.createDataFrame([("2026-12-26",), ("2026-12-28",)], "dt string")
-    rows = date_dimension(days).orderBy("date_id").collect()
-    assert [r.date_id for r in rows] == [dt.date(2026, 12, 26), dt.date(2026, 12, 27), dt.date(2026, 12, 28)]
-    assert [(r.week_day, r.is_workday) for r in rows] == [(6, False), (7, False), (1, True)]
+def test_calendar_follows_weekdays_unless_told_otherwise(spark):
+    days = spark.createDataFrame([("2026-12-25",), ("2026-12-28",)], "dt string")
+    told = [("2026-12-25", "0", "H1"), ("2026-12-26", "1", None), ("2026-12-28", None, "H2")]
+    rows = date_dimension(days, spark.createDataFrame(told, "date_id string, is_workday string, holiday_id string")).orderBy("date_id").collect()
+    assert [r.date_id.day for r in rows] == [25, 26, 27, 28]
+    assert [(r.week_day, r.is_workday, r.holiday_id) for r in rows] == [(5, False, "H1"), (6, True, None), (7, False, None), (1, True, "H2")]
 
 
 def test_registered_tables_show_their_day_partitions(spark, tmp_path):

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from daybook.plans import selling
 
 ORDERS = "order_id bigint, user_id bigint, province_id bigint, order_status string, create_time timestamp_ntz, total_amount decimal(16,2)"
@@ -64,3 +66,14 @@ def test_conversion_counts_events_of_the_last_30_days(spark):
     facts = spark.createDataFrame([(1, last), (1, dt.date(2026, 12, 2)), (None, last)], "sku_id bigint, dt date")
     out = selling.product_conversion(skus, records, shown, facts, facts, facts, "2026-12-31").orderBy("sku_id").collect()
     assert [tuple(r)[1:] for r in out] == [(1, "pen", 1, 3, 2, 2, 2, Decimal("66.67")), (2, "ink", 0, 0, 0, 0, 0, None)]
+
+
+def test_users_are_recommended_what_others_of_their_taste_like(spark):
+    # Made up: even users like SKUs 0 to 4 and odd ones 5 to 9, each all but one of them.
+    rows = [(u, 5 * (u % 2) + i, 3.0) for u in range(40) for i in range(5) if i != u // 2 % 5]
+    interest = spark.createDataFrame(rows, "user_id bigint, sku_id bigint, interest double")
+    skus = spark.range(11).withColumn("sku_name", F.concat(F.lit("sku "), "id"))
+    found = selling.recommendations(interest, skus, k=5, rank=2).collect()
+    assert {u: {r.sku_id for r in found if r.user_id == u} for u in range(40)} == {u: set(range(5 * (u % 2), 5 * (u % 2) + 5)) for u in range(40)}
+    assert {r.place for r in found} == {1, 2, 3, 4, 5} and all(r.sku_name == f"sku {r.sku_id}" for r in found)
+    assert selling.recommendations(interest.limit(0), skus).count() == 0
