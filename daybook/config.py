@@ -20,6 +20,9 @@ TRAILING_HORIZONS = (7, 30)
 # Days of feed a status move may look back to find the order lines it refers to.
 LINE_LOOKBACK_DAYS = 1
 
+# Days a row may arrive after the business day it belongs to.
+LATE_DAYS = 2
+
 # Change-feed row types.
 BOOTSTRAP_INSERT = "bootstrap-insert"
 INSERT = "insert"

@@ -50,13 +50,13 @@ def user_version_as_of(spark: SparkSession, root: str, as_of: str = "2026-12-25"
 def approx_channel_uv(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
     """Estimated distinct visitors per channel over 1, 7 and 30 days (HyperLogLog sketches)."""
     wh = Warehouse(spark, root, day)
-    return approx.channel_uv_estimate(wh.recent_session_1d, wh.day)
+    return approx.channel_uv_estimate(wh.recent.sum_session_1d, wh.day)
 
 
 def approx_session_duration_quantiles(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
     """Approximate p50, p90 and p99 session length per channel over the last 30 days."""
     wh = Warehouse(spark, root, day)
-    return approx.session_duration_quantiles(wh.recent_session_1d, wh.day)
+    return approx.session_duration_quantiles(wh.recent.sum_session_1d, wh.day)
 
 
 def dim_sku(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:

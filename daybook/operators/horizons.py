@@ -45,6 +45,21 @@ def trailing_sums(daily: DataFrame, keys: list[str], measures: list[str], day: s
     )
 
 
+def horizon_sums(daily: DataFrame, keys: list[str], measures: list[str], day: str,
+                 horizons: tuple[int, ...] = C.HORIZONS) -> DataFrame:
+    """Sum ``<m>_1d`` columns over every horizon in one pass: ``keys, recent_days`` and ``<m>`` columns.
+
+    A key of the widest horizon has a row in all, save that a one-day row needs the key on ``day`` itself.
+    """
+    types = dict(daily.dtypes)
+    starts = {n: F.lit(C.horizon_start(day, n)).cast("date") for n in horizons}
+    sums = [F.coalesce(F.sum(F.when(F.col("dt") >= start, F.col(f"{m}_1d"))), F.lit(0)).cast(types[f"{m}_1d"]).alias(f"{m}_{n}d")
+            for n, start in starts.items() for m in measures]
+    rows = day_range(daily, C.horizon_start(day, max(horizons)), day).groupBy(*keys).agg(F.max("dt").alias("_last"), *sums)
+    every = unpivot_horizons(rows, [*keys, "_last"], measures, horizons)
+    return every.where((F.col("recent_days") > 1) | (F.col("_last") == F.lit(day).cast("date"))).drop("_last")
+
+
 def by_horizon(df: DataFrame, day: str, horizons: tuple[int, ...] = C.HORIZONS, col: str = "dt") -> DataFrame:
     """Copy each row into every horizon that contains its day, as ``recent_days``.
 

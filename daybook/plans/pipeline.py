@@ -97,12 +97,12 @@ class DailyLoad:
         out.write.mode("overwrite").parquet(f"{self.path(name)}/dt={day}")
 
     def write_days(self, df: DataFrame, name: str, column: str = "dt", empty_day: str | None = None) -> None:
-        """Replace only the partitions present in ``df``, routed by ``column``; large ones are split over tasks.
+        """Replace the whole table, routed by ``column``; large partitions are split over tasks.
 
         Partition ``empty_day``, when given and absent, is written empty, so
         that a table with no rows yet still exists with its schema.
         """
-        (df.hint("rebalance", F.col(column)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (df.hint("rebalance", F.col(column)).write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy(column).parquet(self.path(name)))
         if empty_day is not None and not self.exists(f"{name}/{column}={empty_day}"):
             empty = df.where(F.lit(False)).drop(column)
@@ -165,7 +165,8 @@ class DailyLoad:
         every layer as of the last of them in one pass.
 
         Rows of the initial full copy keep arriving for a day or two after it
-        starts; the settling window lets them all in before daily loads begin.
+        starts; the settling window lets them in before daily loads begin.  If one
+        comes later still, its day's load builds all days again with it.
         Facts from the copy are filed by event day.  Returns the day loaded.
         """
         days = C.days_between(first_day, C.shift(first_day, settle_days))
@@ -201,6 +202,11 @@ class DailyLoad:
 
     def _load_day(self, day: str) -> None:
         self.land(day)
+        loaded = self.loaded_days()
+        if self._changes(day, day).where(F.col("type") == C.BOOTSTRAP_INSERT).head(1):
+            # Rows of the first copy belong to days already built: build them all again, in one pass.
+            self.bootstrap(loaded[0], settle_days=len(C.days_between(loaded[0], day)) - 1)
+            return
         wh = self._view(C.shift(day, -self.lookback), day, day)
         self._dimensions(wh, day)
         self._advance_history(wh, day)

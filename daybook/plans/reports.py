@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from daybook import config as C
 from daybook.functions.numbers import ratio_half_up
-from daybook.operators.horizons import by_horizon, day_range, unpivot_horizons
+from daybook.operators.horizons import by_horizon, day_range, horizon_sums, unpivot_horizons
 from daybook.plans import summaries as sums
 from daybook.plans.dimensions import SKU_DIMENSION_FRAGMENTS
 from daybook.plans.traffic import PAGE_VIEW_FACT_FRAGMENTS, REGISTRATION_FACT_FRAGMENTS
@@ -36,9 +36,13 @@ def _horizons(spark: SparkSession, horizons=C.HORIZONS) -> DataFrame:
     return spark.range(1).select(F.explode(F.array(*map(F.lit, horizons))).alias("recent_days"))
 
 
-def _stack_horizons(daily: DataFrame, trailing: DataFrame, keep: list[str], measures: list[str],
+def _stack_horizons(daily: DataFrame, trailing: DataFrame | None, keep: list[str], measures: list[str],
                     day: str) -> DataFrame:
-    """One-day rows at D as horizon 1, plus the 7- and 30-day columns unpivoted."""
+    """One-day rows at D as horizon 1, plus the 7- and 30-day columns unpivoted.
+
+    Without a stored trailing summary all horizons are summed from the daily rows at once."""
+    if trailing is None:
+        return horizon_sums(daily, keep, measures, day)
     one = _on_day(daily, day).select(*keep, F.lit(1).alias("recent_days"),
                                     *[F.col(f"{m}_1d").alias(m) for m in measures])
     more = unpivot_horizons(_on_day(trailing, day), keep, measures)
@@ -207,7 +211,8 @@ def user_funnel(spark: SparkSession, device_page_1d: DataFrame, device_page_nd:
                 cart_1d: DataFrame, cart_nd: DataFrame, order_1d: DataFrame, order_nd: DataFrame,
                 pay_1d: DataFrame, pay_nd: DataFrame, day: str) -> DataFrame:
     """Home, product page, cart, order and payment reach per horizon, each counted on its own."""
-    pages = _stack_horizons(device_page_1d, device_page_nd, ["mid_id", "page_id"], ["view_count"], day)
+    pages = _stack_horizons(device_page_1d, device_page_nd, ["mid_id", "brand", "model", "operate_system", "page_id"],
+                            ["view_count"], day)
     pages = pages.where(F.col("view_count") > 0).groupBy("recent_days").agg(
         F.count_if(F.col("page_id") == C.PAGE_HOME).cast("bigint").alias("home_count"),
         F.count_if(F.col("page_id") == C.PAGE_PRODUCT).cast("bigint").alias("good_detail_count"),

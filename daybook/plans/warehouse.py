@@ -72,10 +72,19 @@ class Warehouse:
         return traffic.distinct_records(self.raw(raw.APP_LOG).where(F.col("dt") <= F.lit(self.day)))
 
     @cached_property
-    def recent_records(self) -> DataFrame:
-        """Log records of the last 30 days.  The bound reaches the scan; sessions never cross a day."""
-        first = C.shift(self.day, 1 - max(C.HORIZONS))
-        return self.records.where(F.col("dt") >= F.lit(first))
+    def recent(self) -> Warehouse:
+        """The same view of the last 30 days alone, for what looks no further back.
+
+        The bounds reach the scans.  Changes of the first full copy stay, as their facts are filed by event day, and
+        so do those that an event may refer to or that may have been overtaken on their way.
+        """
+        if self._changes is not None:
+            return self
+        first = C.horizon_start(self.day, max(C.HORIZONS))
+        since = F.lit(C.shift(first, -C.LINE_LOOKBACK_DAYS - C.LATE_DAYS))
+        feed = self.feed.where((F.col("dt") <= F.lit(self.day)) & ((F.col("dt") >= since) | (F.col("type") == C.BOOTSTRAP_INSERT)))
+        return Warehouse(self.spark, self.root, self.day, self._first_day, changes=feedlib.valid_changes(feed),
+                         records=self.records.where(F.col("dt") >= F.lit(first)))
 
     @cached_property
     def dic(self) -> DataFrame:
@@ -176,10 +185,6 @@ class Warehouse:
     def fact_page_view(self) -> DataFrame:
         return traffic.page_view_fact(self.records, self.province)
 
-    @cached_property
-    def recent_page_view(self) -> DataFrame:
-        return traffic.page_view_fact(self.recent_records, self.province)
-
     @cached_property
     def fact_order_lifecycle(self) -> DataFrame:
         return selling.order_lifecycle(self.current_orders, self.typed("order_status_log"))
@@ -250,55 +255,47 @@ class Warehouse:
     def sum_device_page_1d(self) -> DataFrame:
         return sums.device_page_1d(self.fact_page_view)
 
-    @cached_property
-    def recent_session_1d(self) -> DataFrame:
-        return sums.session_1d(self.recent_page_view)
-
-    @cached_property
-    def recent_device_page_1d(self) -> DataFrame:
-        return sums.device_page_1d(self.recent_page_view)
-
     # ---- trailing and lifetime summaries --------------------------------------------------------
 
     @cached_property
     def sum_user_sku_order_nd(self) -> DataFrame:
-        return sums.user_sku_order_nd(self.sum_user_sku_order_1d, self.day)
+        return sums.user_sku_order_nd(self.recent.sum_user_sku_order_1d, self.day)
 
     @cached_property
     def sum_user_sku_refund_nd(self) -> DataFrame:
-        return sums.user_sku_refund_nd(self.sum_user_sku_refund_1d, self.day)
+        return sums.user_sku_refund_nd(self.recent.sum_user_sku_refund_1d, self.day)
 
     @cached_property
     def sum_user_order_nd(self) -> DataFrame:
-        return sums.user_order_nd(self.sum_user_order_1d, self.day)
+        return sums.user_order_nd(self.recent.sum_user_order_1d, self.day)
 
     @cached_property
     def sum_user_cart_add_nd(self) -> DataFrame:
-        return sums.user_cart_add_nd(self.sum_user_cart_add_1d, self.day)
+        return sums.user_cart_add_nd(self.recent.sum_user_cart_add_1d, self.day)
 
     @cached_property
     def sum_user_payment_nd(self) -> DataFrame:
-        return sums.user_payment_nd(self.sum_user_payment_1d, self.day)
+        return sums.user_payment_nd(self.recent.sum_user_payment_1d, self.day)
 
     @cached_property
     def sum_province_order_nd(self) -> DataFrame:
-        return sums.province_order_nd(self.sum_province_order_1d, self.day)
+        return sums.province_order_nd(self.recent.sum_province_order_1d, self.day)
 
     @cached_property
     def sum_coupon_order_30d(self) -> DataFrame:
-        return sums.coupon_order_30d(self.dim_coupon, self.fact_order_line, self.day)
+        return sums.coupon_order_30d(self.dim_coupon, self.recent.fact_order_line, self.day)
 
     @cached_property
     def sum_activity_order_30d(self) -> DataFrame:
-        return sums.activity_order_30d(self.dim_activity, self.fact_order_line, self.day)
+        return sums.activity_order_30d(self.dim_activity, self.recent.fact_order_line, self.day)
 
     @cached_property
     def sum_user_refund_nd(self) -> DataFrame:
-        return sums.user_refund_nd(self.sum_user_refund_1d, self.day)
+        return sums.user_refund_nd(self.recent.sum_user_refund_1d, self.day)
 
     @cached_property
     def sum_device_page_nd(self) -> DataFrame:
-        return sums.device_page_nd(self.recent_device_page_1d, self.day)
+        return sums.device_page_nd(self.recent.sum_device_page_1d, self.day)
 
     @cached_property
     def sum_user_order_td(self) -> DataFrame:
@@ -320,11 +317,11 @@ class Warehouse:
 
     @cached_property
     def report_traffic_by_channel(self) -> DataFrame:
-        return reports.traffic_by_channel(self.recent_session_1d, self.day)
+        return reports.traffic_by_channel(self.recent.sum_session_1d, self.day)
 
     @cached_property
     def report_page_path(self) -> DataFrame:
-        return reports.page_path(self.recent_page_view, self.day)
+        return reports.page_path(self.recent.fact_page_view, self.day)
 
     @cached_property
     def report_user_change(self) -> DataFrame:
@@ -341,9 +338,8 @@ class Warehouse:
     @cached_property
     def report_user_funnel(self) -> DataFrame:
         return reports.user_funnel(
-            self.spark, self.recent_device_page_1d, self.sum_device_page_nd, self.sum_user_cart_add_1d,
-            self.sum_user_cart_add_nd, self.sum_user_order_1d, self.sum_user_order_nd, self.sum_user_payment_1d,
-            self.sum_user_payment_nd, self.day,
+            self.spark, self.recent.sum_device_page_1d, None, self.recent.sum_user_cart_add_1d, None,
+            self.recent.sum_user_order_1d, None, self.recent.sum_user_payment_1d, None, self.day,
         )
 
     @cached_property
@@ -356,13 +352,11 @@ class Warehouse:
 
     @cached_property
     def report_trade_by_brand(self) -> DataFrame:
-        return reports.trade_by_brand(self.sum_user_sku_order_1d, self.sum_user_sku_order_nd,
-                                      self.sum_user_sku_refund_1d, self.sum_user_sku_refund_nd, self.day)
+        return reports.trade_by_brand(self.recent.sum_user_sku_order_1d, None, self.recent.sum_user_sku_refund_1d, None, self.day)
 
     @cached_property
     def report_trade_by_category(self) -> DataFrame:
-        return reports.trade_by_category(self.sum_user_sku_order_1d, self.sum_user_sku_order_nd,
-                                         self.sum_user_sku_refund_1d, self.sum_user_sku_refund_nd, self.day)
+        return reports.trade_by_category(self.recent.sum_user_sku_order_1d, None, self.recent.sum_user_sku_refund_1d, None, self.day)
 
     @cached_property
     def report_cart_top3_by_category(self) -> DataFrame:
@@ -370,12 +364,11 @@ class Warehouse:
 
     @cached_property
     def report_trade_stats(self) -> DataFrame:
-        return reports.trade_stats(self.spark, self.sum_user_order_1d, self.sum_user_order_nd,
-                                   self.sum_user_refund_1d, self.sum_user_refund_nd, self.day)
+        return reports.trade_stats(self.spark, self.recent.sum_user_order_1d, None, self.recent.sum_user_refund_1d, None, self.day)
 
     @cached_property
     def report_order_by_province(self) -> DataFrame:
-        return reports.order_by_province(self.sum_province_order_1d, self.sum_province_order_nd, self.day)
+        return reports.order_by_province(self.recent.sum_province_order_1d, None, self.day)
 
     @cached_property
     def report_coupon_stats(self) -> DataFrame:
@@ -388,8 +381,8 @@ class Warehouse:
     @cached_property
     def report_product_conversion(self) -> DataFrame:
         return selling.product_conversion(
-            self.raw("sku_info"), self.recent_records, traffic.display_fact(self.recent_records, self.province),
-            self.fact_cart_add, self.fact_order_line, self.fact_payment_line, self.day)
+            self.raw("sku_info"), self.recent.records, self.recent.fact_display, self.recent.fact_cart_add,
+            self.recent.fact_order_line, self.recent.fact_payment_line, self.day)
 
     @cached_property
     def products_bought_together(self) -> DataFrame:

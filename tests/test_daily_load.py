@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from daybook import config as C
 from daybook.functions.numbers import ratio_half_up
 from daybook.plans import dimensions, pipeline
+from daybook.plans.warehouse import Warehouse
 from daybook.session import scratch_folder
 
 DAY = "2026-12-02"
@@ -77,3 +78,21 @@ def test_a_stop_while_publishing_loses_nothing(load, monkeypatch, published):
     monkeypatch.setattr(load, "_publish_history", publish)
     _advance(load, [(1, "c")])
     assert _history(load) == ONCE
+
+
+def test_rows_of_the_first_copy_that_come_late_are_built_into_their_days(spark, monkeypatch):
+    load = pipeline.DailyLoad(spark, "unused", scratch_folder(spark, "late-test"))
+    rebuilt = []
+    monkeypatch.setattr(load, "land", lambda day: None)
+    monkeypatch.setattr(load, "loaded_days", lambda: ["2026-12-01", "2026-12-02", "2026-12-03"])
+    monkeypatch.setattr(load, "_changes", lambda first, last: spark.createDataFrame([(C.BOOTSTRAP_INSERT,)], "type string"))
+    monkeypatch.setattr(load, "bootstrap", lambda first, settle_days: rebuilt.append((first, settle_days)))
+    load.run_day("2026-12-04")
+    assert rebuilt == [("2026-12-01", 3)]
+
+
+@pytest.mark.parametrize("name", ["report_page_path", "report_traffic_by_channel", "report_trade_by_category", "sum_user_payment_nd"])
+def test_trailing_jobs_read_no_more_than_their_days(spark, small_tables, name):
+    plan = getattr(Warehouse(spark, small_tables, "2026-12-31"), name)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line and ("app_log" in line or "db_feed" in line)]
+    assert scans and all("GreaterThanOrEqual(dt,2026-1" in scan for scan in scans)
