@@ -93,6 +93,7 @@ def test_rows_of_the_first_copy_that_come_late_are_built_into_their_days(spark,
 
 @pytest.mark.parametrize("name", ["report_page_path", "report_traffic_by_channel", "report_trade_by_category", "sum_user_payment_nd"])
 def test_trailing_jobs_read_no_more_than_their_days(spark, small_tables, name):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)  # plans show whole filters
     plan = getattr(Warehouse(spark, small_tables, "2026-12-31"), name)._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "FileScan" in line and ("app_log" in line or "db_feed" in line)]
     assert scans and all("GreaterThanOrEqual(dt,2026-1" in scan for scan in scans)
