@@ -405,15 +405,15 @@ def rerun_day(spark: SparkSession, root: str, warehouse: str | None = None) -> D
 
 
 def backfill_days(spark: SparkSession, root: str, warehouse: str | None = None, last: str | None = None) -> DataFrame:
-    """Every delivered day up to ``last`` (default: the latest), built in one pass as if loaded in order.
+    """First load, then every delivered day up to ``last`` (default: the latest), each with all its tables.
 
+    Equal to loading the days in order, but the facts of all days are built in one pass.
     Returns rows per stored table and day.
     """
-    from daybook.config import days_between
     from daybook.plans.pipeline import load_summary
 
-    load, first = _load(spark, root, warehouse), raw.first_delivery_day(spark, root)
-    load.bootstrap(first, settle_days=len(days_between(first, last or Warehouse(spark, root).day)) - 1)
+    load = _load(spark, root, warehouse)
+    load.bootstrap(raw.first_delivery_day(spark, root), last=last or raw.latest_delivery_day(spark, root))
     return load_summary(load)
 
 

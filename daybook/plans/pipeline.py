@@ -5,7 +5,8 @@ Layout under the warehouse folder: ``ods/`` (landed raw data), ``dim/``,
 table per name, partitioned by ``dt`` (user history by ``end_date``).
 
 * :meth:`DailyLoad.bootstrap` — first day: land, then dimensions, facts filed
-  by event day, summaries over all history, reports.
+  by event day, summaries over all history, reports; on request also the days
+  after it, with the facts of all days in one pass.
 * :meth:`DailyLoad.run_day` — a later day D: land D, then every layer for D
   in dependency order, reading only the partitions each step needs.
 * :meth:`DailyLoad.rerun_day` — rerun the latest day, or one that stopped half
@@ -73,6 +74,7 @@ class DailyLoad:
         self.raw_root = raw_root
         self.warehouse = warehouse.rstrip("/")
         self.lookback = lookback
+        self._opened: dict[str, DataFrame] | None = None
 
     # ---- storage -------------------------------------------------------------------------
 
@@ -83,7 +85,11 @@ class DailyLoad:
         return path_exists(self.spark, self.path(name))
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        if self._opened is None:
+            return self.spark.read.parquet(self.path(name))
+        if name not in self._opened:
+            self._opened[name] = self.spark.read.parquet(self.path(name))
+        return self._opened[name]
 
     def read_days(self, name: str, first: str, last: str) -> DataFrame:
         """Partitions ``[first, last]`` of a table (literal bounds prune the scan)."""
@@ -96,13 +102,16 @@ class DailyLoad:
         out = df.drop("dt") if "dt" in df.columns else df
         out.write.mode("overwrite").parquet(f"{self.path(name)}/dt={day}")
 
-    def write_days(self, df: DataFrame, name: str, column: str = "dt", empty_day: str | None = None) -> None:
+    def write_days(self, df: DataFrame, name: str, column: str = "dt", empty_day: str | None = None,
+                   keep_others: bool = False) -> None:
         """Replace the whole table, routed by ``column``; large partitions are split over tasks.
 
+        With ``keep_others``, partitions that ``df`` has no rows for stay as they are.
         Partition ``empty_day``, when given and absent, is written empty, so
         that a table with no rows yet still exists with its schema.
         """
-        (df.hint("rebalance", F.col(column)).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        (df.hint("rebalance", F.col(column)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
          .partitionBy(column).parquet(self.path(name)))
         if empty_day is not None and not self.exists(f"{name}/{column}={empty_day}"):
             empty = df.where(F.lit(False)).drop(column)
@@ -127,6 +136,11 @@ class DailyLoad:
         self.spark.createDataFrame([(first_load,)], "first_load boolean").write.mode("overwrite").parquet(
             f"{self.path('_loaded_days')}/dt={day}")
 
+    def _write_copies(self, df: DataFrame, name: str, first: str, last: str) -> None:
+        """Store ``df`` as the partition of each day in ``[first, last]``."""
+        days = F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date")))
+        self.write_days(df.withColumn("dt", days), name, empty_day=last, keep_others=True)
+
     def _first_load_days(self) -> int:
         """How many days the first load built in one pass."""
         return self.read("_loaded_days").where("first_load").count()
@@ -135,21 +149,26 @@ class DailyLoad:
 
     def land(self, day: str, snapshots: bool = True) -> None:
         """Land delivery day ``day``: valid changes, quarantine, log records and, unless told otherwise, snapshots."""
-        feed = raw.read_table(self.spark, self.raw_root, raw.FEED).where(F.col("dt") == F.lit(day))
+        self._land_deliveries(day, day, self.write_day)
+        if snapshots:
+            self.write_all([(self.write_day, raw.read_table(self.spark, self.raw_root, name), f"ods/{name}", day)
+                            for name in raw.SNAPSHOTS])
+
+    def _land_deliveries(self, first: str, last: str, write) -> None:
+        """Changes, quarantine and log records of ``[first, last]``; ``write`` takes rows, table name and ``last``."""
+        delivered = F.col("dt").between(first, last)
+        feed = raw.read_table(self.spark, self.raw_root, raw.FEED).where(delivered)
         distinct = feedlib.distinct_loaded(feed).cache()
         try:
-            valid = distinct.where(F.size("bad_fields") == 0).select("source", "type", "ts", "data", "old")
+            valid = distinct.where(F.size("bad_fields") == 0).select("source", "type", "ts", "data", "old", "dt")
             bad = distinct.where(F.size("bad_fields") > 0).select(
-                "source", "type", "ts", "data", "old", F.col("bad_fields")[0].alias("failing_field"))
-            self.write_day(valid, "ods/changes", day)
-            self.write_day(bad, "ods/quarantine", day)
+                "source", "type", "ts", "data", "old", "dt", F.col("bad_fields")[0].alias("failing_field"))
+            write(valid, "ods/changes", last)
+            write(bad, "ods/quarantine", last)
         finally:
             distinct.unpersist()
-        log = raw.read_table(self.spark, self.raw_root, raw.APP_LOG).where(F.col("dt") == F.lit(day))
-        self.write_day(traffic.distinct_records(log), "ods/app_log", day)
-        if snapshots:
-            self.write_all([(self.write_day, raw.read_table(self.spark, self.raw_root, name), f"ods/{name}", day)
-                            for name in raw.SNAPSHOTS])
+        log = raw.read_table(self.spark, self.raw_root, raw.APP_LOG).where(delivered)
+        write(traffic.distinct_records(log), "ods/app_log", last)
 
     def _changes(self, first: str, last: str) -> DataFrame:
         df = self.read_days("ods/changes", first, last)
@@ -160,35 +179,59 @@ class DailyLoad:
 
     # ---- one day -------------------------------------------------------------------------
 
-    def bootstrap(self, first_day: str, settle_days: int = 2) -> str:
+    def bootstrap(self, first_day: str, settle_days: int = 2, last: str | None = None) -> str:
         """First load: land ``first_day`` and the next ``settle_days`` deliveries, then build
         every layer as of the last of them in one pass.
 
         Rows of the initial full copy keep arriving for a day or two after it
         starts; the settling window lets them in before daily loads begin.  If one
         comes later still, its day's load builds all days again with it.
-        Facts from the copy are filed by event day.  Returns the day loaded.
+        Facts from the copy are filed by event day.
+
+        With ``last``, the deliveries after the window up to that day are loaded too.  The facts,
+        one-day summaries and user history of all days are built in the same pass; each day after
+        the window then gets its own dimensions, states, trailing and lifetime summaries and
+        reports, as its daily load writes them.  Returns the last day loaded.
         """
-        days = C.days_between(first_day, C.shift(first_day, settle_days))
-        day = days[-1]
-        self.write_all([(self.land, d, d == day) for d in days])
+        settled = C.shift(first_day, settle_days)
+        day = last or settled
+        settled = min(settled, day)
+        served = C.days_between(settled, day)
+        self._land_deliveries(first_day, day, lambda df, name, last: self.write_days(df, name, empty_day=last))
+        self.write_all([(self._write_copies, raw.read_table(self.spark, self.raw_root, name), f"ods/{name}", settled, day)
+                        for name in raw.SNAPSHOTS])
         wh = _LandedSnapshots(self, day, changes=self._changes(first_day, day),
                               records=self._records(first_day, day), first_day=first_day)
-        self._dimensions(wh, day)
+        self.write_all([(self._write_copies, getattr(wh, name), f"dim/{name}", settled, day) for name in DIMENSIONS])
+        wh.dim_province.write.mode("overwrite").parquet(self.path("dim/dim_province"))
         self.write_days(wh.dim_user_history, "dim/dim_user_history", "end_date", empty_day=C.OPEN_END_DATE)
         self.write_all([(self.write_days, getattr(wh, name), f"dwd/{name}", "dt", day) for name in FACTS])
-        self._fold_current_state(None, day, first_day)
+        self._fold_current_state(None, settled, first_day)
         self._one_day_from_facts(None, day)
-        self._trailing(day)
-        for name, (src, first, last, measures) in TO_DATE.items():
-            self.write_day(sums._to_date_totals(self.read(f"dws/{src}"), day, first, last, measures),
-                           f"dws/{name}", day)
-        self.write_all([(self.write_day, wh.login_state(d), "dws/sum_user_login_td", d) for d in days])
-        self._reports(day)
-        for d in days:
-            self._mark_loaded(d, first_load=True)
+        for name, (src, first, latest, measures) in TO_DATE.items():
+            self.write_day(sums._to_date_totals(self.read(f"dws/{src}"), settled, first, latest, measures),
+                           f"dws/{name}", settled)
+        logins, history = self.read("dwd/fact_login"), self.read("dim/dim_user_history")
+        self.write_all([(self.write_day, sums.user_login_td(logins, history, first_day, d), "dws/sum_user_login_td", d)
+                        for d in C.days_between(first_day, settled)])
+        folds = (lambda d: self._fold_current_state(C.shift(d, -1), d), self._fold_to_date, self._fold_logins)
+        self.write_all([(self._in_order, fold, served[1:]) for fold in folds])
+        self._opened = {}  # neither step reads what it writes, so all days can share one listing of each table
+        try:
+            self.write_all([(self._trailing, d) for d in served])
+            self.write_all([(self._reports, d) for d in served])
+        finally:
+            self._opened = None
+        marks = self.spark.createDataFrame([(d, d <= settled) for d in C.days_between(first_day, day)],
+                                           "dt string, first_load boolean")
+        self.write_days(marks, "_loaded_days", keep_others=True)
         return day
 
+    @staticmethod
+    def _in_order(step, days: list[str]) -> None:
+        for day in days:
+            step(day)
+
     def run_day(self, day: str) -> None:
         """A later business day: land it, then each layer for that day."""
         loaded = self.loaded_days()

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook import config as C
+from daybook import jobs
 from daybook.functions.numbers import ratio_half_up
 from daybook.plans import dimensions, pipeline
 from daybook.plans.warehouse import Warehouse
@@ -97,3 +100,21 @@ def test_trailing_jobs_read_no_more_than_their_days(spark, small_tables, name):
     plan = getattr(Warehouse(spark, small_tables, "2026-12-31"), name)._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "FileScan" in line and ("app_log" in line or "db_feed" in line)]
     assert scans and all("GreaterThanOrEqual(dt,2026-1" in scan for scan in scans)
+
+
+def test_days_built_in_one_pass_equal_their_daily_load(spark, small_tables):
+    load, days = pipeline.DailyLoad(spark, small_tables, scratch_folder(spark, "at-once-test")), ["2026-11-04", "2026-11-05"]
+    jobs.backfill_days(spark, small_tables, load.warehouse, last=days[-1])
+    names = [f"dim/{n}" for n in pipeline.DIMENSIONS] + ["dwd/fact_open_cart", "dws/sum_user_login_td"] + [
+        f"dws/{n}" for n in (*pipeline.TRAILING, *pipeline.TO_DATE, "sum_coupon_order_30d", "sum_activity_order_30d")
+    ] + [f"ads/{n}" for n in pipeline.REPORTS]
+    assert [(n, d) for n in names for d in days if not load.exists(f"{n}/dt={d}")] == []
+
+    def rows():
+        parts = [load.read(f"{n}/dt={days[-1]}") for n in names]
+        found = [df.select(F.lit(n).alias("name"), F.to_json(F.struct(*df.columns)).alias("row")) for n, df in zip(names, parts)]
+        return sorted(map(tuple, reduce(DataFrame.unionByName, found).collect()))
+
+    at_once = rows()
+    load.rerun_day(days[-1])
+    assert rows() == at_once
