@@ -381,26 +381,36 @@ def bootstrap_load(spark: SparkSession, root: str, warehouse: str | None = None)
     return load_summary(load)
 
 
-def daily_load(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """First load, then the next business day as a daily load; returns rows per table and day."""
-    from daybook.config import shift
+def _load_up_to(spark: SparkSession, root: str, warehouse: str | None, day: str | None):
+    """A stored warehouse that has loaded every delivery before ``day`` (default: the latest) and then that day."""
+    from daybook.config import days_between, shift
+
+    load, first = _load(spark, root, warehouse), raw.first_delivery_day(spark, root)
+    day = day or raw.latest_delivery_day(spark, root)
+    if day <= first:
+        raise ValueError(f"{day} is not after the first delivery day {first}; use bootstrap_load")
+    load.bootstrap(first, settle_days=len(days_between(first, shift(day, -1))) - 1)
+    load.run_day(day)
+    return load, day
+
+
+def daily_load(spark: SparkSession, root: str, warehouse: str | None = None, day: str | None = None) -> DataFrame:
+    """The daily load of ``day`` (default: the latest delivery) on top of all deliveries before it.
+
+    Those are built in one first load, which keeps trailing summaries and reports of its last day only
+    (``backfill_days`` keeps them for every day).  Returns rows per stored table and day.
+    """
     from daybook.plans.pipeline import load_summary
 
-    load = _load(spark, root, warehouse)
-    last = load.bootstrap(raw.first_delivery_day(spark, root))
-    load.run_day(shift(last, 1))
-    return load_summary(load)
+    return load_summary(_load_up_to(spark, root, warehouse, day)[0])
 
 
-def rerun_day(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """First load, one daily load, then a rerun of that day; tables end as if it ran once."""
-    from daybook.config import shift
+def rerun_day(spark: SparkSession, root: str, warehouse: str | None = None, day: str | None = None) -> DataFrame:
+    """The daily load of ``day`` (default: the latest delivery), then a rerun of it; tables end as if it ran once."""
     from daybook.plans.pipeline import load_summary
 
-    load = _load(spark, root, warehouse)
-    last = load.bootstrap(raw.first_delivery_day(spark, root))
-    load.run_day(shift(last, 1))
-    load.rerun_day(shift(last, 1))
+    load, day = _load_up_to(spark, root, warehouse, day)
+    load.rerun_day(day)
     return load_summary(load)
 
 

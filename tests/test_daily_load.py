@@ -118,3 +118,15 @@ def test_days_built_in_one_pass_equal_their_daily_load(spark, small_tables):
     at_once = rows()
     load.rerun_day(days[-1])
     assert rows() == at_once
+
+
+@pytest.mark.parametrize(("day", "expected"), [(None, "2026-12-31"), ("2026-11-20", "2026-11-20")])
+def test_a_daily_load_follows_all_deliveries_before_it(spark, small_tables, monkeypatch, day, expected):
+    done = []
+    monkeypatch.setattr(pipeline.DailyLoad, "bootstrap", lambda _, first, settle_days=2: done.append(C.shift(first, settle_days)))
+    monkeypatch.setattr(pipeline.DailyLoad, "run_day", lambda _, day: done.append(day))
+    monkeypatch.setattr(pipeline.DailyLoad, "rerun_day", lambda _, day: done.append(day))
+    monkeypatch.setattr(pipeline, "load_summary", lambda load: None)
+    jobs.daily_load(spark, small_tables, day=day)
+    jobs.rerun_day(spark, small_tables, day=day)
+    assert done == [C.shift(expected, -1), expected] * 2 + [expected]
