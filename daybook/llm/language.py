@@ -69,16 +69,17 @@ class LanguageFilters:
 
 
 def fit(labelled: DataFrame, rows: int = 20_000, text_column: str = "text", language_column: str = "lang",
-        typical: float = 3.0) -> LanguageFilters:
-    """Filters learned from about ``rows`` labelled documents, chosen by the hash of their text.
+        typical: float = 3.0, id_column: str = "doc_id") -> LanguageFilters:
+    """Filters learned from about ``rows`` labelled documents, chosen by the hash of their ids.
 
     An n-gram is typical of a language if its share there is at least ``1 / typical`` of its
     largest share in any language.  Rows without a text or a language teach nothing.  What
     reaches the driver are the filters' slots, not n-grams.
     """
-    known = labelled.select(labelled[text_column].alias("text"), labelled[language_column].alias("language")).dropna()
+    known = labelled.select(labelled[text_column].alias("text"), labelled[language_column].alias("language"),
+                            F.pmod(F.xxhash64(labelled[id_column]), F.lit(1 << 30)).alias("draw")).dropna()
     total = max(1, known.count())
-    chosen = known.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(min(1, rows / total) * (1 << 30)))
+    chosen = known.filter(F.col("draw") < int(min(1, rows / total) * (1 << 30)))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

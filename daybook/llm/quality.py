@@ -153,10 +153,10 @@ def learn(x: dict[str, np.ndarray], poor: np.ndarray, precision: float = 0.9, le
     return rules
 
 
-def fit(labelled: DataFrame, rows: int = 50_000, label_column: str = "quality", **settings) -> list[Rule]:
-    """Rules from ``statistics`` with a label (1 good, 0 poor); about ``rows`` rows, chosen by hash, reach the driver."""
+def fit(labelled: DataFrame, rows: int = 50_000, label_column: str = "quality", id_column: str = "doc_id", **settings) -> list[Rule]:
+    """Rules from ``statistics`` with a label (1 good, 0 poor); about ``rows`` rows, chosen by the hash of their ids, reach the driver."""
     of = labelled.select(*(c.alias(k) for k, c in measures().items()), labelled[label_column].cast("int").alias("label"),
-                         F.pmod(F.xxhash64(*COUNTS), F.lit(1 << 30)).alias("draw")).filter("label is not null")
+                         F.pmod(F.xxhash64(labelled[id_column]), F.lit(1 << 30)).alias("draw")).filter("label is not null")
     share = int(min(1, rows / max(1, of.count())) * (1 << 30))
     sample = of.filter(F.col("draw") < share).orderBy("draw", *measures()).toPandas()
     return learn({k: sample[k].to_numpy(float) for k in measures()}, sample["label"].to_numpy() == 0, **settings)

@@ -162,6 +162,14 @@ def test_a_sentence_gives_a_document_away():
     assert score > 0.9 and worst == "Rudely said!" and model.score("") == (0.0, None)
 
 
+def test_copies_of_one_text_are_drawn_one_by_one(spark, monkeypatch):
+    """Both samples keep to their size on 3,000 copies of a text made up for the test."""
+    copies = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("the same few words").alias("text"), F.lit("en").alias("lang"))
+    monkeypatch.setattr(quality, "learn", lambda x, poor: len(poor))
+    assert 200 < quality.fit(quality.statistics(copies).withColumn("quality", F.lit(1)), rows=300) < 400
+    assert language.fit(copies, rows=300).languages == ["en"]
+
+
 @pytest.mark.parametrize("table", ["odd", "nothing"])
 def test_odd_rows_keep_their_number(request, spark, table):
     """Nulls, repeated rows, repeated ids and clashing names: one result row per input row, none for an empty table."""
