@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm import exact_copies, language, mixing, near_copies, packing, passages, quality, sharding, toxicity, web_archive
+from daybook.llm import (
+    exact_copies,
+    language,
+    mixing,
+    near_copies,
+    packing,
+    passages,
+    periodic_runs,
+    quality,
+    sharding,
+    toxicity,
+    vector_codes,
+    web_archive,
+)
 from daybook.llm.text import filled, fold, stored, table
 from daybook.session import scratch_folder
 
@@ -102,3 +116,24 @@ def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a mix of all sources by weight takes."""
     return mixing.words_taken(mixing.draws(table(spark, root, "documents"))).select(
         F.col("id").alias("doc_id"), "size", "source_size", "target", "taken")
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Eight-byte codes of all vectors with their errors, also summed over each label."""
+    coded, books = vector_codes.compress(table(spark, root, "embeddings"), parts=8, entries=16, rounds=6)
+    coded = coded.select("row.vec_id", "row.label", "code", "error")
+    sums = coded.groupBy(F.struct("label").alias("group")).agg(F.sum("error").alias("label_error"))  # a struct equals another with a null
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(sums, F.struct("label") == sums["group"]).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's strongest periodic run, and checksums of all its runs and of its text without their repetitions."""
+    found = periodic_runs.collapse_runs(docs).withColumn("top", periodic_runs.strongest())
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    listed = F.when(F.size("runs") > 0, F.concat(F.array_join(lines, "\n"), F.lit("\n"))).otherwise("")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
