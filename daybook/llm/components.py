@@ -5,20 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.llm.hot_keys import looked_up
 from daybook.llm.text import stored
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+#: A node with more than this fraction of all links has them spread over several tasks.
+SPLITS = 1000
+
+
+def _large_star(edges: DataFrame, total: int) -> DataFrame:
     """Every node's larger neighbours link to the smallest of the node and its neighbours."""
     both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("least"))
-    return both.join(least, "a").filter(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("least").alias("b"))
+    least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("least"), F.count("*").alias("n"))
+    return looked_up(both, least, ["a"], ["b"], 2 * total, SPLITS).filter(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("least").alias("b"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, total: int) -> DataFrame:
     """Every node and its smaller neighbours link to the smallest of them."""
-    least = edges.groupBy("a").agg(F.min("b").alias("least"))
-    smaller = edges.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    least = edges.groupBy("a").agg(F.min("b").alias("least"), F.count("*").alias("n"))
+    smaller = looked_up(edges, least, ["a"], ["b"], total, SPLITS).select(F.col("b").alias("a"), F.col("least").alias("b"))
     return smaller.filter(F.col("a") != F.col("b")).union(least.select("a", F.col("least").alias("b"))).distinct()
 
 
@@ -36,4 +41,4 @@ def components(links: DataFrame) -> DataFrame:
         if state == before or not state[0]:
             named = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
             return named.union(edges.select("b", "b")).distinct()
-        before, edges = state, stored(_small_star(_large_star(edges)))
+        before, edges = state, stored(_small_star(_large_star(edges, state[0]), state[0]))

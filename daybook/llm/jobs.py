@@ -13,6 +13,7 @@ from daybook.llm import (
     language,
     mixing,
     near_copies,
+    near_vectors,
     packing,
     passages,
     periodic_runs,
@@ -118,6 +119,11 @@ def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
         F.col("id").alias("doc_id"), "size", "source_size", "target", "taken")
 
 
+def linked_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """How many vectors each is linked with at a cosine of 0.9 or more, and its group."""
+    return near_vectors.near_vectors(table(spark, root, "embeddings"), least=0.9)
+
+
 def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Eight-byte codes of all vectors with their errors, also summed over each label."""
     coded, books = vector_codes.compress(table(spark, root, "embeddings"), parts=8, entries=16, rounds=6)

@@ -19,12 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from daybook.llm.hot_keys import looked_up
 from daybook.llm.text import filled, stored
 from daybook.llm.words import Words, slices, sliding_least
 
 KEY = ["id", "text_hash"]
-#: A seed or window with more than this fraction of all rows is split over several tasks.
-SPLITS = 10_000
 
 
 def _seeds(words: Words, hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -98,20 +97,6 @@ def factors(at: np.ndarray, source: list, window: int) -> list[tuple[int, int, o
     return out
 
 
-def _looked_up(rows: DataFrame, found: DataFrame, keys: list[str], total: int) -> DataFrame:
-    """``rows`` joined with ``found``, which has one row and the number of rows (``n``) for each key.
-
-    A key of more than 1 / SPLITS of the ``total`` rows is cut into parts of about that size by the
-    hash of the document.  There can be fewer than SPLITS such keys, so their list is small at any scale.
-    """
-    found = found.withColumn("parts", F.ceil(F.col("n") * SPLITS / F.lit(max(1, total))).cast("int")).drop("n")
-    frequent = found.filter(F.col("parts") > 1).select(*keys, "parts")
-    part = F.pmod(F.xxhash64(*KEY), F.coalesce("parts", F.lit(1)))
-    rows = rows.join(F.broadcast(frequent), keys, "left").withColumn("part", part).drop("parts")
-    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts").cast("long") - 1))
-    return rows.join(found.withColumn("part", parts).drop("parts"), [*keys, "part"]).drop("part")
-
-
 def remove_repeats(docs: DataFrame, window: int = 50, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Each row's id, n_words, n_removed, spans and kept, its words that are left, joined by spaces.
 
@@ -136,14 +121,14 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_column: str = "doc_id",
         F.col("low") < F.col("high")).drop("high")
     # A document can repeat a window only if another with a smaller id has its seed.
     later = F.when(F.col("id") > F.col("low"), F.col("seed"))
-    wanted = _looked_up(seeds, shared, ["seed"], total).groupBy(*KEY).agg(
+    wanted = looked_up(seeds, shared, ["seed"], KEY, total).groupBy(*KEY).agg(
         F.collect_set("seed").alias("seeds"), F.collect_set(later).alias("later"))
     candidates = rows.join(wanted, KEY, "left")  # an outer join as below, so that texts are shuffled once
 
     hashes = ["hash", "hash_too"]
     sources = _windows(candidates, window, "seeds").groupBy(*hashes).agg(F.min("id").alias("source"), F.max("id").alias("last"), F.count("*").alias("n")).filter(
         F.col("source") < F.col("last")).drop("last")
-    known = _looked_up(_windows(candidates, window, "later"), sources, hashes, total).filter(F.col("source") < F.col("id")).groupBy(*KEY).agg(
+    known = looked_up(_windows(candidates, window, "later"), sources, hashes, KEY, total).filter(F.col("source") < F.col("id")).groupBy(*KEY).agg(
         F.array_sort(F.collect_set(F.struct("at", "source"))).alias("known"), F.lit(False).alias("copy"))
 
     parsed = rows.join(known.union(copies).dropDuplicates(KEY), KEY, "left").drop("text_hash")

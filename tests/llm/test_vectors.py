@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from daybook.llm import vector_codes
+from daybook.llm import flat_graph, near_vectors, vector_codes
 
 ODD = [None, [], [0.5] * 15 + [None], [0.5] * 15 + [math.nan], [0.5] * 15 + [math.inf]]
 
@@ -62,3 +62,42 @@ def test_codes_of_few_odd_and_no_vectors(spark):
         assert coded.count() == 0 and books.size == 0
     with pytest.raises(ValueError, match="equal parts"):
         vector_codes.compress(_frame(spark, few), parts=3)
+
+
+def _plain_links(rows, least):
+    """(links, smallest id reachable, kept) of each row by comparing all pairs; ids are unique."""
+    unit = {i: np.float32(v).astype(float) / np.linalg.norm(np.float32(v).astype(float)) for i, v, *_ in rows
+            if v and all(x is not None and math.isfinite(x) for x in v) and any(v)}
+    ids = sorted(unit)
+    linked = np.array([unit[i] for i in ids]) @ np.array([unit[i] for i in ids]).T >= least
+    np.fill_diagonal(linked, False)
+    name = np.arange(len(ids))
+    for _ in ids:
+        before, name = name, np.minimum(name, np.where(linked, name[None, :], len(ids)).min(axis=1))
+        if (before == name).all():
+            break
+    out = {i: (0, i, True) for i, *_ in rows}
+    return out | {i: (int(linked[k].sum()), ids[name[k]], name[k] == k) for k, i in enumerate(ids)}
+
+
+@pytest.mark.parametrize("sample", [8192, 150])
+def test_links_equal_those_of_all_pairs(spark, vectors, monkeypatch, sample):
+    monkeypatch.setattr(near_vectors, "SAMPLE", sample)
+    monkeypatch.setattr(near_vectors, "REGION", 100)
+    monkeypatch.setattr(near_vectors, "BLOCK", 30)
+    monkeypatch.setattr(flat_graph, "CLUSTER", 60)
+    for least in (0.9, 0.97):
+        found = near_vectors.near_vectors(_frame(spark, vectors).repartition(4), least=least, recall=0.999).collect()
+        expected = _plain_links(vectors, least)
+        right = sum((r.n_links, r.component_id, r.kept) == expected[r.vec_id] for r in found)
+        assert len(found) == len(vectors) and right >= 0.98 * len(vectors), right
+        assert all(r.n_links <= expected[r.vec_id][0] for r in found)
+        assert sum(r.n_links for r in found) >= 0.99 * sum(n for n, *_ in expected.values())
+
+
+def test_links_of_few_odd_and_no_vectors(spark):
+    few = [(3, [1.0, 0.0], 1, None), (None, [2.0, 0.1], 1, None), (3, [1.0, 0.0], 1, None), (4, [0.0, 1.0], 1, None), (5, [1.0], 1, None), (1, [0.0, 0.0], 1, None), (2, None, 1, None)]
+    found = near_vectors.near_vectors(_frame(spark, few)).collect()
+    assert sorted((r.vec_id or 0, r.n_links, r.component_id, r.kept) for r in found) == [
+        (0, 2, 3, False), (1, 0, 1, True), (2, 0, 2, True), (3, 2, 3, False), (3, 2, 3, True), (4, 0, 4, True), (5, 0, 5, True)]
+    assert near_vectors.near_vectors(_frame(spark, [])).count() == 0
