@@ -1,12 +1,12 @@
-"""Repeated passages by relative Lempel-Ziv parsing.
-
-Every document is parsed against the documents with smaller ids, the reference blocks.  A
-document whose words equal an earlier one's is a single factor.  The others are indexed by
-seeds: of each window of words, the least hash among its shorter grams, so that equal
-windows have equal seeds.  Only windows whose seed occurs in several blocks are looked up.
-The parse then goes from left to right: a factor runs on while its windows occur in an
-earlier document, and the windows across the boundary between two factors are looked up as
-well, so no shared window is missed.  Factors of at least a window are duplicate spans.
+"""Passages of a document that earlier documents have, found by a distributed join of hashed windows.
+
+The documents with smaller ids are the reference.  A document whose words equal an earlier
+one's is a single factor.  The others are indexed by seeds: of each window of words, the
+least hash among its shorter grams, so that equal windows have equal seeds.  Only windows
+whose seed occurs in several documents are hashed and joined; each gets the smallest id that
+has it.  Neighbouring windows with the same source are then merged into factors, the spans
+that repeat.  Where the smallest id changes inside one copied passage, it is given as several
+overlapping factors.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from daybook.llm.hot_keys import looked_up
 from daybook.llm.text import filled, stored
-from daybook.llm.words import Words, slices, sliding_least
+from daybook.llm.words import Words, sequence_hash, slices, sliding_least, word_lists
 
 KEY = ["id", "text_hash"]
 
@@ -51,7 +51,7 @@ def _index(docs: DataFrame, window: int) -> DataFrame:
                 ends = np.cumsum([0, *map(len, own)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch["id"][low:high], batch["text_hash"][low:high], pa.array(np.diff(words.first).astype(np.int64)),
-                     *(pa.array(words.whole(hashes, b).view(np.int64)) for b in (0, 1)),
+                     *(pa.array(half, pa.int64()) for half in zip(*(sequence_hash(batch["text"][i].as_py()) for i in range(low, high)), strict=True)),
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(own)))], schema.names)
 
     return docs.mapInArrow(indexed, schema)
@@ -140,18 +140,26 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_column: str = "doc_id",
         for batch in batches:
             n, removed, spans, kept = [], [], [], []
             for text, known, copy in zip(batch["text"], batch["known"], batch["copy"].to_pylist(), strict=True):
-                words = text.as_py().split()
-                found = []
+                text, found = text.as_py(), []
                 if copy:
-                    found = [(0, len(words), known.values.field("source")[0].as_py())]
+                    found = [(0, sum(map(len, word_lists(text))), known.values.field("source")[0].as_py())]
                 elif copy is not None:
                     found = factors(known.values.field("at").to_numpy(), known.values.field("source").to_pylist(), window)
-                left, at = [], 0
-                for start, stop, _ in found:
-                    left += words[at:start]
-                    at = max(at, stop)
-                left += words[at:]
-                n.append(len(words)), removed.append(len(words) - len(left)), kept.append(b" ".join(left))
+                left, total, gone = [], 0, 0
+                for words in word_lists(text):
+                    at, stays = 0, []
+                    while gone < len(found) and found[gone][0] < total + len(words):
+                        start, stop = (x - total for x in found[gone][:2])
+                        stays += words[at : max(at, start)]
+                        at = max(at, min(stop, len(words)))
+                        if stop > len(words):  # it goes on in the next list
+                            break
+                        gone += 1
+                    stays += words[at:]
+                    total += len(words)
+                    if stays:
+                        left.append((len(stays), b" ".join(stays)))
+                n.append(total), removed.append(total - sum(count for count, _ in left)), kept.append(b" ".join(x for _, x in left))
                 spans.append([{"start": a, "stop": b, "source": s} for a, b, s in found])
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], pa.array(n, pa.int64()), pa.array(removed, pa.int64()),

@@ -125,10 +125,13 @@ def _best_condition(x: dict[str, np.ndarray], poor: np.ndarray, inside: np.ndarr
     return best, found
 
 
-def learn(x: dict[str, np.ndarray], poor: np.ndarray, precision: float = 0.9, least: int = 5, most_rules: int = 20, seed: int = 0) -> list[Rule]:
-    """Rules in the order found; each holds ``precision`` on rows kept aside for pruning, and covers ``least`` poor ones."""
-    rules, left, random = [], np.ones(len(poor), bool), np.random.default_rng(seed)
-    while len(rules) < most_rules and (poor & left).sum() >= least:
+def learn(x: dict[str, np.ndarray], poor: np.ndarray, precision: float = 0.9, least: int = 5, most_rules: int = 20, tries: int = 10, seed: int = 0) -> list[Rule]:
+    """Rules in the order found; each holds ``precision`` on rows kept aside for pruning, and covers ``least`` poor ones.
+
+    A rule that fails is dropped and the rows are split anew; learning ends after ``tries`` failures in a row.
+    """
+    rules, left, random, failed = [], np.ones(len(poor), bool), np.random.default_rng(seed), 0
+    while len(rules) < most_rules and failed < tries and (poor & left).sum() >= least:
         grow = left & (random.random(len(poor)) < 2 / 3)
         prune = left & ~grow
         rule, inside = Rule(), grow.copy()
@@ -147,9 +150,10 @@ def learn(x: dict[str, np.ndarray], poor: np.ndarray, precision: float = 0.9, le
         hit = left & Rule(pruned).covers(x, len(poor)) if pruned else np.zeros(len(poor), bool)
         aside = hit & prune
         if poor[hit].sum() < least or poor[hit].mean() < precision or aside.any() and poor[aside].mean() < precision:
-            break
+            failed += 1
+            continue
         rules.append(Rule(pruned))
-        left &= ~hit
+        left, failed = left & ~hit, 0
     return rules
 
 

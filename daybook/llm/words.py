@@ -1,12 +1,15 @@
 """Words of whole Arrow batches as numpy arrays: boundaries, hashes and hashes of word windows.
 
-A word is a run of bytes other than the space and the controls 0x09 to 0x0D.  All
-hashes are polynomials modulo 2**64 built from running sums, so a window of any
-length costs one subtraction, and every value is scrambled before use.
+A word is a run of bytes other than the space and the controls 0x09 to 0x0D.  Words and
+windows have polynomial hashes modulo 2**64 built from running sums, so a window costs one
+subtraction, and every value is scrambled before use.  Over a thousand items or more such
+polynomials can be made to collide, so whole texts have a hash of another kind.
 """
 
 from __future__ import annotations
 
+import re
+import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -75,10 +78,18 @@ class Words:
     first: np.ndarray
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word."""
-        up, down = _BYTES.upto(len(self.data) + 1)
-        sums = running_sum(BYTE_CODES[self.data] * up[: len(self.data)])
-        out = scrambled((sums[self.end] - sums[self.start]) * down[self.start])
+        """A 64-bit hash of each word, worked out about SLICE_BYTES at a time."""
+        out, low = np.zeros(len(self.start), np.uint64), 0
+        while low < len(out):
+            begin = self.start[low]
+            high = max(low + 1, int(np.searchsorted(self.end, begin + SLICE_BYTES, "right")))
+            start, end = self.start[low:high] - begin, self.end[low:high] - begin
+            if end[0] <= LONG_WORD or high > low + 1:
+                data = self.data[begin : begin + end[-1]]
+                up, down = _BYTES.upto(len(data) + 1)
+                sums = running_sum(BYTE_CODES[data] * up[: len(data)])
+                out[low:high] = scrambled((sums[end] - sums[start]) * down[start])
+            low = high
         for i in np.flatnonzero(self.end - self.start > LONG_WORD):
             out[i] = xxhash.xxh64_intdigest(self.data[self.start[i] : self.end[i]].tobytes(), seed=1)
         return out
@@ -98,11 +109,27 @@ class Words:
         at = np.flatnonzero(inside)
         return at, values[at]
 
-    def whole(self, hashes: np.ndarray, base: int = 0) -> np.ndarray:
-        """A hash of each text's whole sequence of words."""
-        up, down = _WORDS[base].upto(len(hashes) + 1)
-        sums = running_sum(hashes * up[: len(hashes)])
-        return scrambled((sums[self.first[1:]] - sums[self.first[:-1]]) * down[self.first[:-1]] + np.diff(self.first).astype(np.uint64))
+
+_GAP = re.compile(rb"[ \t-\r]")
+
+
+def word_lists(text: bytes, size: int = SLICE_BYTES) -> Iterator[list[bytes]]:
+    """The words of a text in lists of about ``size`` bytes; no word is cut."""
+    at = 0
+    while at < len(text):
+        gap = _GAP.search(text, at + size) if at + size < len(text) else None
+        stop = gap.start() if gap else len(text)
+        yield text[at:stop].split()
+        at = stop
+
+
+def sequence_hash(text: bytes) -> tuple[int, int]:
+    """Two signed 64-bit halves of a hash of all words of a text in order."""
+    whole = xxhash.xxh3_128()
+    for words in word_lists(text):
+        if words:
+            whole.update(b" ".join(words) + b" ")
+    return struct.unpack("<qq", whole.digest())
 
 
 def words_of(data: np.ndarray, offsets: np.ndarray) -> Words:

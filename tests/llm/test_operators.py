@@ -8,12 +8,13 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from daybook.llm import components, exact_copies, jobs, language, mixing, near_copies, packing, passages, quality, sharding, toxicity, web_archive
+from daybook.llm import components, exact_copies, jobs, language, mixing, near_copies, packing, passages, quality, sharding, toxicity, web_archive, words
 from daybook.session import scratch_folder
 
 
@@ -80,6 +81,60 @@ def test_repeated_passages(docs, texts):
     assert all(s.source < r.doc_id for r in found for s in r.spans)
 
 
+def test_documents_that_defeat_a_polynomial_hash_stay_apart(spark):
+    """Two words in Thue-Morse order and their complement, made up for the test: only windows that both hold go."""
+    order = [i.bit_count() % 2 for i in range(2048)]
+    texts = [" ".join("ab"[x] for x in order), " ".join([*(f"w{i}" for i in range(10)), *("ba"[x] for x in order)]), " ".join("ba"[x] for x in order)]
+    known = {tuple(texts[0].split()[k : k + 50]) for k in range(1999)}
+    own = texts[1].split()
+    gone = {k + j for k in range(len(own) - 49) if tuple(own[k : k + 50]) in known for j in range(50)}
+    found = passages.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_removed for r in found} == {0: 0, 1: len(gone), 2: 2048}
+
+
+def test_long_texts_are_read_in_pieces(monkeypatch):
+    """A word longer than a piece, and words at its edges, are neither cut nor lost."""
+    text = b"".join(b"%d " % i + b"x" * (i % 97) + b"\n\t" for i in range(3000)) + b"y" * 5000 + b" end"
+    words_ = words.words_of(*words.bytes_of(pa.array([text])))
+    whole = words_.hashes()
+    monkeypatch.setattr(words, "SLICE_BYTES", 300)
+    assert (words_.hashes() == whole).all()
+    assert [w for part in words.word_lists(text, 300) for w in part] == text.split()
+
+
+def test_counts_of_quality(spark, docs, texts):
+    expected = {}
+    for i, text, *_ in texts:
+        own, seen, repeated = (text or "").encode().split(), Counter(), set()
+        windows = [tuple(own[k : k + 8]) for k in range(len(own) - 7)]
+        seen.update(windows)
+        for k, w in enumerate(windows):
+            repeated |= set(range(k, k + 8)) if seen[w] > 1 else set()
+        lines = [line for line in (text or "").encode().split(b"\n") if line.split()]
+        expected[i] = (len(own), sum(len(w.decode()) for w in own), sum(c in "#*$%&|<>" for c in text or ""), len(lines) - len(set(lines)), len(repeated))
+    found = quality.statistics(docs).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words").collect()
+    assert {r[0]: tuple(r[1:]) for r in found} == expected
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_every_split_finds_rules(labelled_counts, seed):
+    """Learned on half of few labelled documents, the rules hold on the other half."""
+    x, poor = labelled_counts
+    half = np.arange(len(poor)) % 2 == 0
+    rules = quality.learn({k: v[half] for k, v in x.items()}, poor[half], seed=seed)
+    marked = np.any([r.covers(x, len(poor)) for r in rules] or [np.zeros(len(poor), bool)], axis=0)
+    assert marked[~half & poor].mean() > 0.8 and marked[~half & ~poor].mean() < 0.1
+
+
+@pytest.fixture(scope="module")
+def labelled_counts(spark, data_root):
+    root = os.path.join(data_root, "sf0.01")
+    labels = spark.read.parquet(f"{root}/labels.parquet").filter("quality is not null").select("doc_id", "quality")
+    counted = quality.statistics(spark.read.parquet(f"{root}/documents.parquet")).join(labels, "doc_id").orderBy("doc_id")
+    rows = counted.select("quality", *(c.alias(k) for k, c in quality.measures().items())).toPandas()
+    return {k: rows[k].to_numpy(float) for k in quality.measures()}, rows["quality"].to_numpy() == 0
+
+
 def test_archive_round_trip(spark, docs, texts):
     folder = scratch_folder(spark, "archive-test")
     web_archive.write_archive(docs.select("doc_id", F.lit("http://x/\r\ny").alias("url"), "text"), folder, "doc_id", "url", "text")
