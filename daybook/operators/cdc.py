@@ -60,13 +60,14 @@ def match_day() -> Column:
 def one_per_key(df: DataFrame, *keys: str) -> DataFrame:
     """Keep one row per key: the latest change (greatest ``ts``, then ``operate_time``, then content).
 
-    An aggregate rather than a window, so a key with many rows is reduced
-    map-side before the shuffle.
+    Of one change delivered on several days the earliest delivery (``dt``, where the rows have it) stays.
+    An aggregate rather than a window, so a key with many rows is reduced map-side before the shuffle.
     """
     others = [c for c in df.columns if c not in keys]
+    earliest = [(-F.unix_date("dt")).alias("earliest")] if "dt" in df.columns else []
     return (
         df.groupBy(*keys)
-        .agg(F.max_by(F.struct(*others), latest_change_order()).alias("_w"))
+        .agg(F.max_by(F.struct(*others), F.struct(latest_change_order().alias("latest"), *earliest)).alias("_w"))
         .select(*keys, "_w.*")
     )
 

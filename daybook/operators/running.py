@@ -78,6 +78,18 @@ def distinct_by_day(daily: DataFrame, groups: list[str], item: str, first: str,
     return spread(running.where(F.col(alias) > 0), first, last).select("dt", *keys, alias)
 
 
+def totals_by_day(daily: DataFrame, key: str, first_seen: str, last_seen: str, measures: list[tuple[str, str]], first: str,
+                  last: str) -> DataFrame:
+    """Lifetime totals (name, summed column) per key for every day from ``first`` to ``last``, with the first and latest day so far."""
+    types, window = dict(daily.dtypes), so_far([key])
+    changes = daily.where(F.col("dt") <= _date(last)).groupBy(key, F.col("dt").alias("_from")).agg(
+        *[F.sum(source).alias(source) for _, source in measures])
+    running = changes.select(
+        key, "_from", until_next([key]).alias("_to"), F.min("_from").over(window).alias(first_seen), F.col("_from").alias(last_seen),
+        *[F.coalesce(F.sum(source).over(window), F.lit(0)).cast(types[source]).alias(name) for name, source in measures])
+    return spread(running, first, last).select("dt", key, first_seen, last_seen, *[name for name, _ in measures])
+
+
 def onto_days(df: DataFrame, first: str, last: str, col: str = "dt", horizons: tuple[int, ...] = C.HORIZONS) -> DataFrame:
     """Copy each row to every day of ``[first, last]`` (``as_of``) and horizon (``recent_days``) that holds its own day.
 

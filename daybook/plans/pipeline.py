@@ -22,15 +22,18 @@ the user history from its state on the day before, however often it runs.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook import config as C
+from daybook.operators.horizons import day_range
 from daybook.plans import dimensions as dims
 from daybook.plans import reports, summaries as sums
 from daybook.plans.warehouse import Warehouse
-from daybook.session import path_exists
+from daybook.plans.trade import open_cart_fact, open_carts_by_day
+from daybook.session import matching_paths, path_exists
 from daybook.sources import feed as feedlib
 from daybook.sources import raw
 from daybook.plans import traffic
@@ -58,6 +61,17 @@ REPORTS = ["report_traffic_by_channel", "report_page_path", "report_user_change"
            "report_user_stats", "report_user_funnel", "report_new_buyers", "report_repeat_purchase_by_brand",
            "report_trade_by_brand", "report_trade_by_category", "report_trade_stats", "report_order_by_province",
            "report_coupon_stats", "report_activity_stats", "report_cart_top3_by_category"]
+#: Stored tables that the reports read.
+REPORTED = [
+    "dim/dim_sku", "dwd/fact_open_cart", "dwd/fact_page_view", "dwd/fact_registration",
+    "dws/sum_activity_order_30d", "dws/sum_coupon_order_30d", "dws/sum_device_page_1d",
+    "dws/sum_device_page_nd", "dws/sum_province_order_1d", "dws/sum_province_order_nd", "dws/sum_session_1d",
+    "dws/sum_user_cart_add_1d", "dws/sum_user_cart_add_nd", "dws/sum_user_login_td", "dws/sum_user_order_1d",
+    "dws/sum_user_order_nd", "dws/sum_user_order_td", "dws/sum_user_payment_1d", "dws/sum_user_payment_nd",
+    "dws/sum_user_payment_td", "dws/sum_user_refund_1d", "dws/sum_user_refund_nd",
+    "dws/sum_user_sku_order_1d", "dws/sum_user_sku_order_nd", "dws/sum_user_sku_refund_1d",
+    "dws/sum_user_sku_refund_nd",
+]
 TO_DATE = {
     "sum_user_order_td": ("sum_user_order_1d", "order_date_first", "order_date_last", sums.ORDER_TD),
     "sum_user_payment_td": ("sum_user_payment_1d", "payment_date_first", "payment_date_last", sums.PAYMENT_TD),
@@ -74,7 +88,6 @@ class DailyLoad:
         self.raw_root = raw_root
         self.warehouse = warehouse.rstrip("/")
         self.lookback = lookback
-        self._opened: dict[str, DataFrame] | None = None
 
     # ---- storage -------------------------------------------------------------------------
 
@@ -85,11 +98,7 @@ class DailyLoad:
         return path_exists(self.spark, self.path(name))
 
     def read(self, name: str) -> DataFrame:
-        if self._opened is None:
-            return self.spark.read.parquet(self.path(name))
-        if name not in self._opened:
-            self._opened[name] = self.spark.read.parquet(self.path(name))
-        return self._opened[name]
+        return self.spark.read.parquet(self.path(name))
 
     def read_days(self, name: str, first: str, last: str) -> DataFrame:
         """Partitions ``[first, last]`` of a table (literal bounds prune the scan)."""
@@ -97,6 +106,11 @@ class DailyLoad:
             (F.col("dt") >= F.lit(first).cast("date")) & (F.col("dt") <= F.lit(last).cast("date"))
         )
 
+    def read_all(self, names: list[str]) -> dict[str, DataFrame]:
+        """Several tables by name, opened side by side: listing the days of each takes a while."""
+        with ThreadPoolExecutor(max_workers=self.concurrency) as pool:
+            return dict(zip(names, pool.map(self.read, names), strict=True))
+
     def write_day(self, df: DataFrame, name: str, day: str) -> None:
         """Replace partition ``dt = day`` (an empty result leaves an empty partition)."""
         out = df.drop("dt") if "dt" in df.columns else df
@@ -117,6 +131,19 @@ class DailyLoad:
             empty = df.where(F.lit(False)).drop(column)
             empty.write.mode("overwrite").parquet(f"{self.path(name)}/{column}={empty_day}")
 
+    def write_range(self, df: DataFrame, name: str, first: str, last: str) -> None:
+        """Replace the partitions of all days in ``[first, last]``; a day without rows leaves an empty partition."""
+        if first == last:
+            return self.write_day(df, name, last)
+        self.write_days(df, name, empty_day=last, keep_others=True)
+        written = {path.rpartition("dt=")[2] for path in matching_paths(self.spark, f"{self.path(name)}/dt=*")}
+        for day in set(C.days_between(first, last)) - written:
+            self.write_day(df.where(F.lit(False)), name, day)
+
+    def _write_built(self, make, name: str, first: str, last: str) -> None:
+        """Plan a table in the thread that writes it: planning many tables one after another would take longer than the writes."""
+        self.write_range(make(), name, first, last)
+
     def write_all(self, writes: list[tuple]) -> None:
         """Run independent writes concurrently; Spark schedules their jobs side by side.
 
@@ -189,14 +216,13 @@ class DailyLoad:
         Facts from the copy are filed by event day.
 
         With ``last``, the deliveries after the window up to that day are loaded too.  The facts,
-        one-day summaries and user history of all days are built in the same pass; each day after
-        the window then gets its own dimensions, states, trailing and lifetime summaries and
-        reports, as its daily load writes them.  Returns the last day loaded.
+        one-day summaries and user history of all days are built in the same pass.  Open carts, trailing
+        and lifetime summaries and reports of every day from the end of the window on follow, one job
+        for all days of a table, with the rows that each daily load would write.  Returns the last day loaded.
         """
         settled = C.shift(first_day, settle_days)
         day = last or settled
         settled = min(settled, day)
-        served = C.days_between(settled, day)
         self._land_deliveries(first_day, day, lambda df, name, last: self.write_days(df, name, empty_day=last))
         self.write_all([(self._write_copies, raw.read_table(self.spark, self.raw_root, name), f"ods/{name}", settled, day)
                         for name in raw.SNAPSHOTS])
@@ -206,32 +232,23 @@ class DailyLoad:
         wh.dim_province.write.mode("overwrite").parquet(self.path("dim/dim_province"))
         self.write_days(wh.dim_user_history, "dim/dim_user_history", "end_date", empty_day=C.OPEN_END_DATE)
         self.write_all([(self.write_days, getattr(wh, name), f"dwd/{name}", "dt", day) for name in FACTS])
-        self._fold_current_state(None, settled, first_day)
+        changes = self._changes(first_day, day)
+        # The next load starts from the latest state, a rerun of the latest day from the one before.
+        self.write_all([(self._write_current_state, changes.where(F.col("dt") <= d), d) for d in {day, max(settled, C.shift(day, -1))}])
+        self.write_range(open_carts_by_day(changes, settled, day), "dwd/fact_open_cart", settled, day)
         self._one_day_from_facts(None, day)
-        for name, (src, first, latest, measures) in TO_DATE.items():
-            self.write_day(sums._to_date_totals(self.read(f"dws/{src}"), settled, first, latest, measures),
-                           f"dws/{name}", settled)
-        logins, history = self.read("dwd/fact_login"), self.read("dim/dim_user_history")
-        self.write_all([(self.write_day, sums.user_login_td(logins, history, first_day, d), "dws/sum_user_login_td", d)
-                        for d in C.days_between(first_day, settled)])
-        folds = (lambda d: self._fold_current_state(C.shift(d, -1), d), self._fold_to_date, self._fold_logins)
-        self.write_all([(self._in_order, fold, served[1:]) for fold in folds])
-        self._opened = {}  # neither step reads what it writes, so all days can share one listing of each table
-        try:
-            self.write_all([(self._trailing, d) for d in served])
-            self.write_all([(self._reports, d) for d in served])
-        finally:
-            self._opened = None
+        logins = sums.user_login_by_day(self.read("dwd/fact_login"), self.read("dim/dim_user_history"), first_day, day)
+        self.write_all([
+            (self.write_range, sums.user_order_td(self.read("dws/sum_user_order_1d"), day, settled), "dws/sum_user_order_td", settled, day),
+            (self.write_range, sums.user_payment_td(self.read("dws/sum_user_payment_1d"), day, settled), "dws/sum_user_payment_td", settled, day),
+            (self.write_range, logins, "dws/sum_user_login_td", first_day, day)])
+        self._trailing(day, settled)
+        self._reports(day, settled)
         marks = self.spark.createDataFrame([(d, d <= settled) for d in C.days_between(first_day, day)],
                                            "dt string, first_load boolean")
         self.write_days(marks, "_loaded_days", keep_others=True)
         return day
 
-    @staticmethod
-    def _in_order(step, days: list[str]) -> None:
-        for day in days:
-            step(day)
-
     def run_day(self, day: str) -> None:
         """A later business day: land it, then each layer for that day."""
         loaded = self.loaded_days()
@@ -311,34 +328,31 @@ class DailyLoad:
             part = staged.where(F.col("end_date") == F.lit(end).cast("date")).drop("end_date")
             part.write.mode("overwrite").parquet(f"{self.path('dim/dim_user_history')}/end_date={end}")
 
-    def _fold_current_state(self, previous_day: str | None, day: str, first_day: str | None = None) -> None:
-        """Merge the day's changes into yesterday's current state by source and id.
-
-        The state keeps each key's winning change, deletes included, so that a
-        late, older change can never bring a deleted row back; the open-cart
-        snapshot is then read off the cart rows of the state.
-        """
-        todays = self._changes(first_day or day, day)
-        if previous_day is not None:
-            before = self.read_days("ods/current_state", previous_day, previous_day).select(
-                "source", "type", "ts", "data", "old", F.lit(previous_day).alias("dt"))
-            todays = before.unionByName(todays)
-        state = todays.groupBy("source", F.col("data")["id"].alias("id")).agg(
+    def _write_current_state(self, changes: DataFrame, day: str) -> None:
+        """Keep each key's winning change, deletes included, so that a late, older change can never bring a deleted row back."""
+        state = changes.groupBy("source", F.col("data")["id"].alias("id")).agg(
             F.max_by(F.struct("type", "ts", "data"), feedlib.latest_change_order()).alias("w")
         ).select("source", F.col("w.type").alias("type"), F.col("w.ts").alias("ts"), F.col("w.data").alias("data"),
                  F.lit(None).cast("map<string,string>").alias("old"))
         self.write_day(state, "ods/current_state", day)
-        current = self.read_days("ods/current_state", day, day).where(F.col("type") != C.DELETE).select(
-            "source", F.col("type").alias("last_type"), "ts", F.col("data").alias("row"))
-        self.write_day(trade_open_carts(current), "dwd/fact_open_cart", day)
+
+    def _fold_current_state(self, previous_day: str, day: str) -> None:
+        """Merge the day's changes into yesterday's current state by source and id, and read the open carts off it."""
+        before = self.read_days("ods/current_state", previous_day, previous_day).select(
+            "source", "type", "ts", "data", "old", F.lit(previous_day).alias("dt"))
+        self._write_current_state(before.unionByName(self._changes(day, day)), day)
+        carts = self.read_days("ods/current_state", day, day).where((F.col("type") != C.DELETE) & (F.col("source") == "cart_info"))
+        self.write_day(open_cart_fact(carts.select(F.col("data").alias("row"))), "dwd/fact_open_cart", day)
 
     def _one_day_from_facts(self, day: str | None, label_day: str) -> None:
+        tables = self.read_all(["dim/dim_sku", "dim/dim_province", *(f"dwd/{name}" for name in (
+            "fact_order_line", "fact_refund_request", "fact_cart_add", "fact_payment_line", "fact_page_view"))])
+
         def facts(name):
-            df = self.read(f"dwd/{name}")
-            return df if day is None else df.where(F.col("dt") == F.lit(day).cast("date"))
+            df = tables[f"dwd/{name}"]
+            return df if day is None else day_range(df, day, day)
 
-        skus = self.read_days("dim/dim_sku", label_day, label_day)
-        provinces = self.read("dim/dim_province")
+        skus, provinces = day_range(tables["dim/dim_sku"], label_day, label_day), tables["dim/dim_province"]
         built = {
             "sum_user_sku_order_1d": sums.user_sku_order_1d(facts("fact_order_line"), skus),
             "sum_user_sku_refund_1d": sums.user_sku_refund_1d(facts("fact_refund_request"), skus),
@@ -355,14 +369,16 @@ class DailyLoad:
         else:
             self.write_all([(self.write_day, df, f"dws/{name}", day) for name, df in built.items()])
 
-    def _trailing(self, day: str) -> None:
-        self.write_all([(self.write_day, fn(self.read_days(f"dws/{src}", C.horizon_start(day, 30), day), day),
-                         f"dws/{name}", day) for name, (fn, src) in TRAILING.items()])
-        coupons = self.read_days("dim/dim_coupon", day, day)
-        rules = self.read_days("dim/dim_activity", day, day)
-        lines = self.read_days("dwd/fact_order_line", C.horizon_start(day, 30), day)
-        self.write_day(sums.coupon_order_30d(coupons, lines, day), "dws/sum_coupon_order_30d", day)
-        self.write_day(sums.activity_order_30d(rules, lines, day), "dws/sum_activity_order_30d", day)
+    def _trailing(self, day: str, first: str | None = None) -> None:
+        """Trailing summaries of ``day``, or of every day from ``first`` to it, one job for each table."""
+        start = first or day
+        tables = self.read_all(["dim/dim_coupon", "dim/dim_activity", "dwd/fact_order_line", *(f"dws/{src}" for _, src in TRAILING.values())])
+        month = lambda name: day_range(tables[name], C.horizon_start(start, 30), day)
+        built = {name: lambda fn=fn, src=src: fn(month(f"dws/{src}"), day, first) for name, (fn, src) in TRAILING.items()}
+        offers = lambda name: day_range(tables[name], start, day)
+        built["sum_coupon_order_30d"] = lambda: sums.coupon_order_30d(offers("dim/dim_coupon"), month("dwd/fact_order_line"), day, first)
+        built["sum_activity_order_30d"] = lambda: sums.activity_order_30d(offers("dim/dim_activity"), month("dwd/fact_order_line"), day, first)
+        self.write_all([(self._write_built, make, f"dws/{name}", start, day) for name, make in built.items()])
 
     def _fold_to_date(self, day: str) -> None:
         prev = C.shift(day, -1)
@@ -387,52 +403,49 @@ class DailyLoad:
             .alias("login_count_td"),
         ), "dws/sum_user_login_td", day)
 
-    def _reports(self, day: str) -> None:
-        d = day
+    def _reports(self, day: str, first: str | None = None) -> None:
+        """Reports of ``day``, or of every day from ``first`` to it, one job for each."""
+        first = first or day
+
+        tables = self.read_all(REPORTED)
 
         def at(name: str) -> DataFrame:
-            return self.read_days(name, d, d)
+            return day_range(tables[name], first, day)
 
         def month(name: str) -> DataFrame:
-            return self.read_days(name, C.horizon_start(d, 30), d)
+            return day_range(tables[name], C.horizon_start(first, 30), day)
 
         s = self.spark
         built = {
-            "report_traffic_by_channel": reports.traffic_by_channel(month("dws/sum_session_1d"), d),
-            "report_page_path": reports.page_path(month("dwd/fact_page_view"), d),
-            "report_user_change": reports.user_change(
-                at("dws/sum_user_login_td"), self.read_days("dws/sum_user_login_td", C.shift(d, -1), C.shift(d, -1)), d),
-            "report_user_retention": reports.user_retention(month("dwd/fact_registration"), at("dws/sum_user_login_td"), d),
-            "report_user_stats": reports.user_stats(s, month("dwd/fact_registration"), at("dws/sum_user_login_td"), d),
-            "report_user_funnel": reports.user_funnel(
+            "report_traffic_by_channel": lambda: reports.traffic_by_channel(month("dws/sum_session_1d"), day, first),
+            "report_page_path": lambda: reports.page_path(month("dwd/fact_page_view"), day, first),
+            "report_user_change": lambda: reports.user_change(
+                at("dws/sum_user_login_td"), day_range(tables["dws/sum_user_login_td"], C.shift(first, -1), C.shift(day, -1)), day, first),
+            "report_user_retention": lambda: reports.user_retention(month("dwd/fact_registration"), at("dws/sum_user_login_td"), day, first),
+            "report_user_stats": lambda: reports.user_stats(s, month("dwd/fact_registration"), at("dws/sum_user_login_td"), day, first),
+            "report_user_funnel": lambda: reports.user_funnel(
                 s, at("dws/sum_device_page_1d"), at("dws/sum_device_page_nd"), at("dws/sum_user_cart_add_1d"),
                 at("dws/sum_user_cart_add_nd"), at("dws/sum_user_order_1d"), at("dws/sum_user_order_nd"),
-                at("dws/sum_user_payment_1d"), at("dws/sum_user_payment_nd"), d),
-            "report_new_buyers": reports.new_buyers(s, at("dws/sum_user_order_td"), at("dws/sum_user_payment_td"), d),
-            "report_repeat_purchase_by_brand": reports.repeat_purchase_by_brand(at("dws/sum_user_sku_order_nd"), d),
-            "report_trade_by_brand": reports.trade_by_brand(
+                at("dws/sum_user_payment_1d"), at("dws/sum_user_payment_nd"), day, first),
+            "report_new_buyers": lambda: reports.new_buyers(s, at("dws/sum_user_order_td"), at("dws/sum_user_payment_td"), day, first),
+            "report_repeat_purchase_by_brand": lambda: reports.repeat_purchase_by_brand(at("dws/sum_user_sku_order_nd"), day, first),
+            "report_trade_by_brand": lambda: reports.trade_by_brand(
                 at("dws/sum_user_sku_order_1d"), at("dws/sum_user_sku_order_nd"), at("dws/sum_user_sku_refund_1d"),
-                at("dws/sum_user_sku_refund_nd"), d),
-            "report_trade_by_category": reports.trade_by_category(
+                at("dws/sum_user_sku_refund_nd"), day, first),
+            "report_trade_by_category": lambda: reports.trade_by_category(
                 at("dws/sum_user_sku_order_1d"), at("dws/sum_user_sku_order_nd"), at("dws/sum_user_sku_refund_1d"),
-                at("dws/sum_user_sku_refund_nd"), d),
-            "report_trade_stats": reports.trade_stats(
+                at("dws/sum_user_sku_refund_nd"), day, first),
+            "report_trade_stats": lambda: reports.trade_stats(
                 s, at("dws/sum_user_order_1d"), at("dws/sum_user_order_nd"), at("dws/sum_user_refund_1d"),
-                at("dws/sum_user_refund_nd"), d),
-            "report_order_by_province": reports.order_by_province(
-                at("dws/sum_province_order_1d"), at("dws/sum_province_order_nd"), d),
-            "report_coupon_stats": reports.coupon_stats(at("dws/sum_coupon_order_30d"), d),
-            "report_activity_stats": reports.activity_stats(at("dws/sum_activity_order_30d"), d),
-            "report_cart_top3_by_category": reports.cart_top3_by_category(
-                at("dwd/fact_open_cart"), at("dim/dim_sku"), d),
+                at("dws/sum_user_refund_nd"), day, first),
+            "report_order_by_province": lambda: reports.order_by_province(
+                at("dws/sum_province_order_1d"), at("dws/sum_province_order_nd"), day, first),
+            "report_coupon_stats": lambda: reports.coupon_stats(at("dws/sum_coupon_order_30d"), day, first),
+            "report_activity_stats": lambda: reports.activity_stats(at("dws/sum_activity_order_30d"), day, first),
+            "report_cart_top3_by_category": lambda: reports.cart_top3_by_category(
+                at("dwd/fact_open_cart"), at("dim/dim_sku")),
         }
-        self.write_all([(self.write_day, df, f"ads/{name}", d) for name, df in built.items()])
-
-
-def trade_open_carts(current: DataFrame) -> DataFrame:
-    from daybook.plans.trade import open_cart_fact
-
-    return open_cart_fact(current.where(F.col("source") == "cart_info"))
+        self.write_all([(self._write_built, make, f"ads/{name}", first, day) for name, make in built.items()])
 
 
 class _LandedSnapshots(Warehouse):
@@ -450,14 +463,9 @@ class _LandedSnapshots(Warehouse):
 
 def load_summary(load: DailyLoad) -> DataFrame:
     """Rows per stored table and day, for checking a load."""
-    parts = []
-    for layer, names in (("dwd", [*FACTS, "fact_open_cart"]), ("dws", ONE_DAY + list(TRAILING) + list(TO_DATE)),
-                         ("ads", REPORTS)):
-        for name in names:
-            if load.exists(f"{layer}/{name}"):
-                parts.append(load.read(f"{layer}/{name}").groupBy(F.col("dt").cast("string").alias("dt")).agg(
-                    F.count(F.lit(1)).alias("rows")).select(F.lit(f"{layer}/{name}").alias("table_name"), "dt", "rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    names = [f"{layer}/{name}" for layer, own in (
+        ("dwd", [*FACTS, "fact_open_cart"]), ("dws", [*ONE_DAY, *TRAILING, *TO_DATE]), ("ads", REPORTS)) for name in own]
+    tables = load.read_all([name for name in names if load.exists(name)])
+    counts = [df.groupBy(F.col("dt").cast("string").alias("dt")).agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(name).alias("table_name"), "dt", "rows") for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, counts)

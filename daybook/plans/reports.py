@@ -1,19 +1,23 @@
 """Reports: one partition per business day D, every key led by ``dt``.
 
-Horizon reports read the one-day summary for n = 1 and the trailing
-summaries for 7 and 30 days, so a key active in 30 days but not in 7 keeps
-a 7-day row of zeros.  Reports that must always show every horizon build
-them from a literal horizon list, never from the data.
+Each report is made for one day, or for all days from ``first`` to that day in one pass over
+summaries that hold them.  Horizon reports read the one-day summary for n = 1 and the
+trailing summaries for 7 and 30 days, so a key active in 30 days but not in 7 keeps a 7-day
+row of zeros.  Reports that must always show every horizon build them from a literal horizon
+list, never from the data.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook import config as C
 from daybook.functions.numbers import ratio_half_up
-from daybook.operators.horizons import by_horizon, day_range, horizon_sums, unpivot_horizons
+from daybook.operators.horizons import day_range, horizon_sums, unpivot_horizons
+from daybook.operators.running import distinct_by_day, onto_days
 from daybook.plans import summaries as sums
 from daybook.plans.dimensions import SKU_DIMENSION_FRAGMENTS
 from daybook.plans.traffic import PAGE_VIEW_FACT_FRAGMENTS, REGISTRATION_FACT_FRAGMENTS
@@ -22,31 +26,43 @@ from daybook.sources.feed import CURRENT_STATE_FRAGMENTS
 
 SKU_PATH = ["category1_id", "category2_id", "category3_id"]
 SKU_PATH_NAMES = ["category1_name", "category2_name", "category3_name"]
+DAY_HORIZON = ["dt", "recent_days"]
 
 
 def _d(day: str) -> Column:
     return F.lit(day).cast("date")
 
 
-def _on_day(df: DataFrame, day: str) -> DataFrame:
-    return df.where(F.col("dt") == _d(day))
+def _days(df: DataFrame, day: str, first: str | None) -> DataFrame:
+    """Rows of the report days."""
+    return day_range(df, first or day, day)
+
+
+def _every_day(spark: SparkSession, day: str, first: str | None) -> DataFrame:
+    return spark.range(1).select(F.explode(F.sequence(_d(first or day), _d(day))).alias("dt"))
+
 
+def _horizons(spark: SparkSession, day: str, first: str | None, horizons=C.HORIZONS) -> DataFrame:
+    """Every report day with every horizon."""
+    return _every_day(spark, day, first).select("dt", F.explode(F.array(*map(F.lit, horizons))).alias("recent_days"))
 
-def _horizons(spark: SparkSession, horizons=C.HORIZONS) -> DataFrame:
-    return spark.range(1).select(F.explode(F.array(*map(F.lit, horizons))).alias("recent_days"))
+
+def _filled(rows: DataFrame, sides: list[DataFrame], counts: list[str], keys: list[str] = DAY_HORIZON) -> DataFrame:
+    """``rows`` with the counts of all sides; 0 where a side has no row."""
+    out = reduce(lambda a, b: a.join(b, keys, "left"), sides, rows)
+    return out.select(*keys, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts])
 
 
 def _stack_horizons(daily: DataFrame, trailing: DataFrame | None, keep: list[str], measures: list[str],
-                    day: str) -> DataFrame:
-    """One-day rows at D as horizon 1, plus the 7- and 30-day columns unpivoted.
+                    day: str, first: str | None = None) -> DataFrame:
+    """One-day rows of each report day as horizon 1, plus the 7- and 30-day columns unpivoted.
 
-    Without a stored trailing summary all horizons are summed from the daily rows at once."""
+    Without a stored trailing summary all horizons of one day are summed from the daily rows at once."""
     if trailing is None:
-        return horizon_sums(daily, keep, measures, day)
-    one = _on_day(daily, day).select(*keep, F.lit(1).alias("recent_days"),
-                                    *[F.col(f"{m}_1d").alias(m) for m in measures])
-    more = unpivot_horizons(_on_day(trailing, day), keep, measures)
-    return one.unionByName(more)
+        return horizon_sums(daily, keep, measures, day).withColumn("dt", _d(day))
+    one = _days(daily, day, first).select("dt", *keep, F.lit(1).alias("recent_days"),
+                                          *[F.col(f"{m}_1d").alias(m) for m in measures])
+    return one.unionByName(unpivot_horizons(_days(trailing, day, first), ["dt", *keep], measures))
 
 
 def _null_safe_join(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
@@ -65,23 +81,26 @@ def _positive_users(count_col: str) -> Column:
 
 # ---- traffic ------------------------------------------------------------------------------
 
-def traffic_by_channel(sessions_1d: DataFrame, day: str) -> DataFrame:
-    """Visitors, sessions, mean session length and pages, and bounce rate per channel."""
-    rows = by_horizon(sessions_1d, day)
-    sv = F.count(F.lit(1))
-    out = rows.groupBy("recent_days", "channel").agg(
-        F.count_distinct("mid_id").cast("bigint").alias("uv_count"),
-        F.sum("during_time_1d").alias("_dur_ms"),
-        F.sum("page_count_1d").alias("_pages"),
-        sv.alias("sv_count"),
-        F.count_if(F.col("page_count_1d") == 1).alias("_bounces"),
-    )
-    return out.select(
-        _d(day).alias("dt"), "recent_days", "channel", "uv_count",
-        F.expr("cast(_dur_ms div (sv_count * 1000) as bigint)").alias("avg_duration_sec"),
-        F.expr("cast(_pages div sv_count as bigint)").alias("avg_page_count"),
+def traffic_by_channel(sessions_1d: DataFrame, day: str, first: str | None = None) -> DataFrame:
+    """Visitors, sessions, mean session length and pages, and bounce rate per channel.
+
+    Sessions are summed per day before they are copied into horizons; a visitor counts from
+    each day with a session until that day leaves the horizon, so no device is copied.
+    """
+    first = first or day
+    daily = day_range(sessions_1d, C.horizon_start(first, max(C.HORIZONS)), day).groupBy("dt", "channel").agg(
+        F.sum("during_time_1d").alias("dur_ms"), F.sum("page_count_1d").alias("pages"), F.count(F.lit(1)).alias("sv_count"),
+        F.count_if(F.col("page_count_1d") == 1).alias("bounces"))
+    totals = onto_days(daily, first, day).drop("dt").withColumnRenamed("as_of", "dt")
+    visitors = distinct_by_day(sessions_1d, ["channel"], "mid_id", first, day, "uv_count")
+    both = totals.unionByName(visitors, allowMissingColumns=True).groupBy(*DAY_HORIZON, "channel").agg(
+        *[F.sum(c).alias(c) for c in ("dur_ms", "pages", "sv_count", "bounces")], F.coalesce(F.sum("uv_count"), F.lit(0)).alias("uv_count"))
+    return both.select(
+        "dt", "recent_days", "channel", "uv_count",
+        F.expr("cast(dur_ms div (sv_count * 1000) as bigint)").alias("avg_duration_sec"),
+        F.expr("cast(pages div sv_count as bigint)").alias("avg_page_count"),
         F.col("sv_count").cast("bigint").alias("sv_count"),
-        ratio_half_up(F.col("_bounces"), F.col("sv_count")).alias("bounce_rate"),
+        ratio_half_up(F.col("bounces"), F.col("sv_count")).alias("bounce_rate"),
     )
 
 
@@ -124,14 +143,15 @@ def session_steps(views: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
     )
 
 
-def page_path(page_views: DataFrame, day: str) -> DataFrame:
+def page_path(page_views: DataFrame, day: str, first: str | None = None) -> DataFrame:
     """Sessions going from the page at step k to the page at step k+1, per horizon.
 
     Steps are numbered once per session (sessions live within one day); the
     edges are counted per day first and only those daily counts are copied
     into horizons.
     """
-    views = day_range(page_views, C.horizon_start(day, max(C.HORIZONS)), day)
+    first = first or day
+    views = day_range(page_views, C.horizon_start(first, max(C.HORIZONS)), day)
     steps = session_steps(views)
     edges = steps.select(
         "dt",
@@ -141,219 +161,204 @@ def page_path(page_views: DataFrame, day: str) -> DataFrame:
         ).alias("target"),
     )
     daily = edges.groupBy("dt", "source", "target").agg(F.count(F.lit(1)).alias("n"))
-    return by_horizon(daily, day).groupBy("recent_days", "source", "target").agg(
-        F.sum("n").cast("bigint").alias("path_count")
-    ).select(_d(day).alias("dt"), "recent_days", "source", "target", "path_count")
+    return onto_days(daily, first, day).groupBy("as_of", "recent_days", "source", "target").agg(
+        F.sum("n").cast("bigint").alias("path_count")).withColumnRenamed("as_of", "dt")
 
 
 # ---- users --------------------------------------------------------------------------------
 
-def user_change(state_today: DataFrame, state_yesterday: DataFrame, day: str) -> DataFrame:
-    """Churned users (last login exactly D-7) and returning users (back after 8+ idle days)."""
-    today = _on_day(state_today, day)
-    yesterday = _on_day(state_yesterday, C.shift(day, -1)).select(
-        F.col("user_id").alias("_uid"), F.col("login_date_last").alias("_prev_last")
-    )
-    joined = today.join(yesterday, today["user_id"].eqNullSafe(yesterday["_uid"]), "left")
-    out = joined.agg(
-        F.count_if(F.col("login_date_last") == _d(C.shift(day, -7))).alias("user_churn_count"),
-        F.count_if((F.col("login_date_last") == _d(day))
-                   & (F.col("_prev_last") <= _d(C.shift(day, -8)))).alias("user_back_count"),
-    )
-    return out.select(
-        _d(day).alias("dt"), F.col("user_churn_count").cast("bigint"), F.col("user_back_count").cast("bigint")
-    )
+def user_change(login_state: DataFrame, state_before: DataFrame, day: str, first: str | None = None) -> DataFrame:
+    """Churned users (last login exactly D-7) and returning users (back after 8+ idle days).
+
+    ``login_state`` holds the report days and ``state_before`` the day before each of them.
+    """
+    today = _days(login_state, day, first)
+    before = day_range(state_before, C.shift(first or day, -1), C.shift(day, -1)).select(
+        F.date_add("dt", 1).alias("_next"), F.col("user_id").alias("_uid"), F.col("login_date_last").alias("_prev_last"))
+    joined = today.join(before, (today["dt"] == before["_next"]) & today["user_id"].eqNullSafe(before["_uid"]), "left")
+    counted = joined.groupBy("dt").agg(
+        F.count_if(F.datediff("dt", "login_date_last") == 7).alias("user_churn_count"),
+        F.count_if((F.col("login_date_last") == F.col("dt")) & (F.datediff("dt", "_prev_last") >= 8)).alias("user_back_count"))
+    return _filled(_every_day(login_state.sparkSession, day, first), [counted], ["user_churn_count", "user_back_count"], ["dt"])
 
 
-def user_retention(registrations: DataFrame, login_state: DataFrame, day: str) -> DataFrame:
+def user_retention(registrations: DataFrame, login_state: DataFrame, day: str, first: str | None = None) -> DataFrame:
     """How many of each of the last seven daily sign-up cohorts logged in on D."""
-    cohorts = day_range(registrations, C.shift(day, -7), C.shift(day, -1)).select(
-        "user_id", F.col("date_id").alias("create_date")
-    )
-    state = _on_day(login_state, day).select(F.col("user_id").alias("_uid"), "login_date_last")
-    joined = cohorts.join(state, cohorts["user_id"] == state["_uid"])
-    out = joined.groupBy("create_date").agg(
-        F.count_if(F.col("login_date_last") == _d(day)).alias("retention_count"),
+    first = first or day
+    signed_up = F.col("dt")
+    days = F.sequence(F.greatest(F.date_add(signed_up, 1), _d(first)), F.least(F.date_add(signed_up, 7), _d(day)))
+    cohorts = day_range(registrations, C.shift(first, -7), C.shift(day, -1)).select(
+        "user_id", F.col("date_id").alias("create_date"), F.explode(days).alias("dt"))
+    state = _days(login_state, day, first).select(F.col("dt").alias("_dt"), F.col("user_id").alias("_uid"), "login_date_last")
+    joined = cohorts.join(state, (cohorts["user_id"] == state["_uid"]) & (cohorts["dt"] == state["_dt"]))
+    out = joined.groupBy("dt", "create_date").agg(
+        F.count_if(F.col("login_date_last") == F.col("dt")).alias("retention_count"),
         F.count(F.lit(1)).alias("new_user_count"),
     )
     return out.select(
-        _d(day).alias("dt"), "create_date", F.datediff(_d(day), F.col("create_date")).alias("retention_day"),
+        "dt", "create_date", F.datediff("dt", "create_date").alias("retention_day"),
         F.col("retention_count").cast("bigint"), F.col("new_user_count").cast("bigint"),
         ratio_half_up(F.col("retention_count"), F.col("new_user_count"), 100).alias("retention_rate"),
     )
 
 
-def _count_per_horizon(df: DataFrame, day_col: str, day: str, alias: str) -> DataFrame:
-    rows = by_horizon(df, day, col=day_col)
-    return rows.groupBy("recent_days").agg(F.count(F.lit(1)).cast("bigint").alias(alias))
+def _users_within(state: DataFrame, date_col: str, alias: str) -> DataFrame:
+    """Rows of each day's state whose date lies in each horizon; counted per date before they are copied."""
+    dated = state.groupBy("dt", date_col).agg(F.count(F.lit(1)).alias("n"))
+    age = F.datediff("dt", date_col)
+    held = dated.withColumn("recent_days", F.explode(F.array(*map(F.lit, C.HORIZONS)))).where((age >= 0) & (age < F.col("recent_days")))
+    return held.groupBy(*DAY_HORIZON).agg(F.sum("n").alias(alias))
 
 
-def user_stats(spark: SparkSession, registrations: DataFrame, login_state: DataFrame, day: str) -> DataFrame:
+def user_stats(spark: SparkSession, registrations: DataFrame, login_state: DataFrame, day: str, first: str | None = None) -> DataFrame:
     """New users (registrations) and active users (last login) per horizon; every horizon present."""
-    new = _count_per_horizon(registrations, "dt", day, "new_user_count")
-    active = _count_per_horizon(_on_day(login_state, day), "login_date_last", day, "active_user_count")
-    return (
-        _horizons(spark).join(new, "recent_days", "left").join(active, "recent_days", "left")
-        .select(_d(day).alias("dt"), "recent_days", F.coalesce("new_user_count", F.lit(0)).alias("new_user_count"),
-                F.coalesce("active_user_count", F.lit(0)).alias("active_user_count"))
-    )
-
-
-def _funnel_side(daily: DataFrame, trailing: DataFrame, day: str, measure: str, agg_fn, alias: str,
-                 keep: list[str], where: Column | None = None) -> DataFrame:
-    rows = _stack_horizons(daily, trailing, keep, [measure], day).where(F.col(measure) > 0)
-    if where is not None:
-        rows = rows.where(where)
-    return rows.groupBy("recent_days").agg(agg_fn.alias(alias))
+    daily = day_range(registrations, C.horizon_start(first or day, max(C.HORIZONS)), day).groupBy("dt").agg(F.count(F.lit(1)).alias("n"))
+    new = onto_days(daily, first or day, day).groupBy(F.col("as_of").alias("dt"), "recent_days").agg(F.sum("n").alias("new_user_count"))
+    active = _users_within(_days(login_state, day, first), "login_date_last", "active_user_count")
+    return _filled(_horizons(spark, day, first), [new, active], ["new_user_count", "active_user_count"])
 
 
 def user_funnel(spark: SparkSession, device_page_1d: DataFrame, device_page_nd: DataFrame,
                 cart_1d: DataFrame, cart_nd: DataFrame, order_1d: DataFrame, order_nd: DataFrame,
-                pay_1d: DataFrame, pay_nd: DataFrame, day: str) -> DataFrame:
+                pay_1d: DataFrame, pay_nd: DataFrame, day: str, first: str | None = None) -> DataFrame:
     """Home, product page, cart, order and payment reach per horizon, each counted on its own."""
     pages = _stack_horizons(device_page_1d, device_page_nd, ["mid_id", "brand", "model", "operate_system", "page_id"],
-                            ["view_count"], day)
-    pages = pages.where(F.col("view_count") > 0).groupBy("recent_days").agg(
-        F.count_if(F.col("page_id") == C.PAGE_HOME).cast("bigint").alias("home_count"),
-        F.count_if(F.col("page_id") == C.PAGE_PRODUCT).cast("bigint").alias("good_detail_count"),
+                            ["view_count"], day, first)
+    pages = pages.where(F.col("view_count") > 0).groupBy(*DAY_HORIZON).agg(
+        F.count_if(F.col("page_id") == C.PAGE_HOME).alias("home_count"),
+        F.count_if(F.col("page_id") == C.PAGE_PRODUCT).alias("good_detail_count"),
     )
-    users = F.count_distinct("user_id").cast("bigint")
-    cart = _funnel_side(cart_1d, cart_nd, day, "cart_add_count", users, "cart_count", ["user_id"])
-    order = _funnel_side(order_1d, order_nd, day, "order_count", users, "order_count", ["user_id"])
-    pay = _funnel_side(pay_1d, pay_nd, day, "payment_count", users, "payment_count", ["user_id"])
-    out = _horizons(spark)
-    for side in (pages, cart, order, pay):
-        out = out.join(side, "recent_days", "left")
-    cols = ["home_count", "good_detail_count", "cart_count", "order_count", "payment_count"]
-    return out.select(_d(day).alias("dt"), "recent_days", *[F.coalesce(c, F.lit(0)).alias(c) for c in cols])
-
-
-def new_buyers(spark: SparkSession, order_td: DataFrame, payment_td: DataFrame, day: str) -> DataFrame:
+    users = [_stack_horizons(daily, trailing, ["user_id"], [measure], day, first).groupBy(*DAY_HORIZON).agg(
+        _positive_users(measure).alias(alias)) for daily, trailing, measure, alias in (
+            (cart_1d, cart_nd, "cart_add_count", "cart_count"), (order_1d, order_nd, "order_count", "order_count"),
+            (pay_1d, pay_nd, "payment_count", "payment_count"))]
+    return _filled(_horizons(spark, day, first), [pages, *users],
+                   ["home_count", "good_detail_count", "cart_count", "order_count", "payment_count"])
+
+
+def new_buyers(spark: SparkSession, order_td: DataFrame, payment_td: DataFrame, day: str, first: str | None = None) -> DataFrame:
     """Users whose first order, or first payment, falls in each horizon."""
-    orders = _count_per_horizon(_on_day(order_td, day).where(F.col("user_id").isNotNull()),
-                                "order_date_first", day, "new_order_user_count")
-    pays = _count_per_horizon(_on_day(payment_td, day).where(F.col("user_id").isNotNull()),
-                              "payment_date_first", day, "new_payment_user_count")
-    return (
-        _horizons(spark).join(orders, "recent_days", "left").join(pays, "recent_days", "left")
-        .select(_d(day).alias("dt"), "recent_days",
-                F.coalesce("new_order_user_count", F.lit(0)).alias("new_order_user_count"),
-                F.coalesce("new_payment_user_count", F.lit(0)).alias("new_payment_user_count"))
-    )
+    known = F.col("user_id").isNotNull()
+    orders = _users_within(_days(order_td, day, first).where(known), "order_date_first", "new_order_user_count")
+    pays = _users_within(_days(payment_td, day, first).where(known), "payment_date_first", "new_payment_user_count")
+    return _filled(_horizons(spark, day, first), [orders, pays], ["new_order_user_count", "new_payment_user_count"])
 
 
 # ---- purchases ------------------------------------------------------------------------------
 
-def repeat_purchase_by_brand(user_sku_nd: DataFrame, day: str) -> DataFrame:
+def repeat_purchase_by_brand(user_sku_nd: DataFrame, day: str, first: str | None = None) -> DataFrame:
     """Share of each brand's buyers with two or more order lines, over 7 and 30 days."""
-    rows = unpivot_horizons(_on_day(user_sku_nd, day), ["user_id", "tm_id", "tm_name"], ["order_count"])
-    per_user = rows.groupBy("recent_days", "user_id", "tm_id").agg(
+    rows = unpivot_horizons(_days(user_sku_nd, day, first), ["dt", "user_id", "tm_id", "tm_name"], ["order_count"])
+    per_user = rows.groupBy(*DAY_HORIZON, "user_id", "tm_id").agg(
         F.sum("order_count").alias("c"), F.max("tm_name").alias("tm_name")
     )
-    out = per_user.groupBy("recent_days", "tm_id").agg(
+    out = per_user.groupBy(*DAY_HORIZON, "tm_id").agg(
         F.count_if(F.col("c") >= 2).alias("_repeat"), F.count_if(F.col("c") >= 1).alias("_buyers"),
         F.max("tm_name").alias("tm_name"),
     )
     return out.select(
-        _d(day).alias("dt"), "recent_days", "tm_id", "tm_name",
+        *DAY_HORIZON, "tm_id", "tm_name",
         ratio_half_up(F.col("_repeat"), F.when(F.col("_buyers") > 0, F.col("_buyers"))).alias("order_repeat_rate"),
     )
 
 
 def _trade_by(keys: list[str], names: list[str], order_1d: DataFrame, order_nd: DataFrame,
-              refund_1d: DataFrame, refund_nd: DataFrame, day: str) -> DataFrame:
-    orders = _stack_horizons(order_1d, order_nd, ["user_id", *keys, *names], ["order_count"], day)
-    refunds = _stack_horizons(refund_1d, refund_nd, ["user_id", *keys, *names], ["order_refund_count"], day)
-    o = orders.groupBy("recent_days", *keys).agg(
+              refund_1d: DataFrame, refund_nd: DataFrame, day: str, first: str | None) -> DataFrame:
+    orders = _stack_horizons(order_1d, order_nd, ["user_id", *keys, *names], ["order_count"], day, first)
+    refunds = _stack_horizons(refund_1d, refund_nd, ["user_id", *keys, *names], ["order_refund_count"], day, first)
+    o = orders.groupBy(*DAY_HORIZON, *keys).agg(
         F.sum("order_count").cast("bigint").alias("order_count"),
         _positive_users("order_count").alias("order_user_count"),
         *[F.max(n).alias(f"_o_{n}") for n in names],
     )
-    r = refunds.groupBy("recent_days", *keys).agg(
+    r = refunds.groupBy(*DAY_HORIZON, *keys).agg(
         F.sum("order_refund_count").cast("bigint").alias("order_refund_count"),
         _positive_users("order_refund_count").alias("order_refund_user_count"),
         *[F.max(n).alias(f"_r_{n}") for n in names],
     )
-    both = _null_safe_join(o, r, ["recent_days", *keys])
+    both = _null_safe_join(o, r, [*DAY_HORIZON, *keys])
     measures = ["order_count", "order_user_count", "order_refund_count", "order_refund_user_count"]
     return both.select(
-        _d(day).alias("dt"), "recent_days", *keys,
+        *DAY_HORIZON, *keys,
         *[F.coalesce(F.col(f"_o_{n}"), F.col(f"_r_{n}")).alias(n) for n in names],
         *[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in measures],
     )
 
 
-def trade_by_brand(order_1d, order_nd, refund_1d, refund_nd, day: str) -> DataFrame:
+def trade_by_brand(order_1d, order_nd, refund_1d, refund_nd, day: str, first: str | None = None) -> DataFrame:
     """Order lines, buyers, refund requests and refunding users per brand and horizon."""
-    out = _trade_by(["tm_id"], ["tm_name"], order_1d, order_nd, refund_1d, refund_nd, day)
+    out = _trade_by(["tm_id"], ["tm_name"], order_1d, order_nd, refund_1d, refund_nd, day, first)
     return out.select("dt", "recent_days", "tm_id", "tm_name", "order_count", "order_user_count",
                       "order_refund_count", "order_refund_user_count")
 
 
-def trade_by_category(order_1d, order_nd, refund_1d, refund_nd, day: str) -> DataFrame:
+def trade_by_category(order_1d, order_nd, refund_1d, refund_nd, day: str, first: str | None = None) -> DataFrame:
     """The same measures per three-level category path; no subtotals."""
-    out = _trade_by(SKU_PATH, SKU_PATH_NAMES, order_1d, order_nd, refund_1d, refund_nd, day)
+    out = _trade_by(SKU_PATH, SKU_PATH_NAMES, order_1d, order_nd, refund_1d, refund_nd, day, first)
     return out.select("dt", "recent_days", "category1_id", "category1_name", "category2_id", "category2_name",
                       "category3_id", "category3_name", "order_count", "order_user_count", "order_refund_count",
                       "order_refund_user_count")
 
 
-def cart_top3_by_category(open_carts: DataFrame, skus: DataFrame, day: str, k: int = 3) -> DataFrame:
-    """SKUs ranked by units in open carts within their category path; ties kept."""
-    units = open_carts.groupBy("sku_id").agg(F.sum("sku_num").cast("bigint").alias("cart_num"))
-    labels = skus.select(F.col("id").alias("_sku"), "sku_name", *SKU_PATH, *SKU_PATH_NAMES)
-    labelled = units.join(labels, units["sku_id"] == labels["_sku"], "left")
-    path = Window.partitionBy(*SKU_PATH).orderBy(F.col("cart_num").desc())
+def cart_top3_by_category(open_carts: DataFrame, skus: DataFrame, k: int = 3) -> DataFrame:
+    """SKUs ranked by units in the open carts of each day within their category path; ties kept.
+
+    Carts and SKUs carry ``dt``; a day's carts take that day's labels.
+    """
+    units = open_carts.groupBy("dt", "sku_id").agg(F.sum("sku_num").cast("bigint").alias("cart_num"))
+    labels = skus.select(F.col("dt").alias("_dt"), F.col("id").alias("_sku"), "sku_name", *SKU_PATH, *SKU_PATH_NAMES)
+    labelled = units.join(labels, (units["sku_id"] == labels["_sku"]) & (units["dt"] == labels["_dt"]), "left")
+    path = Window.partitionBy("dt", *SKU_PATH).orderBy(F.col("cart_num").desc())
     ranked = labelled.withColumn("rk", F.rank().over(path).cast("bigint")).where(F.col("rk") <= k)
     return ranked.select(
-        _d(day).alias("dt"), "category1_id", "category1_name", "category2_id", "category2_name", "category3_id",
+        "dt", "category1_id", "category1_name", "category2_id", "category2_name", "category3_id",
         "category3_name", "sku_id", "sku_name", "cart_num", "rk",
     )
 
 
-def trade_stats(spark: SparkSession, order_1d, order_nd, refund_1d, refund_nd, day: str) -> DataFrame:
-    """Order amount, orders, buyers, refunds and refunding users per horizon; always three rows."""
-    orders = _stack_horizons(order_1d, order_nd, ["user_id"], ["order_total_amount", "order_count"], day)
-    refunds = _stack_horizons(refund_1d, refund_nd, ["user_id"], ["order_refund_count"], day)
-    o = orders.groupBy("recent_days").agg(
+def trade_stats(spark: SparkSession, order_1d, order_nd, refund_1d, refund_nd, day: str, first: str | None = None) -> DataFrame:
+    """Order amount, orders, buyers, refunds and refunding users per horizon; always three rows a day."""
+    orders = _stack_horizons(order_1d, order_nd, ["user_id"], ["order_total_amount", "order_count"], day, first)
+    refunds = _stack_horizons(refund_1d, refund_nd, ["user_id"], ["order_refund_count"], day, first)
+    o = orders.groupBy(*DAY_HORIZON).agg(
         F.sum("order_total_amount").cast(C.MONEY).alias("order_total_amount"),
         F.sum("order_count").cast("bigint").alias("order_count"),
         _positive_users("order_count").alias("order_user_count"),
     )
-    r = refunds.groupBy("recent_days").agg(
+    r = refunds.groupBy(*DAY_HORIZON).agg(
         F.sum("order_refund_count").cast("bigint").alias("order_refund_count"),
         _positive_users("order_refund_count").alias("order_refund_user_count"),
     )
-    out = _horizons(spark).join(o, "recent_days", "left").join(r, "recent_days", "left")
+    out = _horizons(spark, day, first).join(o, DAY_HORIZON, "left").join(r, DAY_HORIZON, "left")
     return out.select(
-        _d(day).alias("dt"), "recent_days",
+        *DAY_HORIZON,
         F.coalesce("order_total_amount", F.lit(0).cast(C.MONEY)).alias("order_total_amount"),
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
           for c in ["order_count", "order_user_count", "order_refund_count", "order_refund_user_count"]],
     )
 
 
-def order_by_province(province_1d: DataFrame, province_nd: DataFrame, day: str) -> DataFrame:
+def order_by_province(province_1d: DataFrame, province_nd: DataFrame, day: str, first: str | None = None) -> DataFrame:
     """Orders and order amount per province and horizon, with name and codes."""
     keep = ["province_id", "province_name", "area_code", "iso_code", "iso_3166_2"]
-    rows = _stack_horizons(province_1d, province_nd, keep, ["order_count", "order_total_amount"], day)
+    rows = _stack_horizons(province_1d, province_nd, keep, ["order_count", "order_total_amount"], day, first)
     return rows.select(
-        _d(day).alias("dt"), "recent_days", "province_id", "province_name", "area_code", "iso_code",
+        *DAY_HORIZON, "province_id", "province_name", "area_code", "iso_code",
         F.col("iso_3166_2").alias("iso_code_3166_2"), "order_count", "order_total_amount",
     )
 
 
-def coupon_stats(coupon_30d: DataFrame, day: str) -> DataFrame:
+def coupon_stats(coupon_30d: DataFrame, day: str, first: str | None = None) -> DataFrame:
     """Coupon discount over the original value of the lines it was applied to."""
-    return _on_day(coupon_30d, day).select(
+    return _days(coupon_30d, day, first).select(
         "dt", "coupon_id", "coupon_name", "start_date", F.col("coupon_rule").alias("rule_name"),
         ratio_half_up(F.col("coupon_reduce_amount_30d"), F.col("original_amount_30d")).alias("reduce_rate"),
     )
 
 
-def activity_stats(activity_30d: DataFrame, day: str) -> DataFrame:
+def activity_stats(activity_30d: DataFrame, day: str, first: str | None = None) -> DataFrame:
     """Promotion discount over the original value of its lines."""
-    return _on_day(activity_30d, day).select(
+    return _days(activity_30d, day, first).select(
         "dt", "activity_id", "activity_name", "start_date",
         ratio_half_up(F.col("activity_reduce_amount_30d"), F.col("original_amount_30d")).alias("reduce_rate"),
     )

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook import config as C
-from daybook.operators.horizons import trailing_sums
+from daybook.operators.horizons import day_range, trailing_sums
+from daybook.operators.running import onto_days, spread, so_far, totals_by_day, trailing_by_day, until_next
 from daybook.plans.dimensions import (
     ACTIVITY_DIMENSION_FRAGMENTS,
     COUPON_DIMENSION_FRAGMENTS,
@@ -143,75 +144,85 @@ USER_SKU_ORDER = ["order_count", "order_num", *[n for n, _ in ORDER_AMOUNTS]]
 REFUND = ["order_refund_count", "order_refund_num", "order_refund_amount"]
 
 
-def user_sku_order_nd(daily: DataFrame, day: str) -> DataFrame:
-    return trailing_sums(daily, ["user_id", "sku_id"], USER_SKU_ORDER, day, labels=SKU_LABELS)
+def _trailing(daily: DataFrame, keys: list[str], measures: list[str], day: str, first: str | None,
+              labels: list[str] | None = None) -> DataFrame:
+    """Trailing sums of one day, or of every day from ``first`` to it in one pass."""
+    if first is None:
+        return trailing_sums(daily, keys, measures, day, labels=labels)
+    return trailing_by_day(daily, keys, measures, first, day, labels=labels)
 
 
-def user_sku_refund_nd(daily: DataFrame, day: str) -> DataFrame:
-    return trailing_sums(daily, ["user_id", "sku_id"], REFUND, day, labels=SKU_LABELS)
+def user_sku_order_nd(daily: DataFrame, day: str, first: str | None = None) -> DataFrame:
+    return _trailing(daily, ["user_id", "sku_id"], USER_SKU_ORDER, day, first, SKU_LABELS)
 
 
-def user_order_nd(daily: DataFrame, day: str) -> DataFrame:
-    return trailing_sums(daily, ["user_id"], USER_SKU_ORDER, day)
+def user_sku_refund_nd(daily: DataFrame, day: str, first: str | None = None) -> DataFrame:
+    return _trailing(daily, ["user_id", "sku_id"], REFUND, day, first, SKU_LABELS)
 
 
-def user_cart_add_nd(daily: DataFrame, day: str) -> DataFrame:
-    return trailing_sums(daily, ["user_id"], ["cart_add_count", "cart_add_num"], day)
+def user_order_nd(daily: DataFrame, day: str, first: str | None = None) -> DataFrame:
+    return _trailing(daily, ["user_id"], USER_SKU_ORDER, day, first)
 
 
-def user_payment_nd(daily: DataFrame, day: str) -> DataFrame:
-    return trailing_sums(daily, ["user_id"], ["payment_count", "payment_num", "payment_amount"], day)
+def user_cart_add_nd(daily: DataFrame, day: str, first: str | None = None) -> DataFrame:
+    return _trailing(daily, ["user_id"], ["cart_add_count", "cart_add_num"], day, first)
 
 
-def user_refund_nd(daily: DataFrame, day: str) -> DataFrame:
-    return trailing_sums(daily, ["user_id"], REFUND, day)
+def user_payment_nd(daily: DataFrame, day: str, first: str | None = None) -> DataFrame:
+    return _trailing(daily, ["user_id"], ["payment_count", "payment_num", "payment_amount"], day, first)
 
 
-def province_order_nd(daily: DataFrame, day: str) -> DataFrame:
-    return trailing_sums(daily, ["province_id"], ["order_count", *[n for n, _ in ORDER_AMOUNTS]], day,
-                         labels=PROVINCE_LABELS)
+def user_refund_nd(daily: DataFrame, day: str, first: str | None = None) -> DataFrame:
+    return _trailing(daily, ["user_id"], REFUND, day, first)
 
 
-def device_page_nd(daily: DataFrame, day: str) -> DataFrame:
-    return trailing_sums(daily, ["mid_id", "brand", "model", "operate_system", "page_id"],
-                         ["during_time", "view_count"], day)
+def province_order_nd(daily: DataFrame, day: str, first: str | None = None) -> DataFrame:
+    return _trailing(daily, ["province_id"], ["order_count", *[n for n, _ in ORDER_AMOUNTS]], day, first, PROVINCE_LABELS)
 
 
-def _recent_offers(order_lines: DataFrame, key: str, amount: tuple[str, str], day: str) -> DataFrame:
-    start = C.horizon_start(day, 30)
-    recent = order_lines.where((F.col("dt") >= F.lit(start).cast("date")) & (F.col("dt") <= F.lit(day).cast("date")))
-    return recent.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(
-        money_sum("split_original_amount").alias("original_amount_30d"), money_sum(amount[1]).alias(amount[0])
-    )
+def device_page_nd(daily: DataFrame, day: str, first: str | None = None) -> DataFrame:
+    return _trailing(daily, ["mid_id", "brand", "model", "operate_system", "page_id"], ["during_time", "view_count"], day, first)
+
 
+def _with_recent_value(offers: DataFrame, id_column: str, order_lines: DataFrame, key: str, reduced: str, amount: str, day: str,
+                       first: str | None) -> DataFrame:
+    """Offers starting on or after the 29th day before each report day, later starts included, with the
+    value of the lines they were applied to and their discount over the last 30 days.
 
-def coupon_order_30d(coupons: DataFrame, order_lines: DataFrame, day: str) -> DataFrame:
-    """Coupons starting on or after D-29 (later starts too), with the value of the
-    lines they were applied to and their discount over the last 30 days."""
-    start = C.horizon_start(day, 30)
-    recent = coupons.where(F.to_date("start_time") >= F.lit(start).cast("date"))
-    sums = _recent_offers(order_lines, "coupon_id", ("coupon_reduce_amount_30d", "split_coupon_amount"), day)
-    out = recent.join(sums, recent["id"] == sums["_key"], "left")
+    Offers without ``dt`` are those of ``day``.  Lines are summed per offer and day before they are copied to report days.
+    """
+    if "dt" not in offers.columns:
+        offers = offers.withColumn("dt", F.lit(day).cast("date"))
+    recent = day_range(offers, first or day, day).where(F.to_date("start_time") >= F.date_sub("dt", 29))
+    lines = day_range(order_lines, C.horizon_start(first or day, 30), day).where(F.col(key).isNotNull())
+    daily = lines.groupBy("dt", key).agg(money_sum("split_original_amount").alias("_original"), money_sum(amount).alias("_reduced"))
+    sums = onto_days(daily, first or day, day, horizons=(30,)).groupBy(F.col(key).alias("_key"), "as_of").agg(
+        money_sum("_original").alias("original_amount_30d"), money_sum("_reduced").alias(reduced))
+    return recent.join(sums, (recent[id_column] == sums["_key"]) & (recent["dt"] == sums["as_of"]), "left")
+
+
+def coupon_order_30d(coupons: DataFrame, order_lines: DataFrame, day: str, first: str | None = None) -> DataFrame:
+    """Recent coupons with the value of the lines they were applied to and their discount over the last 30 days."""
+    out = _with_recent_value(coupons, "id", order_lines, "coupon_id", "coupon_reduce_amount_30d", "split_coupon_amount", day, first)
     return out.select(
-        F.lit(day).cast("date").alias("dt"), F.col("id").alias("coupon_id"), "coupon_name", "coupon_type_code",
+        "dt", F.col("id").alias("coupon_id"), "coupon_name", "coupon_type_code",
         "coupon_type_name", F.col("benefit_rule").alias("coupon_rule"),
         F.to_date("start_time").alias("start_date"), "original_amount_30d", "coupon_reduce_amount_30d",
     )
 
 
-def activity_order_30d(rules: DataFrame, order_lines: DataFrame, day: str) -> DataFrame:
-    """Promotions starting on or after D-29, with the value of their lines and their
-    discount over the last 30 days.  Rules are first collapsed to one row per activity."""
-    start = C.horizon_start(day, 30)
-    acts = rules.groupBy("activity_id").agg(
+def activity_order_30d(rules: DataFrame, order_lines: DataFrame, day: str, first: str | None = None) -> DataFrame:
+    """Recent promotions with the value of their lines and their discount over the last 30 days.
+
+    Rules are first collapsed to one row per activity."""
+    days = [c for c in ("dt",) if c in rules.columns]
+    acts = rules.groupBy("activity_id", *days).agg(
         F.min_by(F.struct("activity_name", "activity_type_code", "activity_type_name", "start_time"),
                  F.col("activity_rule_id")).alias("a")
-    ).select("activity_id", "a.*")
-    recent = acts.where(F.to_date("start_time") >= F.lit(start).cast("date"))
-    sums = _recent_offers(order_lines, "activity_id", ("activity_reduce_amount_30d", "split_activity_amount"), day)
-    out = recent.join(sums, recent["activity_id"] == sums["_key"], "left")
+    ).select("activity_id", *days, "a.*")
+    out = _with_recent_value(acts, "activity_id", order_lines, "activity_id", "activity_reduce_amount_30d", "split_activity_amount", day, first)
     return out.select(
-        F.lit(day).cast("date").alias("dt"), "activity_id", "activity_name", "activity_type_code",
+        "dt", "activity_id", "activity_name", "activity_type_code",
         "activity_type_name", F.to_date("start_time").alias("start_date"), "original_amount_30d",
         "activity_reduce_amount_30d",
     )
@@ -237,14 +248,16 @@ def _to_date_totals(daily: DataFrame, day: str, first: str, last: str, measures)
     return rows.groupBy("user_id").agg(*aggs).select(F.lit(day).cast("date").alias("dt"), "*")
 
 
-def user_order_td(daily: DataFrame, day: str) -> DataFrame:
-    """Lifetime orders per user as of ``day``, in one pass over all daily rows."""
-    return _to_date_totals(daily, day, "order_date_first", "order_date_last", ORDER_TD)
+def user_order_td(daily: DataFrame, day: str, first: str | None = None) -> DataFrame:
+    """Lifetime orders per user as of ``day``, or of every day from ``first`` to it, in one pass over all daily rows."""
+    names = "order_date_first", "order_date_last"
+    return totals_by_day(daily, "user_id", *names, ORDER_TD, first, day) if first else _to_date_totals(daily, day, *names, ORDER_TD)
 
 
-def user_payment_td(daily: DataFrame, day: str) -> DataFrame:
-    """Lifetime successful payments per user as of ``day``, in one pass."""
-    return _to_date_totals(daily, day, "payment_date_first", "payment_date_last", PAYMENT_TD)
+def user_payment_td(daily: DataFrame, day: str, first: str | None = None) -> DataFrame:
+    """Lifetime successful payments per user as of ``day``, or of every day from ``first`` to it, in one pass."""
+    names = "payment_date_first", "payment_date_last"
+    return totals_by_day(daily, "user_id", *names, PAYMENT_TD, first, day) if first else _to_date_totals(daily, day, *names, PAYMENT_TD)
 
 
 def fold_to_date(previous: DataFrame | None, today: DataFrame, day: str, first: str, last: str,
@@ -304,6 +317,22 @@ def user_login_td(page_logins: DataFrame, history: DataFrame, first_day: str, da
     )
 
 
+def user_login_by_day(page_logins: DataFrame, history: DataFrame, first_day: str, last: str) -> DataFrame:
+    """The state of :func:`user_login_td` on every day from ``first_day`` to ``last``.
+
+    The first day's state, then each user's later login days: every change holds until the user's next one.
+    """
+    seed = user_login_td(page_logins, history, first_day, first_day).select(
+        "user_id", F.col("dt").alias("_from"), "login_date_last", F.col("login_count_td").alias("_n"))
+    canonical = F.col("user_id").try_cast("bigint").cast("string") == F.col("user_id")
+    later = page_logins.where(canonical & (F.col("dt") > F.lit(first_day).cast("date")) & (F.col("dt") <= F.lit(last).cast("date")))
+    later = later.groupBy(F.col("user_id").cast("bigint").alias("user_id"), F.col("dt").alias("_from")).agg(F.count(F.lit(1)).alias("_n"))
+    changes = seed.unionByName(later.withColumn("login_date_last", F.col("_from")))
+    running = changes.select("user_id", "_from", until_next(["user_id"]).alias("_to"), "login_date_last",
+                             F.sum("_n").over(so_far(["user_id"])).cast("bigint").alias("login_count_td"))
+    return spread(running, first_day, last).select("dt", "user_id", "login_date_last", "login_count_td")
+
+
 # ---- reference SQL (DuckDB) ----------------------------------------------------------------
 
 # The business day D is the latest delivery day; the first load is the earliest.

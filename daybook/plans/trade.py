@@ -22,21 +22,20 @@ from daybook.operators.cdc import (
     reached,
 )
 from daybook.operators.lookups import decode
+from daybook.operators.running import so_far, spread, until_next
 from daybook.reference_sql import chain, cte, query
-from daybook.sources.feed import latest_per_key_sql, typed_changes_sql
+from daybook.sources.feed import latest_change_order, latest_per_key_sql, typed_changes_sql
 
 AMOUNTS = ["split_original_amount", "split_activity_amount", "split_coupon_amount", "split_total_amount"]
 
 
-def order_line_rows(detail: DataFrame) -> DataFrame:
-    """Inserted order lines, one per line id, with the original amount computed."""
-    lines = one_per_key(of_type(detail, *C.INSERT_TYPES), "id")
+def order_line_rows(lines: DataFrame, *keep: str) -> DataFrame:
+    """Columns of order lines, with the original amount computed, and those to ``keep``."""
     return lines.select(
         "id", "order_id", "sku_id", "sku_num", "source_id",
         F.col("source_type").alias("source_type_code"),
         (F.col("sku_num") * F.col("order_price")).cast(C.MONEY).alias("split_original_amount"),
-        "split_activity_amount", "split_coupon_amount", "split_total_amount",
-        "create_time", "type", "dt",
+        "split_activity_amount", "split_coupon_amount", "split_total_amount", *keep,
     )
 
 
@@ -57,7 +56,8 @@ def order_line_fact(detail: DataFrame, header: DataFrame, activity_link: DataFra
     Header and links are taken from rows of the same type and, for inserts,
     the same delivery day, so every lookup is an equi-join.
     """
-    lines = order_line_rows(detail).withColumn("_match", match_day())
+    inserted = one_per_key(of_type(detail, *C.INSERT_TYPES), "id")
+    lines = order_line_rows(inserted, "create_time", "type", "dt").withColumn("_match", match_day())
     h = _same_delivery(header, "id", ["user_id", "province_id"], "h")
     a = _same_delivery(activity_link, "order_detail_id", ["activity_id", "activity_rule_id"], "a")
     c = _same_delivery(coupon_link, "order_detail_id", ["coupon_id"], "c")
@@ -96,12 +96,9 @@ def _serving_days(df: DataFrame, lookback: int) -> DataFrame:
 
 
 def _recent(df: DataFrame, key: str, cols: list[str], prefix: str, lookback: int) -> DataFrame:
-    """Lookup rows by ``(key, serving day)``; among several, the latest delivery wins."""
+    """Lookup rows by ``(key, serving day)``; of several changes that serve a day, the latest wins."""
     rows = _serving_days(df, lookback).select(key, "_serve", "dt", "ts", "data", "type", *cols)
-    one = rows.groupBy(key, "_serve").agg(
-        F.max_by(F.struct(*cols), F.struct("dt", "ts", F.col("data")["operate_time"])).alias("_w")
-    )
-    return one.select(F.col(key).alias(f"{prefix}_key"), F.col("_serve").alias(f"{prefix}_serve"), "_w.*")
+    return one_per_key(rows, key, "_serve").select(F.col(key).alias(f"{prefix}_key"), F.col("_serve").alias(f"{prefix}_serve"), *cols)
 
 
 def lines_of_events(events: DataFrame, detail: DataFrame, header: DataFrame | None,
@@ -113,11 +110,9 @@ def lines_of_events(events: DataFrame, detail: DataFrame, header: DataFrame | No
     rows for a bootstrap event, and among inserts delivered in the last
     ``lookback + 1`` days for an update.  An event with no line gives nothing.
     """
-    line_cols = ["order_id", "sku_id", "sku_num", "source_id", "source_type_code",
-                 "split_original_amount", "split_activity_amount", "split_coupon_amount", "split_total_amount"]
-    lines = _serving_days(order_line_rows(detail), lookback).select(
-        F.col("id").alias("line_id"), F.col("_serve").alias("l_serve"), *line_cols
-    ).withColumnRenamed("order_id", "l_order")
+    # The days come first: a line delivered again later still serves the days of its first delivery.
+    served = one_per_key(_serving_days(detail, lookback), "id", "_serve")
+    lines = order_line_rows(served, "_serve").withColumnsRenamed({"id": "line_id", "order_id": "l_order", "_serve": "l_serve"})
     out = events.join(lines, (events["order_id"] == lines["l_order"]) & (events["_serve"] == lines["l_serve"]))
     a = _recent(activity_link, "order_detail_id", ["activity_id", "activity_rule_id"], "a", lookback)
     c = _recent(coupon_link, "order_detail_id", ["coupon_id"], "c", lookback)
@@ -254,19 +249,33 @@ def cart_add_fact(cart: DataFrame, dic: DataFrame) -> DataFrame:
     )
 
 
-def open_cart_fact(cart_state: DataFrame) -> DataFrame:
+def open_cart_fact(cart_state: DataFrame, *keep: str) -> DataFrame:
     """Periodic snapshot of open carts: current cart rows not yet ordered.
 
     ``cart_state`` is the current state of the cart table (one ``row`` map per id).
     """
     r = F.col("row")
     return cart_state.where(r["is_ordered"] == "0").select(
+        *keep,
         r["id"].try_cast("bigint").alias("id"), r["user_id"].try_cast("bigint").alias("user_id"),
         r["sku_id"].try_cast("bigint").alias("sku_id"), r["sku_name"].alias("sku_name"),
         r["sku_num"].try_cast("bigint").alias("sku_num"),
     )
 
 
+def open_carts_by_day(changes: DataFrame, first: str, last: str) -> DataFrame:
+    """The open carts of every day from ``first`` to ``last``, from all cart changes delivered so far.
+
+    A cart's winning change holds from its delivery day until another wins.
+    """
+    order = latest_change_order()
+    daily = changes.where(F.col("source") == "cart_info").groupBy(F.col("data")["id"].alias("id"), F.to_date("dt").alias("_from")).agg(
+        F.max(order).alias("order"), F.max_by(F.struct("type", "data"), order).alias("change"))
+    running = daily.select("id", "_from", until_next(["id"]).alias("_to"), F.max_by("change", "order").over(so_far(["id"])).alias("change"))
+    current = spread(running.where(F.col("change.type") != C.DELETE), first, last)
+    return open_cart_fact(current.select("dt", F.col("change.data").alias("row")), "dt")
+
+
 # ---- reference SQL (DuckDB) ----------------------------------------------------------------
 
 
@@ -307,33 +316,38 @@ LEFT JOIN dic_source d ON d.dic_code = l.source_type
 ORDER_LINE_FACT_SQL = query(ORDER_LINE_FACT_FRAGMENTS, select="SELECT * FROM fact_order_line")
 
 
-def _in_window(row: str, event: str, lookback: int = C.LINE_LOOKBACK_DAYS) -> str:
-    """Reference SQL: ``row`` is a bootstrap row for a bootstrap event, or an insert
-    delivered within the event's lookback window."""
-    return (f"(({event}.type = 'bootstrap-insert' AND {row}.type = 'bootstrap-insert') OR "
-            f"({event}.type = 'update' AND {row}.type = 'insert' AND "
-            f"{row}.dt BETWEEN {event}.dt - INTERVAL {lookback} DAY AND {event}.dt))")
+def _served_sql(name: str, source: str, key: str) -> str:
+    """Reference SQL: the latest change of each key for every day that it serves (NULL: events of the first copy)."""
+    days = ", ".join(f"({n})" for n in range(C.LINE_LOOKBACK_DAYS + 1))
+    return chain(
+        cte(f"{name}_days", f"""
+SELECT s.*, CASE WHEN type = 'insert' THEN CAST(dt + n AS DATE) END AS serves
+FROM {source} s CROSS JOIN (VALUES {days}) AS later(n) WHERE type = 'insert' OR (type = 'bootstrap-insert' AND n = 0)
+"""),
+        latest_per_key_sql(name, f"{name}_days", f"{key}, serves"),
+    )
 
 
 def _event_lines_sql(events: str, out: str, with_header: bool) -> str:
-    """Reference SQL: an event's order lines, with links (and header) in its window; latest delivery wins."""
-    header = (f"LEFT JOIN t_order_info h ON h.id = e.order_id AND {_in_window('h', 'e')}" if with_header else "")
-    header_rank = ", h.dt DESC NULLS LAST, h.ts DESC NULLS LAST" if with_header else ""
+    """Reference SQL: an event's order lines with the links (and header) that serve its day."""
+    header = "LEFT JOIN served_headers h ON h.id = e.order_id AND h.serves IS NOT DISTINCT FROM e.day" if with_header else ""
     header_col = ", h.province_id AS h_province_id" if with_header else ""
-    return cte(out, f"""
-SELECT * EXCLUDE (rn) FROM (
-  SELECT e.*, l.id AS line_id, l.sku_id, l.sku_num, l.source_id, l.source_type AS source_type_code,
-    CAST(l.sku_num * l.order_price AS DECIMAL(16,2)) AS split_original_amount, l.split_activity_amount,
-    l.split_coupon_amount, l.split_total_amount, a.activity_id, a.activity_rule_id, c.coupon_id {header_col},
-    row_number() OVER (PARTITION BY e.order_id, e.type, e.dt, l.id
-      ORDER BY a.dt DESC NULLS LAST, a.ts DESC NULLS LAST, c.dt DESC NULLS LAST, c.ts DESC NULLS LAST {header_rank}) AS rn
-  FROM {events} e
-  JOIN ol_lines l ON l.order_id = e.order_id AND {_in_window('l', 'e')}
-  LEFT JOIN t_order_detail_activity a ON a.order_detail_id = l.id AND {_in_window('a', 'e')}
-  LEFT JOIN t_order_detail_coupon c ON c.order_detail_id = l.id AND {_in_window('c', 'e')}
-  {header}
-) WHERE rn = 1
-""")
+    return chain(
+        _served_sql("served_lines", "t_order_detail", "id"),
+        _served_sql("served_activities", "t_order_detail_activity", "order_detail_id"),
+        _served_sql("served_coupons", "t_order_detail_coupon", "order_detail_id"),
+        _served_sql("served_headers", "t_order_info", "id"),
+        cte(out, f"""
+SELECT e.*, l.id AS line_id, l.sku_id, l.sku_num, l.source_id, l.source_type AS source_type_code,
+  CAST(l.sku_num * l.order_price AS DECIMAL(16,2)) AS split_original_amount, l.split_activity_amount,
+  l.split_coupon_amount, l.split_total_amount, a.activity_id, a.activity_rule_id, c.coupon_id {header_col}
+FROM (SELECT *, CASE WHEN type = 'update' THEN dt END AS day FROM {events}) e
+JOIN served_lines l ON l.order_id = e.order_id AND l.serves IS NOT DISTINCT FROM e.day
+LEFT JOIN served_activities a ON a.order_detail_id = l.id AND a.serves IS NOT DISTINCT FROM e.day
+LEFT JOIN served_coupons c ON c.order_detail_id = l.id AND c.serves IS NOT DISTINCT FROM e.day
+{header}
+"""),
+    )
 
 
 CANCEL_FACT_FRAGMENTS = chain(

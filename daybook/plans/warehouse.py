@@ -360,7 +360,8 @@ class Warehouse:
 
     @cached_property
     def report_cart_top3_by_category(self) -> DataFrame:
-        return reports.cart_top3_by_category(self.fact_open_cart, self.dim_sku, self.day)
+        today = F.lit(self.day).cast("date")
+        return reports.cart_top3_by_category(self.fact_open_cart.withColumn("dt", today), self.dim_sku.withColumn("dt", today))
 
     @cached_property
     def report_trade_stats(self) -> DataFrame:

@@ -346,10 +346,10 @@ def typed_changes_sql(source: str, name: str | None = None) -> str:
 
 
 def latest_per_key_sql(name: str, source: str, partition: str, where: str = "true") -> str:
-    """Fragment: one row per ``partition`` of ``source`` — its latest change (reference SQL)."""
+    """Fragment: one row per ``partition`` of ``source`` — its latest change, as first delivered (reference SQL)."""
     return cte(name, f"""
 SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY {partition} ORDER BY {LATEST_ORDER_SQL}) AS rn
+  SELECT *, row_number() OVER (PARTITION BY {partition} ORDER BY {LATEST_ORDER_SQL}, dt) AS rn
   FROM {source} WHERE {where}
 ) WHERE rn = 1
 """)
