@@ -26,15 +26,17 @@ def load_change_feed(spark: SparkSession, root: str, tables: str | None = None)
     return landing.land_changes(raw.read_table(spark, root, raw.FEED), tables or scratch_folder(spark, "changes"))
 
 
-def load_app_log(spark: SparkSession, root: str) -> DataFrame:
-    """Per delivery day: distinct log records, page views, launches, errors and late records."""
-    records = raw.read_table(spark, root, raw.APP_LOG).distinct()
-    return app_log.delivery_summary(records)
+def load_app_log(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    """Land the app log by day under ``tables``; per day: distinct records, page views, launches, errors and late records."""
+    tables = tables or scratch_folder(spark, "log")
+    return app_log.delivery_summary(landing.land_log(raw.read_table(spark, root, raw.APP_LOG), f"{tables}/{raw.APP_LOG}"))
 
 
-def load_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """Per catalogue snapshot: row count and distinct keys."""
-    return snapshots.snapshot_summary(spark, root)
+def load_snapshots(spark: SparkSession, root: str, tables: str | None = None, day: str | None = None) -> DataFrame:
+    """Land the catalogue snapshots of ``day`` (default: the latest delivery) under ``tables``; rows and distinct keys of each."""
+    found = {name: raw.read_table(spark, root, name) for name in raw.SNAPSHOTS}
+    day = day or raw.latest_delivery_day(spark, root)
+    return snapshots.snapshot_summary(landing.land_snapshots(found, tables or scratch_folder(spark, "snapshots"), day))
 
 
 def cdc_current_state(spark: SparkSession, root: str, day: str | None = None, tables: str | None = None) -> DataFrame:

@@ -8,11 +8,14 @@ record is tolerated: a failed write or merge raises and publishes nothing.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.session import path_exists
+
 # Serving keys of each report (every key starts with the report day).
 REPORT_KEYS = {
     "report_traffic_by_channel": ["dt", "recent_days", "channel"],
@@ -55,16 +58,39 @@ def upsert_statements(url: str, table: str, staging: str, columns: list[str], ke
     return [f"DELETE t FROM {table} t JOIN {staging} s ON {on}", f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging}"]
 
 
+def _fingerprints(df: DataFrame, keys: list[str]) -> DataFrame:
+    """``df`` with ``_key`` and ``_content``: its key and a hash of the whole row, NULL being a value of its own."""
+    return df.withColumns({"_key": F.to_json(F.struct(*keys)), "_content": F.sha2(F.to_json(F.struct(*df.columns)), 256)})
+
+
+def unsent(df: DataFrame, keys: list[str], sent: str) -> DataFrame:
+    """Rows of a report that are new or differ from what was last sent under their key, as remembered in the folder ``sent``."""
+    if not path_exists(df.sparkSession, f"{sent}/dt=*"):
+        return df
+    days = df.select(F.col("dt").cast("string")).distinct()
+    known = df.sparkSession.read.schema("_key string, _content string, dt string").parquet(sent).join(days, "dt", "left_semi")
+    return _fingerprints(df, keys).join(known, ["_key", "_content"], "left_anti").select(*df.columns)
+
+
+def remember_sent(df: DataFrame, keys: list[str], sent: str) -> None:
+    """Replace what is remembered of the report's days by the rows of ``df``."""
+    (_fingerprints(df, keys).select("_key", "_content", F.col("dt").cast("string").alias("dt"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(sent))
+
+
 def export_report(df: DataFrame, url: str, table: str, keys: list[str], properties: dict[str, str],
-                  partitions: int = 3) -> None:
-    """Upsert ``df`` into ``table`` at JDBC ``url`` by ``keys``.
+                  partitions: int = 3, sent: str | None = None) -> None:
+    """Upsert ``df`` into ``table`` at JDBC ``url`` by ``keys``, the first of which is ``dt``.
 
-    ``partitions`` bounds the number of parallel connections to the database.
+    ``partitions`` bounds the number of parallel connections to the database.  With a folder ``sent`` only rows that
+    changed since the last export are sent; an export that stops is sent again.  Each run has a staging table
+    of its own, so exports side by side don't meet, and drops it at the end.
     """
-    spark = df.sparkSession
-    staging = f"{table}_staging"
-    (df.repartition(partitions).write.mode("overwrite").option("truncate", "true")
-     .jdbc(url, staging, properties=properties))
+    spark, changed = df.sparkSession, df if sent is None else unsent(df, keys, sent)
+    if changed.isEmpty():
+        return
+    staging = f"{table}_staging_{uuid.uuid4().hex[:12]}"
+    changed.repartition(partitions).write.jdbc(url, staging, properties=properties)
     jvm = spark.sparkContext._jvm
     props = jvm.java.util.Properties()
     for k, v in properties.items():
@@ -80,7 +106,11 @@ def export_report(df: DataFrame, url: str, table: str, keys: list[str], properti
         conn.rollback()
         raise
     finally:
+        conn.createStatement().executeUpdate(f"DROP TABLE {staging}")
+        conn.commit()
         conn.close()
+    if sent is not None:
+        remember_sent(df, keys, sent)
 
 
 def _key(name: str) -> Column:

@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from daybook.session import path_exists, scratch_folder
 from daybook.sources.feed import SOURCE_FIELDS, distinct_loaded, summary_of, typed_changes
@@ -93,6 +94,46 @@ def land_files(spark: SparkSession, files: str, tables: str, days: list[str], co
                         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("row_count", "null_values")])
 
 
+def land_log(log: DataFrame, table: str) -> DataFrame:
+    """Land log records under ``table``, partitioned by ``dt``; returns the landed records of the days that ``log`` holds.
+
+    Records delivered twice land once, and the days of ``log`` replace what was landed for them before.
+    """
+    spark, days = log.sparkSession, [r.dt for r in log.select("dt").distinct().collect()]
+    replace_days(log.distinct(), table, days)
+    return spark.read.schema(log.schema).parquet(table).where(F.col("dt").isin(days))
+
+
+def land_snapshots(snapshots: dict[str, DataFrame], tables: str, day: str, concurrency: int = 8) -> dict[str, DataFrame]:
+    """Land each catalogue snapshot as partition ``dt = day`` of its table, with its declared columns; other days stay.
+
+    Returns the landed rows by table name.
+    """
+
+    def land(name: str) -> DataFrame:
+        declared = StructType.fromDDL(SNAPSHOT_SCHEMAS[name])
+        path = f"{tables}/{name}/dt={day}"
+        snapshots[name].select(*[F.col(f.name).cast(f.dataType) for f in declared]).write.mode("overwrite").parquet(path)
+        return snapshots[name].sparkSession.read.schema(declared).parquet(path)
+
+    with ThreadPoolExecutor(concurrency) as pool:
+        return dict(zip(snapshots, pool.map(land, snapshots), strict=True))
+
+
+def add_log_files(spark: SparkSession, files: str, table: str, checkpoint: str) -> DataFrame:
+    """Add the records of log files not yet taken up to their days under ``table``; returns all landed records.
+
+    ``files`` holds JSON lines in folders ``dt=<day>``.  The checkpoint remembers every file, however old, so each
+    counts once, also when a load stops half way and is started again.  Records stay as they came,
+    repeated and late ones included.
+    """
+    schema = f"{RECORD_SCHEMA}, dt string"
+    fresh = spark.readStream.schema(schema).option("basePath", files).option("maxFileAge", "36500d").json(files)
+    adding = fresh.writeStream.partitionBy("dt").option("checkpointLocation", checkpoint).trigger(availableNow=True).start(table, format="parquet")
+    adding.awaitTermination()
+    return spark.read.schema(schema).parquet(table)
+
+
 def _counts(spark: SparkSession, path: str, schema: str, name: str) -> DataFrame:
     rows = spark.read.schema(schema).parquet(path)
     nulls = reduce(lambda a, b: a + b, [F.col(c).isNull().cast("bigint") for c in rows.columns if c != "dt"])

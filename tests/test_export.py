@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from daybook.sources.export import published, serving_rows, upsert_statements
+from daybook.session import scratch_folder
+from daybook.sources.export import published, remember_sent, serving_rows, unsent, upsert_statements
 
 COLUMNS, KEYS = ["dt", "channel", "uv_count"], ["dt", "channel"]
 
@@ -44,3 +45,15 @@ def test_new_rows_replace_those_with_their_key(spark):
 def test_a_bad_record_fails_the_export(spark, rows):
     with pytest.raises(Exception, match="bad record in report_traffic_by_channel"):
         serving_rows(_visits(spark, *rows)).collect()
+
+
+def test_only_changed_rows_are_sent_again(spark):
+    sent, schema = scratch_folder(spark, "sent-test"), "dt string, channel string, uv_count long"
+    report = spark.createDataFrame([("2026-12-31", "web", 1), ("2026-12-31", None, 2), ("2026-12-30", "web", None)], schema)
+    assert unsent(report, KEYS, sent).count() == 3
+    remember_sent(report, KEYS, sent)
+    assert unsent(report, KEYS, sent).count() == 0
+    later = spark.createDataFrame([("2026-12-31", "web", 1), ("2026-12-31", None, 3), ("2026-12-31", "app", None)], schema)
+    assert {r.channel for r in unsent(later, KEYS, sent).collect()} == {None, "app"}
+    remember_sent(later, KEYS, sent)
+    assert unsent(later, KEYS, sent).count() == unsent(report.where("dt < '2026-12-31'"), KEYS, sent).count() == 0

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import glob
+import os
+
 from pyspark.sql import functions as F
 
 from daybook.session import matching_paths, scratch_folder
@@ -60,3 +63,42 @@ def test_folded_changelog_keeps_the_latest_row_of_every_key(spark):
     assert len(matching_paths(spark, f"{folder}/out/whole/*/_SUCCESS")) == 2
     got = {r.id: r.n for r in current_rows(spark, f"{folder}/out", ["id"]).collect()}
     assert got == {0: 1, 1: 2, 2: 3, 3: 3, 4: 3, 5: 2, 6: 1}
+
+
+def _records(spark, *rows):
+    """Log records made up for the test: (time, day)."""
+    common = dict.fromkeys(("ar", "ba", "ch", "is_new", "md", "mid", "os", "uid", "vc"))
+    actions = [{"action_id": "cart_add", "item": "1", "item_type": None, "ts": 1}]
+    return spark.createDataFrame([(common, None, actions, [], None, None, ts, day) for ts, day in rows], f"{landing.RECORD_SCHEMA}, dt string")
+
+
+def test_a_log_day_lands_again_in_place_of_itself(spark):
+    table = scratch_folder(spark, "log-test")
+    landing.land_log(_records(spark, (1, DAYS[0]), (1, DAYS[0]), (2, DAYS[1])), table)
+    assert landing.land_log(_records(spark, (3, DAYS[1]), (4, DAYS[1])), table).count() == 2
+    assert sorted((r.dt, r.ts) for r in spark.read.schema("ts bigint, dt string").parquet(table).collect()) == [(DAYS[0], 1), (DAYS[1], 3), (DAYS[1], 4)]
+
+
+def test_snapshots_land_as_one_day_and_other_days_stay(spark):
+    tables = scratch_folder(spark, "snapshots-test")
+    brands = lambda n: {"base_trademark": spark.createDataFrame([(i, "", None) for i in range(n)], "id int, tm_name string, logo_url string")}
+    for day, n in ((DAYS[0], 3), (DAYS[1], 4), (DAYS[1], 2)):
+        assert landing.land_snapshots(brands(n), tables, day)["base_trademark"].count() == n
+    stored = spark.read.parquet(f"{tables}/base_trademark")
+    assert dict(stored.dtypes)["id"] == "bigint" and [stored.where(f"dt = '{day}'").count() for day in DAYS] == [3, 2]
+
+
+def test_log_files_are_taken_up_once(spark):
+    """New files add to their day; a load that stopped before it was marked as done adds nothing twice."""
+    folder = scratch_folder(spark, "log-files-test")
+    deliver = lambda *rows: _records(spark, *rows).coalesce(1).write.mode("append").partitionBy("dt").json(f"{folder}/files")
+    load = lambda: landing.add_log_files(spark, f"{folder}/files", f"{folder}/table", f"{folder}/checkpoint")
+    deliver((1, DAYS[0]), (1, DAYS[0]), (2, DAYS[1]))
+    assert load().count() == load().count() == 3
+    deliver((3, DAYS[0]))
+    os.utime(max(glob.glob(f"{folder}/files/dt={DAYS[0]}/*.json".removeprefix("file:")), key=os.path.getmtime), (1, 1))  # an old file that comes late
+    assert load().count() == 4
+    for mark in ("1", ".1.crc"):  # the last batch was written, but not marked as done
+        os.remove(f"{folder}/checkpoint/commits/{mark}".removeprefix("file:"))
+    found = load()
+    assert sorted((r.dt, r.ts, len(r.actions)) for r in found.collect()) == [(DAYS[0], 1, 1), (DAYS[0], 1, 1), (DAYS[0], 3, 1), (DAYS[1], 2, 1)]
