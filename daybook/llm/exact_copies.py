@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.text import ascii_lower, filled, packed
+from daybook.llm.hot_keys import looked_up
+from daybook.llm.text import ascii_lower, filled, packed, stored
 
 KEEP = {"smallest": F.min, "largest": F.max}
 
@@ -50,7 +51,8 @@ def copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     An empty table gives an empty result.
     """
     rows = docs.select(docs[id_column].alias("id"), *_digests(ascii_lower(filled(docs[text_column]))))
-    return rows.join(_classes(docs, id_column, text_column, keep), ["hash128", "text_sha256"], "left").select(
+    classes = stored(_classes(docs, id_column, text_column, keep)).withColumn("n", F.col("group_size"))
+    return looked_up(rows, classes, ["hash128", "text_sha256"], ["id"], docs.count()).select(
         F.col("id").alias(id_column), "keep_id", "group_size",
         F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256",
     )

@@ -108,11 +108,11 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_column: str = "doc_id",
     text = filled(docs[text_column])
     rows = docs.select(docs[id_column].alias("id"), F.xxhash64(text).alias("text_hash"), text.cast("binary").alias("text"))
     index = stored(_index(rows, window))
-    total = index.agg(F.sum("n_words")).first()[0] or 0  # at least the number of seeds and that of windows
+    count, total = index.agg(F.count("*"), F.coalesce(F.sum("n_words"), F.lit(0))).first()  # words: at least the seeds and windows
 
     whole = ["whole", "whole_too"]
-    firsts = index.groupBy(*whole).agg(F.min("id").alias("first"))
-    ranked = index.join(firsts, whole).select(*KEY, "n_words", "seeds", F.coalesce(F.col("id") > F.col("first"), F.lit(False)).alias("copy"), "first")
+    firsts = index.groupBy(*whole).agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    ranked = looked_up(index, firsts, whole, KEY, count).select(*KEY, "n_words", "seeds", F.coalesce(F.col("id") > F.col("first"), F.lit(False)).alias("copy"), "first")
     copies = ranked.filter(F.col("copy") & (F.col("n_words") >= window)).select(
         *KEY, F.array(F.struct(F.lit(0).alias("at"), F.col("first").alias("source"))).alias("known"), F.lit(True).alias("copy"))
 
