@@ -62,7 +62,7 @@ def _windows(candidates: DataFrame, window: int, wanted: str) -> DataFrame:
     schema = T.StructType([candidates.schema["id"], candidates.schema["text_hash"]]).add("at", "integer").add(
         "hash", "long").add("hash_too", "long")
 
-    def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high, words in slices(batch["text"]):
                 shared = batch[wanted][low:high]
@@ -80,7 +80,7 @@ def _windows(candidates: DataFrame, window: int, wanted: str) -> DataFrame:
                     [batch["id"].take(row), batch["text_hash"].take(row), pa.array((starts - words.first[doc])[hit].astype(np.int32)),
                      *(pa.array(words.windows(hashes, window, b)[1][hit].view(np.int64)) for b in (0, 1))], schema.names)
 
-    return candidates.mapInArrow(looked_up, schema)
+    return candidates.mapInArrow(matched, schema)
 
 
 def factors(at: np.ndarray, source: list, window: int) -> list[tuple[int, int, object]]:
