@@ -32,7 +32,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut documents into sequences of token ids."""
-    return packing.pack(docs, tokenizer_path(), remembered=200_000)  # workers also serve the other stages
+    return packing.pack(docs, tokenizer_path(), remembered=50_000)  # workers also serve the other stages
 
 
 STAGES = [("toxicity", clean), ("exact dedup", distinct), ("near dedup", dissimilar), ("mixing", mix), ("packing", pack)]
