@@ -443,7 +443,7 @@ class DailyLoad:
             "report_coupon_stats": lambda: reports.coupon_stats(at("dws/sum_coupon_order_30d"), day, first),
             "report_activity_stats": lambda: reports.activity_stats(at("dws/sum_activity_order_30d"), day, first),
             "report_cart_top3_by_category": lambda: reports.cart_top3_by_category(
-                at("dwd/fact_open_cart"), at("dim/dim_sku")),
+                at("dwd/fact_open_cart"), at("dim/dim_sku"), day),
         }
         self.write_all([(self._write_built, make, f"ads/{name}", first, day) for name, make in built.items()])
 

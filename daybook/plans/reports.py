@@ -300,11 +300,12 @@ def trade_by_category(order_1d, order_nd, refund_1d, refund_nd, day: str, first:
                       "order_refund_user_count")
 
 
-def cart_top3_by_category(open_carts: DataFrame, skus: DataFrame, k: int = 3) -> DataFrame:
+def cart_top3_by_category(open_carts: DataFrame, skus: DataFrame, day: str, k: int = 3) -> DataFrame:
     """SKUs ranked by units in the open carts of each day within their category path; ties kept.
 
-    Carts and SKUs carry ``dt``; a day's carts take that day's labels.
+    A day's carts take that day's labels; carts and SKUs without ``dt`` are those of ``day``.
     """
+    open_carts, skus = (df if "dt" in df.columns else df.withColumn("dt", _d(day)) for df in (open_carts, skus))
     units = open_carts.groupBy("dt", "sku_id").agg(F.sum("sku_num").cast("bigint").alias("cart_num"))
     labels = skus.select(F.col("dt").alias("_dt"), F.col("id").alias("_sku"), "sku_name", *SKU_PATH, *SKU_PATH_NAMES)
     labelled = units.join(labels, (units["sku_id"] == labels["_sku"]) & (units["dt"] == labels["_dt"]), "left")
