@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from daybook import config as C
 from daybook.operators.horizons import day_range
+from daybook.operators.visitors import daily_bitmaps, number_items
 from daybook.plans import dimensions as dims
 from daybook.plans import reports, summaries as sums
 from daybook.plans.warehouse import Warehouse
@@ -64,7 +65,7 @@ REPORTS = ["report_traffic_by_channel", "report_page_path", "report_user_change"
 #: Stored tables that the reports read.
 REPORTED = [
     "dim/dim_sku", "dwd/fact_open_cart", "dwd/fact_page_view", "dwd/fact_registration",
-    "dws/sum_activity_order_30d", "dws/sum_coupon_order_30d", "dws/sum_device_page_1d",
+    "dws/sum_activity_order_30d", "dws/sum_channel_session_1d", "dws/sum_channel_visitor_1d", "dws/sum_coupon_order_30d", "dws/sum_device_page_1d",
     "dws/sum_device_page_nd", "dws/sum_province_order_1d", "dws/sum_province_order_nd", "dws/sum_session_1d",
     "dws/sum_user_cart_add_1d", "dws/sum_user_cart_add_nd", "dws/sum_user_login_td", "dws/sum_user_order_1d",
     "dws/sum_user_order_nd", "dws/sum_user_order_td", "dws/sum_user_payment_1d", "dws/sum_user_payment_nd",
@@ -368,6 +369,22 @@ class DailyLoad:
             self.write_all([(self.write_days, df, f"dws/{name}", "dt", label_day) for name, df in built.items()])
         else:
             self.write_all([(self.write_day, df, f"dws/{name}", day) for name, df in built.items()])
+        self._channels_from_sessions(day, label_day)
+
+    def _channels_from_sessions(self, day: str | None, last: str) -> None:
+        """Sessions per channel and bitmaps of its visitors, of ``day`` or of all days; devices new to the shop are numbered first."""
+        sessions, numbers = self.read("dws/sum_session_1d"), "dim/device_number"
+        if day is None:
+            write = self.write_days
+            write(number_items(sessions, "mid_id"), numbers, "dt", last)
+        else:
+            write = lambda df, name, _, day: self.write_day(df, name, day)
+            sessions = day_range(sessions, day, day)
+            known = self.read(numbers).where(F.col("dt") < F.lit(day).cast("date"))
+            write(number_items(sessions, "mid_id", known), numbers, "dt", day)
+        self.write_all([
+            (write, reports.channel_sessions_1d(sessions), "dws/sum_channel_session_1d", "dt", last),
+            (write, daily_bitmaps(sessions, ["channel"], "mid_id", self.read(numbers)), "dws/sum_channel_visitor_1d", "dt", last)])
 
     def _trailing(self, day: str, first: str | None = None) -> None:
         """Trailing summaries of ``day``, or of every day from ``first`` to it, one job for each table."""
@@ -417,7 +434,9 @@ class DailyLoad:
 
         s = self.spark
         built = {
-            "report_traffic_by_channel": lambda: reports.traffic_by_channel(month("dws/sum_session_1d"), day, first),
+            "report_traffic_by_channel": lambda: (
+                reports.stored_traffic_by_channel(month("dws/sum_channel_session_1d"), month("dws/sum_channel_visitor_1d"), day)
+                if first == day else reports.traffic_by_channel(month("dws/sum_session_1d"), day, first)),
             "report_page_path": lambda: reports.page_path(month("dwd/fact_page_view"), day, first),
             "report_user_change": lambda: reports.user_change(
                 at("dws/sum_user_login_td"), day_range(tables["dws/sum_user_login_td"], C.shift(first, -1), C.shift(day, -1)), day, first),

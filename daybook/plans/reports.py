@@ -18,6 +18,7 @@ from daybook import config as C
 from daybook.functions.numbers import ratio_half_up
 from daybook.operators.horizons import day_range, horizon_sums, unpivot_horizons
 from daybook.operators.running import distinct_by_day, onto_days
+from daybook.operators.visitors import distinct_in_bitmaps
 from daybook.plans import summaries as sums
 from daybook.plans.dimensions import SKU_DIMENSION_FRAGMENTS
 from daybook.plans.traffic import PAGE_VIEW_FACT_FRAGMENTS, REGISTRATION_FACT_FRAGMENTS
@@ -81,6 +82,13 @@ def _positive_users(count_col: str) -> Column:
 
 # ---- traffic ------------------------------------------------------------------------------
 
+def channel_sessions_1d(sessions_1d: DataFrame) -> DataFrame:
+    """Sessions, their length and pages, and those of a single page, per day and channel."""
+    return sessions_1d.groupBy("dt", "channel").agg(
+        F.sum("during_time_1d").alias("dur_ms"), F.sum("page_count_1d").alias("pages"), F.count(F.lit(1)).alias("sv_count"),
+        F.count_if(F.col("page_count_1d") == 1).alias("bounces"))
+
+
 def traffic_by_channel(sessions_1d: DataFrame, day: str, first: str | None = None) -> DataFrame:
     """Visitors, sessions, mean session length and pages, and bounce rate per channel.
 
@@ -88,11 +96,17 @@ def traffic_by_channel(sessions_1d: DataFrame, day: str, first: str | None = Non
     each day with a session until that day leaves the horizon, so no device is copied.
     """
     first = first or day
-    daily = day_range(sessions_1d, C.horizon_start(first, max(C.HORIZONS)), day).groupBy("dt", "channel").agg(
-        F.sum("during_time_1d").alias("dur_ms"), F.sum("page_count_1d").alias("pages"), F.count(F.lit(1)).alias("sv_count"),
-        F.count_if(F.col("page_count_1d") == 1).alias("bounces"))
+    daily = channel_sessions_1d(day_range(sessions_1d, C.horizon_start(first, max(C.HORIZONS)), day))
+    return _channel_traffic(daily, distinct_by_day(sessions_1d, ["channel"], "mid_id", first, day, "uv_count"), first, day)
+
+
+def stored_traffic_by_channel(channels_1d: DataFrame, visitors_1d: DataFrame, day: str) -> DataFrame:
+    """The same for one day, from stored rows per channel and bitmaps of its visitors; no session is read again."""
+    return _channel_traffic(channels_1d, distinct_in_bitmaps(visitors_1d, ["channel"], day, "uv_count"), day, day)
+
+
+def _channel_traffic(daily: DataFrame, visitors: DataFrame, first: str, day: str) -> DataFrame:
     totals = onto_days(daily, first, day).drop("dt").withColumnRenamed("as_of", "dt")
-    visitors = distinct_by_day(sessions_1d, ["channel"], "mid_id", first, day, "uv_count")
     both = totals.unionByName(visitors, allowMissingColumns=True).groupBy(*DAY_HORIZON, "channel").agg(
         *[F.sum(c).alias(c) for c in ("dur_ms", "pages", "sv_count", "bounces")], F.coalesce(F.sum("uv_count"), F.lit(0)).alias("uv_count"))
     return both.select(
