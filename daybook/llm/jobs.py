@@ -114,9 +114,9 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
-    """How many words of each document a mix of all sources by weight takes."""
+    """How many words of each document a mix of all sources by weight takes, and the shards and places its copies go to."""
     return mixing.words_taken(mixing.draws(table(spark, root, "documents"))).select(
-        F.col("id").alias("doc_id"), "size", "source_size", "target", "taken")
+        F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "draws")
 
 
 def linked_vectors(spark: SparkSession, root: str) -> DataFrame:

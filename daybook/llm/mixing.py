@@ -20,6 +20,8 @@ from daybook.llm.text import filled, packed, stored, word_count
 CHANCES_LOG2 = 6
 #: Pieces of the line in each block.
 PIECES = 32
+#: A shard's shuffled order is cut into this many stretches, as a power of two, so that a task need not hold a whole shard.
+STRETCHES_LOG2 = 10
 
 
 def targets(sources: DataFrame, weights: tuple[int, ...] = (1, 2, 3), repeats: int = 3) -> DataFrame:
@@ -112,13 +114,22 @@ def draws(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
 
 
 def words_taken(drawn: DataFrame) -> DataFrame:
-    """What the mix takes of each document, repeats counted: one row per document of ``draws``."""
+    """What the mix takes of each document, repeats counted: one row per document of ``draws``.
+
+    ``draws`` lists where its copies went: at most ``repeats`` rows of copy, shard and order.
+    """
+    went = F.when(F.col("shard").isNotNull(), F.struct("copy", "shard", "order"))
     return drawn.groupBy("id", "source", "place", "size", "source_size", "target").agg(
-        F.sum(F.when(F.col("shard").isNotNull(), F.col("size")).otherwise(0)).alias("taken")
+        F.sum(F.when(F.col("shard").isNotNull(), F.col("size")).otherwise(0)).alias("taken"),
+        F.sort_array(F.collect_list(went)).alias("draws"),
     )
 
 
 def mixed(docs: DataFrame, shards: int = 64, **settings) -> DataFrame:
-    """The mixed corpus: rows of ``docs``, repeated as drawn, shard by shard and shuffled in each."""
+    """The mixed corpus: rows of ``docs``, repeated as drawn, each shard shuffled and cut into stretches that tasks share.
+
+    All columns stay, whatever their names; null texts and texts without words are drawn as rows of size 0; empty tables give no rows.
+    """
     drawn = draws(docs, shards=shards, keep_rows=True, **settings).filter(F.col("shard").isNotNull())
-    return drawn.repartition("shard").sortWithinPartitions("shard", "order").select("row.*")
+    stretch = F.shiftrightunsigned("order", 64 - STRETCHES_LOG2)
+    return drawn.repartition("shard", stretch).sortWithinPartitions("shard", "order").select("row.*")

@@ -25,6 +25,8 @@ from daybook.llm.text import filled
 
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 512 << 20
+#: Uncompressed bytes that a task reads back, about.
+TASK_BYTES = 16 << 20
 LEVEL = 3
 
 #: Marks of the seekable Zstandard format: a frame that decoders skip, and the end of the seek table.
@@ -168,11 +170,13 @@ def read_archive(spark: SparkSession, folder: str, pages: DataFrame | None = Non
     """Records of an archive: page, record_type, payload_digest, refers_to, payload_bytes and payload.
 
     With ``pages`` (a column ``page``) only their records, and only the frames that hold them, are read.
+    The number of tasks follows the size of the records, not that of the index.
     """
     index = spark.read.parquet(f"{folder}/{INDEX}")
     if pages is not None:
         index = index.join(pages.select("page").distinct(), "page", "left_semi")
     places = index.groupBy("bundle", "frame").agg(F.sort_array(F.collect_list(F.struct("offset", "length"))).alias("at"))
+    tasks = index.agg(F.ceil(F.coalesce(F.sum("length"), F.lit(0)) / TASK_BYTES)).first()[0]
     schema = T.StructType().add("page", "string").add("record_type", "string").add("payload_digest", "string").add(
         "refers_to", "string").add("payload_bytes", "long").add("payload", "binary")
     arrow = pa.schema([("page", pa.string()), ("record_type", pa.string()), ("payload_digest", pa.string()), ("refers_to", pa.string()),
@@ -187,4 +191,4 @@ def read_archive(spark: SparkSession, folder: str, pages: DataFrame | None = Non
                 frame = reader.frame(row["frame"])
                 yield pa.RecordBatch.from_pylist([parsed(frame[x["offset"] : x["offset"] + x["length"]]) for x in row["at"]], arrow)
 
-    return places.sortWithinPartitions("bundle", "frame").mapInArrow(read, schema)
+    return places.repartition(max(1, tasks), "bundle", "frame").sortWithinPartitions("bundle", "frame").mapInArrow(read, schema)
