@@ -30,7 +30,7 @@ def number_items(seen: DataFrame, item: str, known: DataFrame | None = None, ser
         new = new.withColumn("_next", F.col("_series"))
     else:
         dealt = known.groupBy(F.pmod("number", F.lit(series)).alias("_series")).agg((F.max("number") + series).alias("_next"))
-        new = new.join(known.select(item), item, "left_anti").join(F.broadcast(dealt), "_series", "left")  # a row per series
+        new = new.join(known.select(item), item, "left_anti").join(dealt, "_series", "left")
     place = F.row_number().over(Window.partitionBy("_series").orderBy(item)) - 1
     return new.select("dt", item, (F.coalesce("_next", "_series") + place * series).cast("bigint").alias("number"))
 
