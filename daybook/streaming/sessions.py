@@ -14,12 +14,8 @@ share of all records is thus spread over many state rows and tasks.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from daybook.functions.time import business_time
 from daybook.operators.sessions import latest_opener
@@ -30,69 +26,43 @@ SLICE_MS = 600_000
 DAY_MS = 86_400_000
 
 PIECE = ["mid_id", "slice_start", "opener"]
-PIECE_SCHEMA = ("mid_id string, slice_start bigint, opener bigint, last_ts bigint, page_count bigint, "
-                "during_time bigint, user_ts bigint, user_id string")
-STATE_SCHEMA = "records array<struct<ts: bigint, digest: bigint, opens: boolean, dwell: bigint, uid: string>>"
-
-
-def _pieces(records: list[tuple]) -> list[list]:
-    """The sessions within one slice, first the part before its first opener (which may be empty)."""
-    pieces = [[None, None, 0, 0, None, None]]
-    for ts, _, opens, dwell, uid in sorted(records, key=lambda r: (r[0], not r[2], r[4] is None, r[4] or "")):
-        if opens and pieces[-1][0] != ts:
-            pieces.append([ts, None, 0, 0, None, None])
-        piece = pieces[-1]
-        piece[1] = ts
-        piece[2] += 1
-        piece[3] += dwell
-        if uid is not None and (piece[4] is None or (ts, uid) < (piece[4], piece[5])):
-            piece[4:] = ts, uid
-    return pieces
-
-
-def _cut_slice(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add new records to a device's slice and give its sessions anew; forget the slice once it is complete."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    records = {tuple(r) for r in state.get[0]} if state.exists else set()
-    known = len(records)
-    for batch in batches:
-        records.update(batch[["ts", "digest", "opens", "dwell", "uid"]].astype(object).itertuples(index=False, name=None))
-    mid_id, slice_start = key
-    state.setTimeoutTimestamp(max(int(slice_start), state.getCurrentWatermarkMs()) + 1)
-    if len(records) == known:
-        return
-    state.update((list(records),))
-    rows = [(mid_id, slice_start, *piece) for piece in _pieces(list(records))]
-    columns = [field.split()[0] for field in PIECE_SCHEMA.split(", ")]
-    yield pd.DataFrame(rows, columns=columns).astype(
-        {c: "Int64" for c in columns if c not in ("mid_id", "user_id")})
-
-
-def session_pieces(log: DataFrame, lateness: str = LATENESS, slice_ms: int = SLICE_MS) -> DataFrame:
-    """Stream of sessions per device and slice, each given anew whenever its slice changes.
-
-    Identical records count once.  A late opener leaves all earlier openers in
-    place, so the latest row of each (device, slice, opener) is right; the part
-    before the first opener is given even when empty, as it may have shrunk.
-    """
+
+
+def device_slices(log: DataFrame, lateness: str = LATENESS, slice_ms: int = SLICE_MS) -> DataFrame:
+    """Stream of the page records per device and slice, given anew whenever one arrives; identical records count once."""
     common, page = F.col("common"), F.col("page")
     slice_start = (F.floor(F.col("ts") / F.lit(slice_ms)) * F.lit(slice_ms)).cast("bigint")
+    record = F.struct("ts", F.xxhash64(*RECORD_COLUMNS).alias("digest"), page["last_page_id"].isNull().alias("opens"),
+                      F.coalesce(page["during_time"], F.lit(0)).cast("bigint").alias("dwell"), common["uid"].alias("uid"))
     records = log.where(page.isNotNull()).select(
-        common["mid"].alias("mid_id"), slice_start.alias("slice_start"), "ts",
-        F.xxhash64(*RECORD_COLUMNS).alias("digest"), page["last_page_id"].isNull().alias("opens"),
-        F.coalesce(page["during_time"], F.lit(0)).cast("bigint").alias("dwell"), common["uid"].alias("uid"),
-        F.timestamp_millis(slice_start).alias("slice_time"),
-    )
-    return records.withWatermark("slice_time", lateness).groupBy("mid_id", "slice_start").applyInPandasWithState(
-        _cut_slice, PIECE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
+        common["mid"].alias("mid_id"), slice_start.alias("slice_start"), F.timestamp_millis(slice_start).alias("slice_time"),
+        record.alias("record"))
+    return records.withWatermark("slice_time", lateness).groupBy("mid_id", "slice_start", "slice_time").agg(
+        F.collect_set("record").alias("records"))
+
+
+def session_pieces(slices: DataFrame) -> DataFrame:
+    """The sessions within each slice, and the part before its first opener.
+
+    A late opener leaves all earlier openers in place, so the latest row of each
+    (device, slice, opener) is right; the part before the first opener is given
+    even when empty, as it may have shrunk.
+    """
+    # An empty record without a time stands for the part before the first opener.
+    empty = F.array(F.get("records", F.lit(-1)))
+    records = slices.select("mid_id", "slice_start", F.inline(F.concat("records", empty)))
+    so_far = Window.partitionBy("mid_id", "slice_start").orderBy("ts").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    cut = records.withColumn("opener", F.max(F.when(F.col("opens"), F.col("ts"))).over(so_far))
+    return cut.groupBy(*PIECE).agg(
+        F.max("ts").alias("last_ts"), F.count("ts").alias("page_count"), F.coalesce(F.sum("dwell"), F.lit(0)).alias("during_time"),
+        F.min(F.when(F.col("uid").isNotNull(), F.struct(F.col("ts").alias("user_ts"), F.col("uid").alias("user_id")))).alias("first_user"),
+    ).select(*PIECE, "last_ts", "page_count", "during_time", "first_user.*")
 
 
 def sessions_stream(log_stream: DataFrame, out_dir: str, checkpoint_dir: str, lateness: str = LATENESS,
                     slice_ms: int = SLICE_MS) -> None:
     """Take up what the log stream has to offer and stop; a later run goes on from the checkpoint."""
-    run_updates(session_pieces(log_stream, lateness, slice_ms), out_dir, checkpoint_dir, PIECE)
+    run_updates(device_slices(log_stream, lateness, slice_ms), out_dir, checkpoint_dir, PIECE, derive=session_pieces)
 
 
 def joined_sessions(pieces: DataFrame) -> DataFrame:

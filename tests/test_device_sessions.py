@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from daybook.session import scratch_folder
-from daybook.streaming.sessions import current_sessions, sessions_stream
+from daybook.streaming.sessions import current_sessions, device_slices, session_pieces, sessions_stream
 
 SCHEMA = ("common struct<ar: string, ba: string, ch: string, is_new: string, md: string, mid: string, os: string, uid: string, vc: string>, "
           "page struct<during_time: bigint, item: string, item_type: string, last_page_id: string, page_id: string, source_type: string>, "
@@ -57,3 +57,12 @@ def test_late_records_split_and_extend_sessions_and_state_ends(spark):
     assert _sessions(spark, folder) == [*split, ("m4", 12960, 12961, 2, 20, None)]
     state = spark.read.format("statestore").load(f"{folder}/checkpoint")
     assert [r.at for r in state.selectExpr("key.slice_start AS at").collect()] == [NOON + 9 * DAY]
+
+
+def test_slices_are_cut_without_python_per_device(spark):
+    rows = [_page(NOON + MINUTE), _page(NOON + 2 * MINUTE, last=None, uid="u1"), _page(NOON + 2 * MINUTE, uid="u0"), _page(NOON + 3 * MINUTE)]
+    pieces = session_pieces(device_slices(spark.createDataFrame(rows, SCHEMA)))
+    plan = pieces._jdf.queryExecution().executedPlan().toString()
+    assert "Pandas" not in plan and "Python" not in plan
+    assert {tuple(r)[2:] for r in pieces.collect()} == {
+        (None, NOON + MINUTE, 1, 10, None, None), (NOON + 2 * MINUTE, NOON + 3 * MINUTE, 3, 30, NOON + 2 * MINUTE, "u0")}
