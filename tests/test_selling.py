@@ -77,3 +77,14 @@ def test_users_are_recommended_what_others_of_their_taste_like(spark):
     assert {u: {r.sku_id for r in found if r.user_id == u} for u in range(40)} == {u: set(range(5 * (u % 2), 5 * (u % 2) + 5)) for u in range(40)}
     assert {r.place for r in found} == {1, 2, 3, 4, 5} and all(r.sku_name == f"sku {r.sku_id}" for r in found)
     assert selling.recommendations(interest.limit(0), skus).count() == 0
+
+
+def test_ids_beyond_32_bits_are_recommended(spark):
+    # Made up: two tastes, with ids that only fit in 64 bits.
+    far = 2 ** 40
+    rows = [(far + u, far + 5 * (u % 2) + i, 3.0) for u in range(40) for i in range(5) if i != u // 2 % 5]
+    interest = spark.createDataFrame(rows, "user_id bigint, sku_id bigint, interest double")
+    skus = spark.range(far, far + 11).withColumn("sku_name", F.concat(F.lit("sku "), "id"))
+    found = selling.recommendations(interest, skus, k=5, rank=2).collect()
+    wanted = {(far + u, far + 5 * (u % 2) + i) for u in range(40) for i in range(5)}
+    assert {(r.user_id, r.sku_id) for r in found} == wanted and len(found) == len(wanted)
