@@ -94,13 +94,18 @@ def land_files(spark: SparkSession, files: str, tables: str, days: list[str], co
                         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("row_count", "null_values")])
 
 
+def once_each(log: DataFrame) -> DataFrame:
+    """The distinct records, spread by content first: otherwise the task that reads a large file would hold all of its records."""
+    return log.repartition(*log.columns).distinct()
+
+
 def land_log(log: DataFrame, table: str) -> DataFrame:
     """Land log records under ``table``, partitioned by ``dt``; returns the landed records of the days that ``log`` holds.
 
     Records delivered twice land once, and the days of ``log`` replace what was landed for them before.
     """
     spark, days = log.sparkSession, [r.dt for r in log.select("dt").distinct().collect()]
-    replace_days(log.distinct(), table, days)
+    replace_days(once_each(log), table, days)
     return spark.read.schema(log.schema).parquet(table).where(F.col("dt").isin(days))
 
 
