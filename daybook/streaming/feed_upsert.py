@@ -23,7 +23,9 @@ KEYS = ["source", "id"]
 
 def winning_changes(feed: DataFrame) -> DataFrame:
     """Per source and id, the winning valid change (works on a stream or a static table)."""
-    agg = valid_rows(feed).groupBy("source", F.col("data")["id"].alias("id")).agg(
+    # Spread by key first: otherwise the task that reads a large file would sort all of its changes.
+    changes = valid_rows(feed).withColumn("id", F.col("data")["id"]).repartition(*KEYS)
+    agg = changes.groupBy(*KEYS).agg(
         F.max_by(F.struct("type", "ts", "data"), latest_change_order()).alias("w")
     )
     return agg.select("source", "id", F.col("w.type").alias("last_type"), F.col("w.ts").alias("ts"),
