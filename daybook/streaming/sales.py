@@ -24,7 +24,8 @@ def inserted_rows(feed: DataFrame) -> DataFrame:
     d = F.col("data")
     row = F.struct(d["order_id"].alias("order_id"), F.to_date(parse_business_time(d["create_time"])).alias("date_id"),
                    d["split_total_amount"].try_cast(C.MONEY).alias("amount"), d["province_id"].try_cast("bigint").alias("province_id"))
-    return valid.groupBy("source", d["id"].alias("id")).agg(F.max_by(row, latest_change_order()).alias("row")).select(*KEYS, "row.*")
+    # Spread by key first: otherwise the task that reads a large file would sort all of its changes.
+    return valid.withColumn("id", d["id"]).repartition(*KEYS).groupBy(*KEYS).agg(F.max_by(row, latest_change_order()).alias("row")).select(*KEYS, "row.*")
 
 
 def sales_stream(feed_stream: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
