@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from daybook.plans.warehouse import Warehouse
 from daybook.session import scratch_folder
+from daybook.sources import landing
 from daybook.sources.export import published, remember_sent, serving_rows, unsent, upsert_statements
 
 COLUMNS, KEYS = ["dt", "channel", "uv_count"], ["dt", "channel"]
@@ -57,3 +59,20 @@ def test_only_changed_rows_are_sent_again(spark):
     assert {r.channel for r in unsent(later, KEYS, sent).collect()} == {None, "app"}
     remember_sent(later, KEYS, sent)
     assert unsent(later, KEYS, sent).count() == unsent(report.where("dt < '2026-12-31'"), KEYS, sent).count() == 0
+
+
+def test_reports_read_what_they_share_from_its_folder(spark):
+    """Two sign-ups, one of them delivered twice, and a signed-in page view; all made up for the test."""
+    root, shared = scratch_folder(spark, "raw-test"), scratch_folder(spark, "shared-test")
+    for name, schema in landing.SNAPSHOT_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{root}/{name}.parquet")
+    users = [("user_info", "insert", i, {"id": str(i), "create_time": "2026-12-31 08:00:00"}, None, "2026-12-31") for i in (1, 2, 2)]
+    spark.createDataFrame(users, f"source string, {landing.CHANGE_SCHEMA}, dt string").write.parquet(f"{root}/db_feed.parquet")
+    view = ({"mid": "m", "uid": "1", "ch": "web"}, {"page_id": "home", "during_time": 5}, None, None, None, None, 1798700000000, "2026-12-31")
+    spark.createDataFrame([view], f"{landing.RECORD_SCHEMA}, dt string").write.parquet(f"{root}/app_log.parquet")
+    plain = Warehouse(spark, root)
+    stored = plain.stored(shared)
+    for name in ("report_user_stats", "report_traffic_by_channel", "report_trade_stats"):
+        report = getattr(stored, name)
+        assert all("shared-test" in file for file in report.inputFiles())
+        assert sorted(report.collect()) == sorted(getattr(plain, name).collect()) != []
