@@ -38,6 +38,15 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType | str) ->
     return spark.read.schema(schema).json(path, mode="PERMISSIVE")
 
 
+def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists", rows_per_file: int = 200_000) -> None:
+    """Write a table as :func:`read_json_lines` reads it, partitioned by ``dt``.
+
+    JSON repeats every field name in every row, so the files are compressed.  A compressed file is read
+    by one task, so none holds more than ``rows_per_file`` rows.
+    """
+    df.write.mode(mode).option("maxRecordsPerFile", rows_per_file).partitionBy("dt").json(path, compression="gzip")
+
+
 def write_report_text(df: DataFrame, path: str) -> None:
     """Write a report as tab-separated UTF-8 text with ``\\N`` for NULL, one partition per ``dt``."""
     out = df.select([F.col(c).cast("string").alias(c) if c != "dt" else F.col(c) for c in df.columns])

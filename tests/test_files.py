@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from daybook.plans.dimensions import date_dimension
@@ -17,6 +19,17 @@ def test_snapshot_text_keeps_leading_quotes_and_empty_fields(spark):
     assert [tuple(r) for r in rows] == [(1, '"quoted name', None, 7), (2, "plain", "x", 8)]
 
 
+def test_json_lines_are_small_files_of_few_rows(spark):
+    """Log rows made up for the test come back as they were, from files far smaller than their text."""
+    folder, schema = scratch_folder(spark, "json-lines"), "page struct<page_id:string, last_page_id:string>, ts bigint, dt string"
+    rows = spark.range(3000).selectExpr("named_struct('page_id', 'home', 'last_page_id', '') page", "id ts", "'2026-12-31' dt").coalesce(1)
+    files.write_json_lines(rows, folder, rows_per_file=1000)
+    found = files.read_json_lines(spark, folder, schema)
+    assert sorted(found.collect()) == sorted(rows.collect()) and len(found.inputFiles()) == 3
+    written = sum(os.path.getsize(file.removeprefix("file://")) for file in found.inputFiles())
+    assert 5 * written < rows.select(F.sum(F.length(F.to_json(F.struct("page", "ts"))))).first()[0]
+
+
 def test_report_text_round_trip_keeps_nulls(spark):
     folder = scratch_folder(spark, "report-text")
     df = spark.createDataFrame([("2026-12-31", 1, None, "a b"), ("2026-12-31", 7, "x", None)],
