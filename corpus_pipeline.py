@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from daybook.llm import exact_copies, mixing, near_copies, packing, toxicity
 from daybook.llm.jobs import tokenizer_path, toxicity_model
 from daybook.llm.text import table
-from daybook.session import scratch_folder
+from daybook.session import scratch_folder, short_batches
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop toxic documents."""
+    short_batches(spark)
     return toxicity.without_toxic(docs, toxicity_model(spark, sf_dir))
 
 
@@ -22,6 +23,7 @@ def distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def dissimilar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of near-copies."""
+    short_batches(spark)
     return near_copies.without_near_copies(docs, shingle=3, bits=2)
 
 
@@ -32,6 +34,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut documents into sequences of token ids."""
+    short_batches(spark)
     return packing.pack(docs, tokenizer_path(), remembered=50_000)  # workers also serve the other stages
 
 

@@ -8,8 +8,9 @@ bucket, and batches are drawn from one bucket at a time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ REMEMBERED_WORDS = 600_000
 SLICE_BYTES = 2 << 20
 #: New words that are tokenised as one text.
 JOINED_WORDS = 64
+#: New words that are tokenised at once: what the tokenizer returns takes far more memory than the ids kept of it.
+WORDS_AT_ONCE = 4096
 
 
 @cache
@@ -45,7 +48,7 @@ def _pre_tokens(word: str) -> int:
     return 1 if word.isalpha() else 2 * (word[-1:] in (".", ",") and word[:-1].isalpha())
 
 
-def _encoded(words: list[str], path: str) -> Iterator[tuple[str, bytes]]:
+def _encoded(words: Sequence[str], path: str) -> Iterator[tuple[str, bytes]]:
     """Each word and its ids.  Words that fall into known pre-tokens are joined, which takes half the time."""
     tokenizer, parts = _tokenizer(path), [(w, _pre_tokens(w)) for w in words]
     alone, simple = [w for w, n in parts if not n], [x for x in parts if x[1]]
@@ -76,7 +79,8 @@ def token_ids(words: Words, path: str, remembered: int = REMEMBERED_WORDS) -> tu
     if len(known) > remembered:
         known.clear()
     new = {w.decode("utf-8", "replace"): w for w in distinct if w not in known}
-    known.update((new[w], ids) for w, ids in _encoded(list(new), path))
+    for some in batched(new, WORDS_AT_ONCE):
+        known.update((new[w], ids) for w, ids in _encoded(some, path))
     ids = [known[w] for w in distinct]
     size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
     begin, ids = np.cumsum(size) - size, np.frombuffer(b"".join(ids), "<u4")

@@ -162,6 +162,28 @@ def test_packing_round_trip(docs, texts):
         assert ids == [*whole.encode(t or "", add_special_tokens=False).ids, 2]
 
 
+def test_new_words_are_tokenised_in_portions(monkeypatch):
+    text, sizes, encoded = " ".join(f"word{i}" for i in range(3 * packing.WORDS_AT_ONCE)), [], packing._encoded
+    monkeypatch.setattr(packing, "_encoded", lambda some, path: sizes.append(len(some)) or encoded(some, path))
+    monkeypatch.setattr(packing, "_known_words", lambda path, known={}: known)
+    for _, _, found in words.slices(pa.array([text])):
+        packing.token_ids(found, jobs.tokenizer_path())
+    assert sizes == [packing.WORDS_AT_ONCE] * 3
+
+
+@pytest.mark.parametrize(("before", "after"), [("10000", 1000), ("0", 1000), ("300", 300)])
+def test_the_pipeline_hands_texts_to_python_in_short_batches(spark, docs, before, after):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(name, before)
+    try:
+        corpus_pipeline.pack(spark, docs, "unused")
+        sizes = spark.range(2500, numPartitions=1).mapInArrow(
+            lambda batches: (pa.RecordBatch.from_pydict({"n": [len(b)]}) for b in batches), "n long").collect()
+        assert max(r.n for r in sizes) == after
+    finally:
+        spark.conf.unset(name)
+
+
 def test_shards_are_full_and_gapless(docs, texts):
     found = sharding.shard(docs, shards=8).collect()
     by = defaultdict(list)
