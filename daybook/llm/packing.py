@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import cache
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ from daybook.llm.text import filled
 from daybook.llm.words import Words, slices
 
 #: Distinct words whose ids a worker remembers; when full, it forgets them all and starts anew.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 2_000_000
 #: Bytes of text whose words are looked up together.
 SLICE_BYTES = 2 << 20
 #: New words that are tokenised as one text.
@@ -39,54 +38,72 @@ def _tokenizer(path: str):
 
 
 @cache
-def _known_words(path: str) -> dict[bytes, bytes]:
+def _known_words(path: str) -> dict[str, np.ndarray]:
+    """What is known of words met before: their ``hash`` in order, where their ids ``begin``, their ``size``, and all ``ids``."""
     return {}
 
 
-def _pre_tokens(word: str) -> int:
-    """1 for letters alone, 2 for letters and a final stop or comma, 0 for words of other kinds."""
-    return 1 if word.isalpha() else 2 * (word[-1:] in (".", ",") and word[:-1].isalpha())
+def _runs(ids: np.ndarray, begin: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs ``ids[begin:begin + size]`` one after another, and where each begins and the last ends."""
+    cuts = np.concatenate([[0], np.cumsum(size, dtype=np.int64)])
+    return ids[np.repeat(begin - cuts[:-1], size) + np.arange(cuts[-1])], cuts
 
 
-def _encoded(words: Sequence[str], path: str) -> Iterator[tuple[str, bytes]]:
-    """Each word and its ids.  Words that fall into known pre-tokens are joined, which takes half the time."""
-    tokenizer, parts = _tokenizer(path), [(w, _pre_tokens(w)) for w in words]
-    alone, simple = [w for w, n in parts if not n], [x for x in parts if x[1]]
+def _encoded(words: Sequence[str], path: str) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all words in a row, and how many each has.
+
+    Letters alone, or with a final stop or comma, fall into one or two known pre-tokens: such words are joined, which takes half the time.
+    """
+    tokenizer = _tokenizer(path)
+    parts = [1 if w.isalpha() else 2 * (w[-1:] in (".", ",") and w[:-1].isalpha()) for w in words]
+    alone, simple = [i for i, n in enumerate(parts) if not n], [i for i, n in enumerate(parts) if n]
     groups = [simple[i : i + JOINED_WORDS] for i in range(0, len(simple), JOINED_WORDS)]
-    encodings = tokenizer.encode_batch([" ".join(w for w, _ in g) for g in groups], add_special_tokens=False)
+    encodings = tokenizer.encode_batch([" ".join([words[i] for i in g]) for g in groups], add_special_tokens=False)
+    order, sizes, ids = [], [], []
     for group, encoding in zip(groups, encodings, strict=True):
         last = np.flatnonzero(np.diff(encoding.word_ids, append=-1)) + 1  # tokens up to the end of each pre-token
-        upto = np.cumsum([n for _, n in group])
+        upto = np.cumsum([parts[i] for i in group])
         if len(last) != upto[-1]:  # a letter that the tokenizer takes for a sign
-            alone += [w for w, _ in group]
+            alone += group
             continue
-        ids, ends = np.array(encoding.ids, "<u4").tobytes(), (4 * last[upto - 1]).tolist()
-        yield from ((w, ids[a:b]) for (w, _), a, b in zip(group, [0, *ends], ends, strict=False))
-    for word, encoding in zip(alone, tokenizer.encode_batch_fast(alone, add_special_tokens=False), strict=True):
-        yield word, np.array(encoding.ids, "<u4").tobytes()
+        order += group
+        sizes.append(np.diff(last[upto - 1], prepend=0))
+        ids.append(np.array(encoding.ids, "<u4"))
+    for encoding in tokenizer.encode_batch_fast([words[i] for i in alone], add_special_tokens=False):
+        ids.append(np.array(encoding.ids, "<u4"))
+        sizes.append([len(ids[-1])])
+    size, place = np.concatenate(sizes).astype(np.int64), np.argsort(order + alone)
+    return _runs(np.concatenate(ids), (np.cumsum(size) - size)[place], size[place])[0], size[place]
 
 
 def token_ids(words: Words, path: str, remembered: int = REMEMBERED_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in a row, and where each text's ids begin and end.
 
     The tokenizer must drop white space: then the ids of a text are those of its words in a
-    row, and each distinct word needs to be tokenised only once.
+    row, and each distinct word needs to be tokenised only once.  Words are told apart by their 64-bit hashes.
     """
     known = _known_words(path)
-    _, first, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
-    data = words.data.tobytes()
-    distinct = [data[a:b] for a, b in zip(words.start[first].tolist(), words.end[first].tolist(), strict=True)]
-    if len(known) > remembered:
+    hashes, first, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
+    if known and len(known["hash"]) > remembered:
         known.clear()
-    new = {w.decode("utf-8", "replace"): w for w in distinct if w not in known}
-    for some in batched(new, WORDS_AT_ONCE):
-        known.update((new[w], ids) for w, ids in _encoded(some, path))
-    ids = [known[w] for w in distinct]
-    size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-    begin, ids = np.cumsum(size) - size, np.frombuffer(b"".join(ids), "<u4")
-    size, begin = size[which], begin[which]
-    cuts = np.concatenate([[0], np.cumsum(size)])
-    return ids[np.repeat(begin - cuts[:-1], size) + np.arange(cuts[-1])], cuts[words.first]
+    if not known:
+        known.update(hash=hashes[:0], begin=np.zeros(0, np.int64), size=np.zeros(0, np.int32), ids=np.zeros(0, "<u4"))
+    place = np.searchsorted(known["hash"], hashes)
+    new = np.flatnonzero((np.append(known["hash"], hashes[:1])[place] != hashes) | (place == len(known["hash"])))
+    found = []
+    for low in range(0, len(new), WORDS_AT_ONCE):
+        at = first[new[low : low + WORDS_AT_ONCE]]
+        some = [words.data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(words.start[at].tolist(), words.end[at].tolist(), strict=True)]
+        found.append(_encoded(some, path))
+    if found:
+        ids, size = map(np.concatenate, zip(*found, strict=True))
+        begin = np.cumsum(size) - size + len(known["ids"])
+        for name, values in (("hash", hashes[new]), ("begin", begin), ("size", size)):
+            known[name] = np.insert(known[name], place[new], values)
+        known["ids"] = np.concatenate([known["ids"], ids])
+    at = np.searchsorted(known["hash"], hashes)[which]
+    ids, cuts = _runs(known["ids"], known["begin"][at], known["size"][at])
+    return ids, cuts[words.first]
 
 
 def piece_lengths(tokens: int, longest: int) -> list[int]:
@@ -102,7 +119,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 2, longest: int = 4096,
     ``ids`` holds the piece's token ids as little-endian unsigned 32-bit numbers, ``end_id``
     closing each document; ``longest`` is a power of two.  ``tokenizer`` is the path of a
     tokenizers file that drops white space; a worker keeps the ids of ``remembered`` words, about
-    200 bytes each, and gives the same result with fewer.  A null or empty text is the end id alone;
+    40 bytes each, and gives the same result with fewer.  A null or empty text is the end id alone;
     repeated rows and null ids give sequences of their own.
     """
     if longest & (longest - 1):

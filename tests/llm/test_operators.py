@@ -171,6 +171,20 @@ def test_new_words_are_tokenised_in_portions(monkeypatch):
     assert sizes == [packing.WORDS_AT_ONCE] * 3
 
 
+def test_a_remembered_word_takes_little_memory_and_is_tokenised_once(monkeypatch):
+    from tokenizers import Tokenizer
+
+    known, asked, encoded, path = {}, [], packing._encoded, jobs.tokenizer_path()
+    monkeypatch.setattr(packing, "_encoded", lambda some, path: asked.extend(some) or encoded(some, path))
+    monkeypatch.setattr(packing, "_known_words", lambda path: known)
+    for text in (" ".join(f"{'x' * (i % 9)}{i}, it's" for i in range(2000)), "it's 7xx new, 12, new,", " "):
+        for _, _, found in words.slices(pa.array([text])):
+            ids, cuts = packing.token_ids(found, path)
+            assert ids.tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids and cuts.tolist() == [0, len(ids)]
+    assert len(asked) == len(set(asked)) == 2004
+    assert sum(x.nbytes for x in known.values()) < 60 * len(asked)
+
+
 @pytest.mark.parametrize(("before", "after"), [("10000", 1000), ("0", 1000), ("300", 300)])
 def test_the_pipeline_hands_texts_to_python_in_short_batches(spark, docs, before, after):
     name = "spark.sql.execution.arrow.maxRecordsPerBatch"
